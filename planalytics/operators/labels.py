@@ -22,16 +22,21 @@ def decode_labels(df: DataFrame, choices: DataFrame, fields, keep_codes: bool =
     test codes rather than labels. The label table is tiny, so each join is a
     broadcast hash join chosen by the planner from the file size.
     """
+    present = [f for f in fields if f in df.columns]
     out = df
-    for field in fields:
-        if field not in out.columns:
-            continue
-        lk = field_choices(choices, field).select(F.col("code").alias("__code"), F.col("label").alias("__label"))
-        out = out.join(lk, F.col(field) == F.col("__code"), "left")
-        if keep_codes:
-            out = out.withColumn(f"{field}_code", F.col(field))
-        out = out.withColumn(field, F.coalesce(F.col("__label"), F.col(field))).drop("__code", "__label")
-    return out
+    for i, field in enumerate(present):
+        lk = field_choices(choices, field).select(F.col("code").alias(f"__code{i}"), F.col("label").alias(f"__label{i}"))
+        out = out.join(lk, F.col(field) == F.col(f"__code{i}"), "left")
+    replaced = {f: F.coalesce(F.col(f"__label{i}"), F.col(f)) for i, f in enumerate(present)}
+    keep = []
+    for c in df.columns:
+        if c in replaced:
+            if keep_codes:
+                keep.append(F.col(c).alias(f"{c}_code"))
+            keep.append(replaced[c].alias(c))
+        else:
+            keep.append(F.col(f"`{c}`"))
+    return out.select(*keep)
 
 
 def label_with_ordinal(df: DataFrame, choices: DataFrame, field: str, label_col: str, ordinal_col: str) -> DataFrame:

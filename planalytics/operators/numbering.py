@@ -26,8 +26,11 @@ def _partitions(df: DataFrame, partitions: int | None) -> int:
 def number_rows(df: DataFrame, order: list[Column], name: str = "n", partitions: int | None = None) -> DataFrame:
     """Add ``name`` = 1..N following ``order``, which must be a total order.
 
-    The explicit partition count keeps adaptive execution from merging the
-    range partitions, so both uses of the partition id see the same layout.
+    The range-partitioned, locally numbered rows are checkpointed once (to
+    the session's checkpoint folder), so the per-partition counts and the
+    rows they offset come from the same materialised data even if the input
+    would not recompute in the same order. The explicit partition count keeps
+    adaptive execution from merging the range partitions.
     """
     parts = _partitions(df, partitions)
     ranged = (
@@ -35,6 +38,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "n", partitions:
         .sortWithinPartitions(*order)
         .withColumn("__pid", F.spark_partition_id())
         .withColumn("__local", F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1)))
+        .checkpoint(eager=True)
     )
     counts = ranged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.select(
@@ -77,3 +81,41 @@ def number_within(
         .withColumn(name, (F.col("__g") - F.col("__start") + F.lit(1)).cast("bigint"))
         .drop("__g", "__start")
     )
+
+
+# Rows per bucket when numbering by a unique integer key.
+INDEX_BUCKET = 1 << 20
+
+
+def number_by_index(
+    df: DataFrame, key: str = "_index", groups: list[str] | None = None, name: str = "n", bucket: int = INDEX_BUCKET
+) -> DataFrame:
+    """Add ``name`` = 1..n inside each group (null is a group), in order of the
+    unique integer ``key``.
+
+    Rows are cut into buckets of consecutive key values (``key div bucket``),
+    so a bucket never holds more than ``bucket`` rows of a group, however hot
+    the group. Rows are numbered inside (group, bucket) with a window, and
+    each bucket is offset by the row counts of the group's earlier buckets,
+    taken from the small table of bucket counts. Everything derives from the
+    values, so recomputing any part gives the same numbers.
+    """
+    groups = list(groups or [])
+    b = F.floor(F.col(key) / F.lit(bucket)).alias("__b")
+    with_b = df.withColumn("__b", b)
+    w = Window.partitionBy(*groups, "__b").orderBy(F.col(key).asc())
+    local = with_b.withColumn("__local", F.row_number().over(w))
+    counts = with_b.groupBy(*groups, "__b").agg(F.count(F.lit(1)).alias("__cnt"))
+    before = Window.partitionBy(*groups).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*groups, "__b", F.coalesce(F.sum("__cnt").over(before), F.lit(0)).alias("__off"))
+    joined = null_safe_join(local, offsets, [*groups, "__b"], "left")
+    return joined.withColumn(name, (F.col("__off") + F.col("__local")).cast("bigint")).drop("__b", "__local", "__off")
+
+
+def number_small(df: DataFrame, order: list[Column], name: str = "n") -> DataFrame:
+    """Add ``name`` = 1..N following ``order`` with one window.
+
+    Only for tables bounded by the number of groups of a small dimension
+    (summary rows, published files), never for activity-sized tables.
+    """
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("bigint"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import sum_skipping
 from .labels import label_with_ordinal
-from .numbering import number_rows
+from .numbering import number_small
 
 COST_MEASURES = (
     "calc_custo_total",
@@ -26,7 +26,7 @@ def append_total(summary: DataFrame, key: str, counts, sums, order: list[Column]
     The total is an ungrouped aggregate over the group rows, so it exists,
     with zeros, even when there are no groups.
     """
-    groups = number_rows(summary, order, "position").withColumn("is_total", F.lit(False))
+    groups = number_small(summary, order, "position").withColumn("is_total", F.lit(False))
     total = summary.agg(
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in counts],
         *[F.coalesce(F.sum(c), F.lit(0.0)).alias(c) for c in sums],

@@ -19,7 +19,7 @@ from ..functions.dates import next_month_window, portuguese_month, to_date_value
 from ..operators.codes import activity_codes
 from ..operators.intervals import END, START, clipped_days, touching
 from ..operators.labels import decode_labels
-from ..operators.numbering import number_within
+from ..operators.numbering import number_by_index
 from ..operators.versions import children_of, current_versions
 from ..sources.tables import PlanTables
 
@@ -46,7 +46,7 @@ def monthly_plan(tables: PlanTables, as_of, code_year: str | None = None, prefix
     s, e = F.col(START), F.col(END)
     lo, hi = F.lit(first), F.lit(last)
     rows = children_of(tables.datas, current).where(touching(s, e, lo, hi))
-    numbered = number_within(rows, [], [F.col("_index").asc()], "n")
+    numbered = number_by_index(rows, "_index", [], "n")
     out = numbered.join(_parents(tables, current), "_parent_index", "left").join(
         _codes(tables, current, code_year, prefix), "_parent_index", "left"
     )
@@ -85,7 +85,7 @@ def monthly_plan_year(tables: PlanTables, year: int, prefix: str = "PLAN") -> Da
     months = kids.where(m_lo <= m_hi).withColumn("__month", F.explode(F.sequence(m_lo, m_hi, F.expr("INTERVAL 1 MONTH"))))
     first, last = F.col("__month"), F.last_day(F.col("__month"))
     rows = months.where(touching(s, e, first, last)).withColumn("mes_num", F.month("__month").cast("int"))
-    numbered = number_within(rows, ["mes_num"], [F.col("_index").asc()], "n")
+    numbered = number_by_index(rows, "_index", ["mes_num"], "n")
     out = numbered.join(_codes(tables, current, str(y), prefix), "_parent_index", "left")
     return out.select(
         "mes_num",
