@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -286,6 +287,36 @@ def monthly_plan_year(spark: SparkSession, folder: str, year: int = int(YEAR)) -
     return monthly.monthly_plan_year(_t(spark, folder), year, PREFIX)
 
 
+def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR) -> DataFrame:
+    """Publish the day's annual, training and expense tables under ``YYYY-MM-DD``
+    and the monthly plan under ``YYYY-MM``; return the rows written per table."""
+    t = _t(spark, folder)
+    as_of = _dt.date.fromisoformat(str(as_of)[:10])
+    root = run_folder(spark, "published")
+    day, month = as_of.isoformat(), as_of.strftime("%Y-%m")
+    base = annual.annual_base(t, year, PREFIX).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_snapshot(
+            {
+                "annual_plan": annual.annual_plan(t, year, PREFIX, base),
+                "training_plan": annual.training_plan(t, year),
+                "expense_table": annual.expense_table(t, year, PREFIX, base),
+            },
+            root,
+            day,
+        )
+    finally:
+        base.unpersist()
+    write_snapshot({"monthly_plan": df}, root, stamp)
+    from ..sources.snapshots import read_snapshot
+
+    return read_snapshot(spark, root, "monthly_plan", stamp).drop("extracted_at")
+
+
+def monthly_plan_year(spark: SparkSession, folder: str, year: int = int(YEAR)) -> DataFrame:
+    return monthly.monthly_plan_year(_t(spark, folder), year, PREFIX)
+
+
 def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR) -> DataFrame:
     """Publish the day's annual, training and expense tables under ``YYYY-MM-DD``
     and the monthly plan under ``YYYY-MM``; return the rows written per table."""
