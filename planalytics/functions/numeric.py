@@ -55,3 +55,22 @@ def format_number_text(c, missing: str = "NA") -> Column:
     whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
     text = F.when(whole, v.cast("bigint").cast("string")).otherwise(v.cast("string"))
     return F.coalesce(text, F.lit(missing)) if missing is not None else text
+
+
+def format_amount(c, decimals: int = 2, thousands: str = ",", decimal: str = ".", scale: float = 1.0, suffix: str = "") -> Column:
+    """Money as display text, rounded half-even first so no '-0' appears.
+
+    ``1,234.56`` in the annual plan; dashboard tables use no decimals and '.'
+    for thousands (``1.235``), optionally in thousands with a `` MT`` suffix.
+    """
+    v = clean(c) / F.lit(scale)
+    text = F.format_number(F.bround(v, decimals) + F.lit(0.0), decimals)
+    if (thousands, decimal) != (",", "."):
+        text = F.translate(text, ",.", thousands + decimal)
+    text = F.regexp_replace(text, r"^-(0([.,]0*)?)$", "$1")
+    return F.when(v.isNotNull(), F.concat(text, F.lit(suffix)))
+
+
+def flag_nonzero(amount, label: str) -> Column:
+    """The label when the amount is neither zero nor null (negatives count)."""
+    return F.when(clean(amount) != 0, F.lit(label))

@@ -126,3 +126,65 @@ def funding_ledger(plan: DataFrame, funding: DataFrame) -> DataFrame:
     ).where(F.col("valor") > 0)
     external = kids.join(plan.select(*dims), "_index")
     return own.where(F.col("valor") > 0).unionByName(external.select(own.columns))
+
+
+def activity_funders_compat(plan: DataFrame, funding: DataFrame, sep: str = ", ") -> DataFrame:
+    """The funder list as the original workbook builds it.
+
+    Each repeat-group row becomes one text (its known funder names, then the
+    free text as given -- 'NA' when missing -- if 'other' is selected); a
+    parent keeps its distinct row texts in row order, then the OE, Fundo
+    Global, Banco Mundial and ProSaude flags. The count is commas plus one, so
+    a comma inside free text or an empty row text inflates it.
+    """
+    from ..config import ANNUAL_FUNDER_NAMES, OTHER_FUNDER_CODE
+    from ..functions.funders import literal_map, split_codes
+    from ..functions.text import count_list_items
+
+    keys = plan.select(F.col("_index").alias("__pk"))
+    kids = funding.join(keys, funding["_parent_index"] == keys["__pk"], "left_semi")
+    codes = split_codes("financiamento_outro_especificacao")
+    names = F.filter(F.transform(codes, lambda x: F.try_element_at(literal_map(ANNUAL_FUNDER_NAMES), x)), lambda x: x.isNotNull())
+    names = F.when(
+        F.array_contains(codes, OTHER_FUNDER_CODE),
+        F.concat(names, F.array(F.coalesce(F.col("financiamento_outro_especificacao_"), F.lit("NA")))),
+    ).otherwise(names)
+    texts = kids.select("_parent_index", "_index", F.array_join(F.coalesce(names, F.array().cast("array<string>")), sep).alias("__t"))
+    first = texts.groupBy("_parent_index", "__t").agg(F.min("_index").alias("__o"))
+    per_parent = first.groupBy("_parent_index").agg(
+        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("__o", "__t"))), lambda x: x["__t"]), sep).alias("__ext")
+    )
+    joined = plan.join(per_parent.withColumnRenamed("_parent_index", "_index"), "_index", "left")
+    flags = [F.when(clean(c) != 0, F.lit(n)) for c, n in PARENT_FUNDER_NAMES]
+    parts = F.filter(F.array(F.col("__ext"), *flags), lambda x: x.isNotNull() & (x != ""))
+    text = F.when(F.size(parts) > 0, F.array_join(parts, sep))
+    return joined.select("_index", text.alias("financiador"), count_list_items(text).cast("bigint").alias("n_financiador"))
+
+
+def funding_ledger_compat(plan: DataFrame, funding: DataFrame) -> DataFrame:
+    """The ledger as the original dashboard builds it: the repeat-group table
+    is flattened with its parent first, so a parent's OE and ProSaude amounts
+    repeat once per child row and vanish when it has none."""
+    dims = [c for c in plan.columns if c not in ("financiamento_oe", "financiamento_prosaude")]
+    flat = funding.select(
+        F.col("_parent_index").alias("_index"),
+        F.col("_index").alias("source_index"),
+        "financiamento_outro_especificacao",
+        clean("financiamento_outro").alias("__outro"),
+    ).join(plan, "_index")
+    rows = flat.select(
+        *dims,
+        "source_index",
+        F.explode(
+            F.array(
+                F.struct(F.lit("OE").alias("financiador"), F.lit("OE").alias("financiador_detalhe"), clean("financiamento_oe").alias("valor")),
+                F.struct(F.lit("ProSaude").alias("financiador"), F.lit("ProSaude").alias("financiador_detalhe"), clean("financiamento_prosaude").alias("valor")),
+                F.struct(
+                    F.lit("Outro").alias("financiador"),
+                    ledger_funder_name("financiamento_outro_especificacao").alias("financiador_detalhe"),
+                    F.col("__outro").alias("valor"),
+                ),
+            )
+        ).alias("__c"),
+    ).select(*dims, "source_index", "__c.*")
+    return rows.where(F.col("valor") > 0)

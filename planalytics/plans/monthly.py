@@ -38,7 +38,17 @@ def _parents(tables: PlanTables, current: DataFrame) -> DataFrame:
     return labelled.withColumnRenamed("_index", "_parent_index")
 
 
-def monthly_plan(tables: PlanTables, as_of, code_year: str | None = None, prefix: str = "PLAN") -> DataFrame:
+def classify(start, month_first, mode: str = "default"):
+    """'New' when the interval starts in the window; ``compat`` compares month
+    numbers only, as the original plan did (a December start is new in January)."""
+    if mode == "compat":
+        is_new = F.month(start) >= F.month(month_first)
+    else:
+        is_new = start >= month_first
+    return F.when(is_new, F.lit(NEW_THIS_MONTH)).otherwise(F.lit(CONTINUING))
+
+
+def monthly_plan(tables: PlanTables, as_of, code_year: str | None = None, prefix: str = "PLAN", mode: str = "default") -> DataFrame:
     """Rows of next month's plan, numbered ``n`` by interval ``_index``."""
     first, last = next_month_window(to_date_value(as_of))
     code_year = str(code_year or first.year)
@@ -60,7 +70,7 @@ def monthly_plan(tables: PlanTables, as_of, code_year: str | None = None, prefix
         "codigo_subactividade",
         "subactividade_tipo",
         "formacao_modalidade",
-        F.when(s >= lo, F.lit(NEW_THIS_MONTH)).otherwise(F.lit(CONTINUING)).alias("subactividade_classificacao"),
+        classify(s, lo, mode).alias("subactividade_classificacao"),
         F.col(START).alias("subactividade_data_inicio"),
         F.col(END).alias("subactividade_data_fim"),
         clipped_days(s, e, lo, hi).alias("duracao"),
