@@ -14,6 +14,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the row number in the low 33 bits
 
 
@@ -33,6 +35,7 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "n", partitions:
     adaptive execution from merging the range partitions.
     """
     parts = _partitions(df, partitions)
+    ensure_checkpoint_dir(df.sparkSession)
     ranged = (
         df.repartitionByRange(parts, *order)
         .sortWithinPartitions(*order)

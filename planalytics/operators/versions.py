@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.dates import to_timestamp_value
+from ..session import ensure_checkpoint_dir
 
 
 def replaced_uuids(submissions: DataFrame) -> DataFrame:
@@ -50,6 +51,7 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64) -> DataFra
     once a round resolves nothing more, and those rows get nulls. Each round's
     state is checkpointed to cut the lineage.
     """
+    ensure_checkpoint_dir(submissions.sparkSession)
     base = submissions.select("_index", "_id", "_uuid", "meta_deprecated_id", "_submission_time")
     owner = base.groupBy("_uuid").agg(F.min("_index").alias("__owner"))
     linked = base.join(owner.withColumnRenamed("_uuid", "__dep"), F.col("meta_deprecated_id") == F.col("__dep"), "left")

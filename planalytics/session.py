@@ -50,3 +50,11 @@ def new_run_id() -> str:
 def run_folder(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the shared folder."""
     return f"{shared_folder(spark)}/planalytics/{job}/{new_run_id()}"
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> str:
+    """Make sure reliable checkpoints go to the shared folder; returns it."""
+    folder = shared_folder(spark)
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(folder)
+    return folder

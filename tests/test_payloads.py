@@ -112,3 +112,46 @@ def test_odd_payload_shapes(spark):
 
 def test_declared_schema_is_a_map(spark):
     assert P.PAYLOAD_SCHEMA.simpleString() == "map<string,variant>"
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_child_rows_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    kept, _ = brute_force(pd.read_parquet(os.path.join(folder, "submission_payloads.parquet")))
+
+    def day(v):
+        if isinstance(v, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", v):
+            try:
+                return pd.Timestamp(v).date()
+            except ValueError:
+                return None
+        return None
+
+    def text(v):
+        return None if v is None else v if isinstance(v, str) else json.dumps(v)
+
+    want = {}
+    for i, (_, _, obj) in kept.items():
+        for group, _ in P.GROUPS:
+            arr = obj.get(group)
+            if not isinstance(arr, list):
+                continue
+            for pos, e in enumerate(arr):
+                e = e if isinstance(e, dict) else {}
+                want[(i, group, pos)] = (
+                    day(e.get("subactividade_data_inicio")) if group == "datas_impl" else None,
+                    day(e.get("subactividade_data_fim")) if group == "datas_impl" else None,
+                    text(e.get("geo_nome_geo_label")) if group == "geografia_impl" else None,
+                    amount(e.get("meta_geo")) if group == "geografia_impl" else None,
+                    text(e.get("financiamento_outro_especificacao")) if group == "financiamento_outro" else None,
+                    text(e.get("financiamento_outro_especificacao_")) if group == "financiamento_outro" else None,
+                    amount(e.get("financiamento_outro")) if group == "financiamento_outro" else None,
+                )
+    payloads = spark.read.parquet(os.path.join(folder, "submission_payloads.parquet"))
+    got = {
+        (r["_id"], r["grp"], r["position"]): (
+            r["data_inicio"], r["data_fim"], r["place"], r["target"], r["especificacao"], r["especificacao_livre"], r["amount"]
+        )
+        for r in P.child_rows(P.keep_latest(P.parse_deliveries(payloads))).collect()
+    }
+    assert got == want
