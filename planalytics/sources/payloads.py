@@ -66,15 +66,23 @@ _INTEGER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT)$"
 _NUMBER_TYPES = r"^(BIGINT|INT|SMALLINT|TINYINT|DOUBLE|FLOAT|DECIMAL.*)$"
 
 
-def _value(m: Column, name: str) -> Column:
-    """The variant stored under ``name``, or under a group path ending in ``/name``."""
+def _grouped(m: Column) -> Column:
+    """The entries filed under a group path (a '/' outside the meta/ prefix)."""
+    return F.map_filter(m, lambda k, v: ~k.startswith("meta/") & k.contains("/"))
+
+
+def _value(m: Column, name: str, grouped: Column | None = None) -> Column:
+    """The variant stored under ``name``, or under a group path ending in ``/name``.
+
+    ``grouped`` is the precomputed group-path entries of the row (usually
+    empty), so each field looks up one small map instead of scanning them all.
+    """
     direct = F.try_element_at(m, F.lit(name))
     if name.startswith("meta/"):
         return direct
-    grouped = F.map_values(
-        F.map_filter(m, lambda k, v: ~k.startswith("meta/") & k.contains("/") & (F.substring_index(k, "/", -1) == name))
-    )
-    return F.coalesce(direct, F.try_element_at(grouped, F.lit(1)))
+    grouped = _grouped(m) if grouped is None else grouped
+    hits = F.map_values(F.map_filter(grouped, lambda k, v: F.substring_index(k, "/", -1) == name))
+    return F.coalesce(direct, F.try_element_at(hits, F.lit(1)))
 
 
 def _text(v: Column) -> Column:
@@ -129,20 +137,21 @@ def keep_latest(parsed: DataFrame) -> DataFrame:
 
 def flatten_submission(kept: DataFrame) -> DataFrame:
     """Typed flat submission rows from kept deliveries (``__m`` still attached)."""
-    m = F.col("__m")
+    kept = kept.withColumn("__g", _grouped(F.col("__m")))
+    m, g = F.col("__m"), F.col("__g")
     cols = {
-        "uuid": _text(_value(m, "_uuid")),
+        "uuid": _text(_value(m, "_uuid", g)),
         "root_uuid": _strip_uuid(_text(_value(m, "meta/rootUuid"))),
         "deprecated_uuid": _strip_uuid(_text(_value(m, "meta/deprecatedID"))),
-        "submission_time": _text(_value(m, "_submission_time")).try_cast("timestamp_ntz"),
+        "submission_time": _text(_value(m, "_submission_time", g)).try_cast("timestamp_ntz"),
     }
     for name in TEXT_FIELDS:
-        cols[name] = _text(_value(m, name))
+        cols[name] = _text(_value(m, name, g))
     for name in AMOUNT_FIELDS:
-        cols[name] = _amount(_value(m, name))
+        cols[name] = _amount(_value(m, name, g))
     for group, count in GROUPS:
-        cols[count] = F.coalesce(F.size(F.try_variant_get(_value(m, group), "$", "array<variant>")), F.lit(0)).cast("bigint")
-    return kept.withColumns(cols)
+        cols[count] = F.coalesce(F.size(F.try_variant_get(_value(m, group, g), "$", "array<variant>")), F.lit(0)).cast("bigint")
+    return kept.withColumns(cols).drop("__g")
 
 
 def child_rows(kept: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ restarted query resume after the last committed batch.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -63,12 +64,15 @@ def ingest_batch(out_root: str):
     """The foreachBatch function writing candidates and quarantine of a batch."""
 
     def run(batch: DataFrame, epoch: int) -> None:
-        parsed = P.parse_deliveries(batch)
-        kept = P.keep_latest(parsed)
-        flat = P.flatten_submission(kept).drop("__m")
-        _append_once(flat, f"{out_root}/candidates", epoch)
-        _append_once(P.quarantine(parsed), f"{out_root}/quarantine", epoch)
-        _append_once(delivery_facts(parsed), f"{out_root}/deliveries", epoch)
+        parsed = P.parse_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            kept = P.keep_latest(parsed)
+            flat = P.flatten_submission(kept).drop("__m")
+            _append_once(flat, f"{out_root}/candidates", epoch)
+            _append_once(P.quarantine(parsed), f"{out_root}/quarantine", epoch)
+            _append_once(delivery_facts(parsed), f"{out_root}/deliveries", epoch)
+        finally:
+            parsed.unpersist()
 
     return run
 
