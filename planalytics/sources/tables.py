@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,9 +46,14 @@ class PlanTables:
 
     spark: SparkSession
     folder: str
+    _read: dict = field(default_factory=dict, repr=False)
 
     def table(self, name: str) -> DataFrame:
-        return read_table(self.spark, self.folder, name)
+        """The table, read once: later uses share one scan node, so Spark can
+        reuse exchanges of identical subplans."""
+        if name not in self._read:
+            self._read[name] = read_table(self.spark, self.folder, name)
+        return self._read[name]
 
     @property
     def submissions(self) -> DataFrame:
@@ -60,7 +65,9 @@ class PlanTables:
 
     @property
     def geography(self) -> DataFrame:
-        return optional_table(self.spark, self.folder, "geografia_impl", GEOGRAPHY_SCHEMA)
+        if "geografia_impl" not in self._read:
+            self._read["geografia_impl"] = optional_table(self.spark, self.folder, "geografia_impl", GEOGRAPHY_SCHEMA)
+        return self._read["geografia_impl"]
 
     @property
     def funding(self) -> DataFrame:
