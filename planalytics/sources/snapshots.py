@@ -10,6 +10,7 @@ stamps stay as they were.
 from __future__ import annotations
 
 import datetime as _dt
+import re
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,3 +50,16 @@ def snapshot_rows(spark: SparkSession, root: str, published: dict[str, str]) ->
 
 def committed_runs(spark: SparkSession, root: str, table: str, stamp: str) -> list[str]:
     return list_versions(spark, stamp_folder(root, table, stamp))
+
+
+def list_published_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files under ``folder`` as ``(path, modified_at, size_bytes)``, paths relative
+    to the folder's parent (``Dataout/name.xlsx``). Only file metadata is read."""
+    base = folder.rstrip("/")
+    parent = base.rsplit("/", 1)[0]
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(base)
+    return files.select(
+        F.regexp_replace(F.col("path"), "^(file:)?" + re.escape(parent) + "/", "").alias("path"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modified_at"),
+        F.col("length").alias("size_bytes"),
+    )
