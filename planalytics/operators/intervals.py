@@ -11,6 +11,9 @@ import datetime as _dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import ensure_checkpoint_dir
+from .numbering import null_safe_join
+
 START = "subactividade_data_inicio"
 END = "subactividade_data_fim"
 
@@ -40,18 +43,42 @@ def expand_days(datas: DataFrame, start: str = START, end: str = END, lo=None, h
     return rows.withColumn("day", F.explode(F.sequence(s, e)))
 
 
-def merge_intervals(datas: DataFrame, key: str = "_parent_index", start: str = START, end: str = END) -> DataFrame:
+def merge_intervals(
+    datas: DataFrame, key: str = "_parent_index", start: str = START, end: str = END, partitions: int | None = None
+) -> DataFrame:
     """Per ``key``, the maximal runs of days covered by valid intervals that
     overlap or touch: ``seq``, ``data_inicio``, ``data_fim``, ``n_intervals``.
 
     Gaps-and-islands: sorted by start, an interval opens a new run when it
-    starts more than one day after the latest end seen before it.
+    starts more than one day after the latest end seen before it. The sort is
+    a range partitioning on (key, start, end, _index), so one key's intervals
+    may span several partitions; each partition computes its running values
+    per key, and the carry-in from earlier partitions (latest end, runs opened)
+    comes from a small per-(partition, key) table. No task ever holds more
+    than one range partition, however many intervals one key has.
     """
+    ensure_checkpoint_dir(datas.sparkSession)
+    parts = partitions or int(datas.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
     v = valid_intervals(datas, start, end).select(key, "_index", F.col(start).alias("__s"), F.col(end).alias("__e"))
-    w = Window.partitionBy(key).orderBy("__s", "__e", "_index")
-    prev_end = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    flagged = v.withColumn("__new", F.when(prev_end.isNull() | (F.col("__s") > F.date_add(prev_end, 1)), 1).otherwise(0))
-    runs = flagged.withColumn("seq", F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0)).cast("int"))
+    order = [F.col(key).asc_nulls_first(), F.col("__s").asc(), F.col("__e").asc(), F.col("_index").asc()]
+    ranged = v.repartitionByRange(parts, *order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
+    w = Window.partitionBy("__pid", key).orderBy("__s", "__e", "_index")
+    local_prev = F.max("__e").over(w.rowsBetween(Window.unboundedPreceding, -1))
+    earlier = Window.partitionBy(key).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    ends = ranged.groupBy("__pid", key).agg(F.max("__e").alias("__pmax"))
+    carry_end = ends.select("__pid", key, F.max("__pmax").over(earlier).alias("__carry_end"))
+    flagged = null_safe_join(ranged, carry_end, ["__pid", key]).withColumn(
+        "__prev", F.greatest(local_prev, F.col("__carry_end"))
+    )
+    flagged = flagged.withColumn(
+        "__new", F.when(F.col("__prev").isNull() | (F.col("__s") > F.date_add(F.col("__prev"), 1)), 1).otherwise(0)
+    ).checkpoint(eager=True)
+    opened = flagged.groupBy("__pid", key).agg(F.sum("__new").alias("__n"))
+    carry_runs = opened.select("__pid", key, F.coalesce(F.sum("__n").over(earlier), F.lit(0)).alias("__carry_runs"))
+    local_runs = F.sum("__new").over(w.rowsBetween(Window.unboundedPreceding, 0))
+    runs = null_safe_join(flagged, carry_runs, ["__pid", key]).withColumn(
+        "seq", (local_runs + F.col("__carry_runs")).cast("int")
+    )
     return runs.groupBy(key, "seq").agg(
         F.min("__s").alias("data_inicio"), F.max("__e").alias("data_fim"), F.count(F.lit(1)).alias("n_intervals")
     )
