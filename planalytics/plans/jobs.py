@@ -293,7 +293,10 @@ def monthly_plan_year(spark: SparkSession, folder: str, year: int = int(YEAR)) -
 
 def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR) -> DataFrame:
     """Publish the day's annual, training and expense tables under ``YYYY-MM-DD``
-    and the monthly plan under ``YYYY-MM``; return the rows written per table."""
+    and the monthly plan under ``YYYY-MM``; return the rows written per table.
+
+    The annual plan and the expense table start from the same coded base rows,
+    which are persisted once for both writes."""
     t = _t(spark, folder)
     as_of = _dt.date.fromisoformat(str(as_of)[:10])
     root = run_folder(spark, "published")
@@ -311,32 +314,6 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5
         )
     finally:
         base.unpersist()
-    write_snapshot({"monthly_plan": df}, root, stamp)
-    from ..sources.snapshots import read_snapshot
-
-    return read_snapshot(spark, root, "monthly_plan", stamp).drop("extracted_at")
-
-
-def monthly_plan_year(spark: SparkSession, folder: str, year: int = int(YEAR)) -> DataFrame:
-    return monthly.monthly_plan_year(_t(spark, folder), year, PREFIX)
-
-
-def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR) -> DataFrame:
-    """Publish the day's annual, training and expense tables under ``YYYY-MM-DD``
-    and the monthly plan under ``YYYY-MM``; return the rows written per table."""
-    t = _t(spark, folder)
-    as_of = _dt.date.fromisoformat(str(as_of)[:10])
-    root = run_folder(spark, "published")
-    day, month = as_of.isoformat(), as_of.strftime("%Y-%m")
-    write_snapshot(
-        {
-            "annual_plan": annual.annual_plan(t, year, PREFIX),
-            "training_plan": annual.training_plan(t, year),
-            "expense_table": annual.expense_table(t, year, PREFIX),
-        },
-        root,
-        day,
-    )
     write_snapshot({"monthly_plan": monthly.monthly_plan(t, as_of, None, PREFIX)}, root, month)
     return snapshot_rows(
         spark, root, {"annual_plan": day, "training_plan": day, "expense_table": day, "monthly_plan": month}

@@ -170,3 +170,17 @@ def test_empty_year_gives_total_row(spark, plan_folder):
     assert len(out) == 1
     r = out[0]
     assert (r["responsavel_programa"], r["n"], r["calc_custo_total"], r["is_total"], r["position"]) == ("Total", 0, 0.0, True, 1)
+
+
+def test_codes_fall_back_to_programme_code(spark):
+    from planalytics.operators.codes import activity_codes
+
+    plan = spark.createDataFrame(
+        [(1, "prog_p", "a"), (2, "prog_new", "a"), (3, None, "a"), (4, "prog_new", None)],
+        "_index bigint, responsavel_programa string, accao_estrategica_descricao string",
+    )
+    choices = spark.createDataFrame(
+        [("responsavel_programa", "prog_p", "Prog P", 1)], "field string, code string, label string, ordinal bigint"
+    )
+    got = {r["_index"]: r["codigo_subactividade"] for r in activity_codes(plan, choices, "PLAN").collect()}
+    assert got == {1: "PLAN-Prog P-A1.1", 2: "PLAN-prog_new-A1.1", 3: "PLAN-NA-A1.1", 4: "PLAN-prog_new-ANA.1"}
