@@ -22,6 +22,7 @@ from ..sources.snapshots import snapshot_rows, write_snapshot
 from ..sources.store import read_latest, write_version
 from ..sources.tables import PlanTables
 from ..streaming import ingest as S
+from ..streaming import plan_state as PS
 from . import activities as A
 from . import annual, dashboard, funding, monthly, quality, state
 
@@ -118,10 +119,16 @@ def upsert_plan_state(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- streaming ------------------------------------------------------------------
 
+def _source(folder: str) -> str:
+    # a one-file glob, so the file stream reads just the deliveries table
+    return f"{folder.rstrip('/')}/submission_payloads.parque[t]"
+
+
 def _stream(spark: SparkSession, folder: str):
+    """Ingest every available delivery as a stream, then compact the outputs."""
     root = run_folder(spark, "stream")
-    source = f"{folder.rstrip('/')}/submission_payloads.parque[t]"
-    S.run_ingest(spark, source, f"{root}/out", f"{root}/checkpoint")
+    S.run_ingest(spark, _source(folder), f"{root}/out", f"{root}/checkpoint")
+    S.compact(spark, f"{root}/out")
     return f"{root}/out"
 
 
@@ -131,11 +138,11 @@ def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_plan_state(spark: SparkSession, folder: str) -> DataFrame:
+    """Start the state from the submissions, merge each micro-batch of deliveries into it."""
     t = _t(spark, folder)
-    out = _stream(spark, folder)
-    chains = V.resolve_edit_chains(t.submissions)
-    kept = S.kept_submissions(spark, out)
-    return state.merge_state(state.submission_versions(t.submissions, chains), state.payload_versions(kept, t.submissions, chains))
+    root = run_folder(spark, "stream_state")
+    PS.run_plan_state(spark, _source(folder), t.submissions, f"{root}/out", f"{root}/checkpoint")
+    return PS.current_state(spark, f"{root}/out")
 
 
 def stream_daily_submission_counts(spark: SparkSession, folder: str) -> DataFrame:

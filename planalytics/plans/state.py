@@ -33,12 +33,21 @@ def submission_versions(submissions: DataFrame, chains: DataFrame | None = None)
     )
 
 
-def payload_versions(flat: DataFrame, submissions: DataFrame, chains: DataFrame | None = None) -> DataFrame:
-    """Ingested deliveries as versions: the chain of the submission they replace,
-    else their root uuid, else their own uuid."""
+def chain_lookup(submissions: DataFrame, chains: DataFrame | None = None) -> DataFrame:
+    """``(_uuid, chain_uuid)`` of every submission uuid (the chain of its
+    smallest ``_index`` when a uuid repeats). One row per uuid, so a stream can
+    write it once and join each batch against it."""
     keys = chain_keys(submissions, chains).join(submissions.select("_index", "_uuid"), "_index")
-    by_uuid = keys.groupBy("_uuid").agg(F.min_by("chain_uuid", "_index").alias("__chain"))
-    joined = flat.join(by_uuid, flat["deprecated_uuid"] == by_uuid["_uuid"], "left")
+    return keys.groupBy("_uuid").agg(F.min_by("chain_uuid", "_index").alias("chain_uuid"))
+
+
+def payload_versions(flat: DataFrame, submissions: DataFrame, chains: DataFrame | None = None, lookup: DataFrame | None = None) -> DataFrame:
+    """Ingested deliveries as versions: the chain of the submission they replace,
+    else their root uuid, else their own uuid. ``lookup`` is a stored
+    :func:`chain_lookup`; without it the lookup is derived from ``submissions``."""
+    lookup = lookup if lookup is not None else chain_lookup(submissions, chains)
+    by_uuid = lookup.select(F.col("_uuid").alias("__uuid"), F.col("chain_uuid").alias("__chain"))
+    joined = flat.join(by_uuid, flat["deprecated_uuid"] == by_uuid["__uuid"], "left")
     return joined.select(
         F.coalesce("__chain", "root_uuid", "uuid").alias("chain_uuid"), "_id", "uuid", "submission_time", F.lit("payloads").alias("source")
     )

@@ -9,6 +9,12 @@ state is read. Because that reduction is idempotent and order-free, a batch
 replayed after a restart, duplicated deliveries, late deliveries and any
 batch boundaries leave the result unchanged. The stream's checkpoint makes a
 restarted query resume after the last committed batch.
+
+Reads would otherwise grow with the whole history of batches, so
+:func:`compact` reduces every committed batch up to some batch id into one
+compacted version; readers take the latest compaction plus the batches after
+it. Batch folders already folded into a compaction are no longer read and can
+be expired by the folder's retention rules.
 """
 
 from __future__ import annotations
@@ -21,7 +27,7 @@ from pyspark.sql import types as T
 from ..config import LATE_DELIVERY_HOURS
 from ..session import new_run_id
 from ..sources import payloads as P
-from ..sources.store import list_subfolders, read_all_versions, write_version
+from ..sources.store import list_subfolders, list_versions, write_version
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -109,24 +115,89 @@ def candidate_schema(spark: SparkSession) -> T.StructType:
     return P.flatten_submission(P.keep_latest(parsed)).drop("__m").schema
 
 
-def kept_submissions(spark: SparkSession, out_root: str) -> DataFrame:
-    """The kept delivery per ``_id`` over all committed batches."""
-    cands = read_all_versions(spark, f"{out_root}/candidates", candidate_schema(spark))
+def _epoch(version: str) -> int:
+    return int(version.split("-", 1)[0])
+
+
+def read_merged(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
+    """The latest compaction of ``folder`` plus the committed batches after it."""
+    compacted = list_versions(spark, f"{folder}_compacted")
+    upto = _epoch(compacted[-1]) if compacted else -1
+    paths = [f"{folder}/version={v}" for v in list_versions(spark, folder) if _epoch(v) > upto]
+    if compacted:
+        paths.append(f"{folder}_compacted/version={compacted[-1]}")
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*paths)
+
+
+def candidate_schema(spark: SparkSession) -> T.StructType:
+    empty = spark.createDataFrame([], DELIVERY_SCHEMA)
+    parsed = P.parse_deliveries(empty)
+    return P.flatten_submission(P.keep_latest(parsed)).drop("__m").schema
+
+
+QUARANTINE_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("form_uid", T.StringType()),
+        T.StructField("reason", T.StringType()),
+    ]
+)
+FACT_SCHEMA = T.StructType(
+    [
+        T.StructField("delivery_id", T.LongType()),
+        T.StructField("day", T.DateType()),
+        T.StructField("rejected", T.BooleanType()),
+        T.StructField("late", T.BooleanType()),
+    ]
+)
+
+
+def _keep_latest_candidate(cands: DataFrame) -> DataFrame:
     cols = [c for c in cands.columns if c != "_id"]
     best = cands.groupBy("_id").agg(F.max_by(F.struct(*cols), F.struct("received_at", "delivery_id")).alias("__k"))
     return best.select("_id", "__k.*")
 
 
-def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("delivery_id", T.LongType()),
-            T.StructField("received_at", T.TimestampNTZType()),
-            T.StructField("form_uid", T.StringType()),
-            T.StructField("reason", T.StringType()),
-        ]
+def _one_per_delivery(rows: DataFrame) -> DataFrame:
+    # rows sharing a delivery_id are copies of one delivery
+    return rows.dropDuplicates(["delivery_id"])
+
+
+def _outputs(spark: SparkSession):
+    return (
+        ("candidates", candidate_schema(spark), _keep_latest_candidate),
+        ("quarantine", QUARANTINE_SCHEMA, _one_per_delivery),
+        ("deliveries", FACT_SCHEMA, _one_per_delivery),
     )
-    return read_all_versions(spark, f"{out_root}/quarantine", schema).dropDuplicates(["delivery_id"])
+
+
+def compact(spark: SparkSession, out_root: str) -> None:
+    """Fold every committed batch of each output into one compacted version.
+
+    The compaction is tagged with the greatest batch id it covers. A batch
+    committed while it runs either is folded in or has a greater id and is
+    read beside it; both give the same result, since the reductions are
+    idempotent.
+    """
+    for name, schema, reduce in _outputs(spark):
+        folder = f"{out_root}/{name}"
+        versions = list_versions(spark, folder)
+        if not versions:
+            continue
+        upto = max(_epoch(v) for v in versions)
+        write_version(reduce(read_merged(spark, folder, schema)), f"{folder}_compacted", f"{upto:012d}-{new_run_id()}")
+
+
+def kept_submissions(spark: SparkSession, out_root: str) -> DataFrame:
+    """The kept delivery per ``_id`` over all committed batches."""
+    return _keep_latest_candidate(read_merged(spark, f"{out_root}/candidates", candidate_schema(spark)))
+
+
+def quarantined(spark: SparkSession, out_root: str) -> DataFrame:
+    return _one_per_delivery(read_merged(spark, f"{out_root}/quarantine", QUARANTINE_SCHEMA))
 
 
 def daily_counts(kept: DataFrame) -> DataFrame:
@@ -137,15 +208,7 @@ def daily_counts(kept: DataFrame) -> DataFrame:
 
 
 def late_delivery_monitor(spark: SparkSession, out_root: str) -> DataFrame:
-    schema = T.StructType(
-        [
-            T.StructField("delivery_id", T.LongType()),
-            T.StructField("day", T.DateType()),
-            T.StructField("rejected", T.BooleanType()),
-            T.StructField("late", T.BooleanType()),
-        ]
-    )
-    facts = read_all_versions(spark, f"{out_root}/deliveries", schema).dropDuplicates(["delivery_id"])
+    facts = _one_per_delivery(read_merged(spark, f"{out_root}/deliveries", FACT_SCHEMA))
     return facts.groupBy("day").agg(
         F.count(F.lit(1)).alias("n_deliveries"),
         F.sum(F.col("rejected").cast("int")).cast("bigint").alias("n_rejected"),

@@ -60,3 +60,51 @@ def test_plan_state_is_order_free(spark, sf001):
     twice = [tuple(r) for r in state.merge_state(state.merge_state(b, a), b, a).collect()]
     assert same_rows(once, twice)[0]
     assert len(once) == len({r[0] for r in once})
+
+
+def test_compaction_keeps_results(spark, sf001):
+    work = tempfile.mkdtemp(prefix="stream-compact-")
+    src = os.path.join(work, "in")
+    payloads = _split(spark, sf001, src)
+    out, ckpt = os.path.join(work, "out"), os.path.join(work, "ckpt")
+    source = os.path.join(src, "part*")
+    # three batches, a compaction, then the remaining batches on top of it
+    S.run_ingest(spark, os.path.join(src, "part[123]"), out, ckpt, max_files_per_trigger=1)
+    S.compact(spark, out)
+    S.run_ingest(spark, source, out, os.path.join(work, "ckpt-rest"), max_files_per_trigger=1)
+    flat, _, rejected = P.ingest(payloads)
+    expected = [tuple(r) for r in flat.select(*P.INGEST_COLUMNS).collect()]
+    partly = [tuple(r) for r in S.kept_submissions(spark, out).select(*P.INGEST_COLUMNS).collect()]
+    assert same_rows(partly, expected)[0]
+    S.compact(spark, out)
+    whole = [tuple(r) for r in S.kept_submissions(spark, out).select(*P.INGEST_COLUMNS).collect()]
+    assert same_rows(whole, expected)[0]
+    assert {r["delivery_id"] for r in S.quarantined(spark, out).collect()} == {r["delivery_id"] for r in rejected.collect()}
+    late = sorted(tuple(r) for r in S.late_delivery_monitor(spark, out).collect())
+    assert sum(r[1] for r in late) == payloads.select("delivery_id").distinct().count()
+
+
+def test_streamed_state_equals_batch_upsert_across_restarts(spark, sf001):
+    from planalytics.streaming import plan_state as PS
+
+    work = tempfile.mkdtemp(prefix="stream-state-")
+    src = os.path.join(work, "in")
+    payloads = _split(spark, sf001, src)
+    subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
+    root, ckpt = os.path.join(work, "state"), os.path.join(work, "ckpt")
+    # first two files, then a restart on the same checkpoint that picks up the rest
+    PS.run_plan_state(spark, os.path.join(src, "part[12]"), subs, root, ckpt, max_files_per_trigger=1)
+    PS.run_plan_state(spark, os.path.join(src, "part*"), subs, root, ckpt, max_files_per_trigger=1)
+    got = [tuple(r) for r in PS.current_state(spark, root).collect()]
+    chains = V.resolve_edit_chains(subs)
+    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(payloads)))
+    expected = [
+        tuple(r)
+        for r in state.merge_state(state.submission_versions(subs, chains), state.payload_versions(flat, subs, chains)).collect()
+    ]
+    ok, why = same_rows(got, expected)
+    assert ok, why
+    # replaying every batch from a fresh checkpoint changes nothing
+    PS.run_plan_state(spark, os.path.join(src, "part*"), subs, root, os.path.join(work, "ckpt2"), max_files_per_trigger=2)
+    again = [tuple(r) for r in PS.current_state(spark, root).collect()]
+    assert same_rows(again, expected)[0]
