@@ -71,14 +71,7 @@ def code_changes_between_snapshots(
 # --- payload ingest ---------------------------------------------------------
 
 def _ingest_to(spark: SparkSession, folder: str, out: str):
-    parsed = P.parse_deliveries(_t(spark, folder).payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = P.keep_latest(parsed)
-        write_version(P.flatten_submission(kept).drop("__m"), f"{out}/submissions", "1")
-        write_version(P.child_rows(kept), f"{out}/children", "1")
-        write_version(P.quarantine(parsed), f"{out}/quarantine", "1")
-    finally:
-        parsed.unpersist()
+    P.write_ingest(_t(spark, folder).payloads, out)
     return read_latest(spark, f"{out}/submissions"), read_latest(spark, f"{out}/children"), read_latest(spark, f"{out}/quarantine")
 
 

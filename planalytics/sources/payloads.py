@@ -14,6 +14,7 @@ deliveries of one ``_id`` the latest ``received_at``, then the largest
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -199,6 +200,27 @@ def child_rows(kept: DataFrame) -> DataFrame:
     )
 
 
+def write_ingest(payloads: DataFrame, out: str) -> str:
+    """Write the flat submissions (keyed by ``_id``), the child rows (keyed by
+    ``_id``, group and position) and the quarantine under ``out`` as new
+    versions of ``submissions``, ``children`` and ``quarantine``; returns the
+    run id. Readers take each table's latest committed version, so a rerun
+    over the same deliveries replaces the tables with identical ones."""
+    from ..session import new_run_id
+    from ..sources.store import write_version
+
+    run = new_run_id()
+    parsed = parse_deliveries(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        kept = keep_latest(parsed)
+        write_version(flatten_submission(kept).drop("__m"), f"{out}/submissions", run)
+        write_version(child_rows(kept), f"{out}/children", run)
+        write_version(quarantine(parsed), f"{out}/quarantine", run)
+    finally:
+        parsed.unpersist()
+    return run
+
+
 def ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted flat submissions, child rows, quarantine) of a set of deliveries."""
     parsed = parse_deliveries(payloads)

@@ -155,3 +155,20 @@ def test_child_rows_match_python(spark, request, which):
         for r in P.child_rows(P.keep_latest(P.parse_deliveries(payloads))).collect()
     }
     assert got == want
+
+
+def test_rerun_rewrites_identical_tables(spark, sf001):
+    import tempfile
+
+    from planalytics.sources.store import list_versions, read_latest
+
+    out = tempfile.mkdtemp(prefix="ingest-rerun-")
+    payloads = spark.read.parquet(os.path.join(sf001, "submission_payloads.parquet"))
+    tables = ("submissions", "children", "quarantine")
+    P.write_ingest(payloads, out)
+    first = {t: sorted(tuple(r) for r in read_latest(spark, f"{out}/{t}").collect()) for t in tables}
+    P.write_ingest(payloads, out)
+    second = {t: sorted(tuple(r) for r in read_latest(spark, f"{out}/{t}").collect()) for t in tables}
+    assert all(len(list_versions(spark, f"{out}/{t}")) == 2 for t in tables)
+    assert first == second
+    assert len({r[0] for r in first["submissions"]}) == len(first["submissions"])
