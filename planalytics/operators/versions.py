@@ -39,7 +39,12 @@ def children_of(child: DataFrame, parents: DataFrame, parent_key: str = "_parent
     return child.join(keys, child[parent_key] == keys["__pk"], "left_semi")
 
 
-def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64) -> DataFrame:
+# Unresolved rows broadcast to the node table when there are at most this many
+# (about 40 MB of four narrow columns); above it the round is a shuffle join.
+BROADCAST_PENDING_ROWS = 1_000_000
+
+
+def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_rows: int = BROADCAST_PENDING_ROWS) -> DataFrame:
     """Each version's first version (``first_uuid``), steps to it (``depth``) and
     the chain's latest version (``latest_index``).
 
@@ -47,9 +52,15 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64) -> DataFra
     (smallest ``_index`` if several) until a row that replaces nothing known.
     It runs as pointer jumping: every round each unresolved row jumps to its
     pointer's pointer, so a chain of length L resolves in about log2(L)
-    rounds, each one join. Rows whose walk loops never resolve; the loop stops
-    once a round resolves nothing more, and those rows get nulls. Each round's
-    state is checkpointed to cut the lineage.
+    rounds. Rows that resolve leave the loop and are never rewritten; a round
+    joins only the unresolved rows (few, since most versions are first
+    versions or one edit away) against the node table. Their number is
+    counted each round anyway, so when it is at most ``broadcast_rows`` they
+    are broadcast and the node table is scanned but not shuffled; beyond that
+    the round is an ordinary shuffle join. Each round's output is
+    checkpointed to cut the lineage. Rows whose walk loops never resolve;
+    the loop stops once a round resolves nothing more, and those rows get
+    nulls.
     """
     ensure_checkpoint_dir(submissions.sparkSession)
     base = submissions.select("_index", "_id", "_uuid", "meta_deprecated_id", "_submission_time")
@@ -58,7 +69,7 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64) -> DataFra
     nodes = linked.select(F.col("_index").alias("node"), F.col("__owner").alias("parent"))
     roots = nodes.where(F.col("parent").isNull()).select(F.col("node").alias("__root"))
     # state: node, ptr (an ancestor), dist (steps to ptr), done (ptr is the first version)
-    state = (
+    start = (
         nodes.join(roots, nodes["parent"] == roots["__root"], "left")
         .select(
             "node",
@@ -68,30 +79,45 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64) -> DataFra
         )
         .checkpoint()
     )
-    pending = state.where(~F.col("done")).count()
+    resolved = [start.where(F.col("done"))]
+    pending = start.where(~F.col("done"))
+    left = pending.count()
     rounds = 0
-    while pending and rounds < max_rounds:
-        hop = state.select(
+    while left and rounds < max_rounds:
+        known = resolved[0]
+        for part in resolved[1:]:
+            known = known.unionByName(part)
+        hop = known.unionByName(pending).select(
             F.col("node").alias("h_node"), F.col("ptr").alias("h_ptr"), F.col("dist").alias("h_dist"), F.col("done").alias("h_done")
         )
-        moved = state.join(hop, (state["ptr"] == hop["h_node"]) & ~state["done"], "left")
-        state = moved.select(
-            "node",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("h_ptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("h_dist")).alias("dist"),
-            (F.col("done") | F.coalesce(F.col("h_done"), F.lit(False))).alias("done"),
-        ).checkpoint()
-        still = state.where(~F.col("done")).count()
+        # every pointer names an existing node, so the inner join keeps every pending row
+        movers = F.broadcast(pending) if left <= broadcast_rows else pending
+        moved = (
+            movers.join(hop, movers["ptr"] == hop["h_node"])
+            .select(
+                "node",
+                F.col("h_ptr").alias("ptr"),
+                (F.col("dist") + F.col("h_dist")).alias("dist"),
+                F.col("h_done").alias("done"),
+            )
+            .checkpoint()
+        )
+        resolved.append(moved.where(F.col("done")))
+        pending = moved.where(~F.col("done"))
+        still = pending.count()
         rounds += 1
-        if still == pending:
+        if still == left:
             break
-        pending = still
-    resolved = state.join(base.select(F.col("_index").alias("ptr"), F.col("_uuid").alias("first_uuid")), "ptr", "left").select(
+        left = still
+    state = pending
+    for part in resolved:
+        state = state.unionByName(part)
+    resolved_rows = state.join(base.select(F.col("_index").alias("ptr"), F.col("_uuid").alias("first_uuid")), "ptr", "left").select(
         F.col("node").alias("_index"),
         F.when(F.col("done"), F.col("first_uuid")).alias("first_uuid"),
         F.when(F.col("done"), F.col("dist")).alias("depth"),
     )
-    with_rows = resolved.join(base, "_index")
+    with_rows = resolved_rows.join(base, "_index")
     latest = (
         with_rows.where(F.col("first_uuid").isNotNull())
         .groupBy("first_uuid")
