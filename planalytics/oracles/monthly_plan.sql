@@ -2,26 +2,7 @@ WITH cur AS (
   SELECT * FROM submissions s
   WHERE NOT EXISTS (SELECT 1 FROM submissions d WHERE d.meta_deprecated_id = s._uuid)
 )
-, codes AS (
-WITH cur AS (
-  SELECT * FROM submissions s
-  WHERE NOT EXISTS (SELECT 1 FROM submissions d WHERE d.meta_deprecated_id = s._uuid)
-), plan AS (SELECT * FROM cur WHERE ano_subactividade = '2026'),
-lab AS (SELECT code, min(label) AS label FROM choices WHERE field = 'responsavel_programa' GROUP BY code),
-ranks AS (
-  SELECT responsavel_programa, accao_estrategica_descricao,
-         dense_rank() OVER (PARTITION BY responsavel_programa ORDER BY accao_estrategica_descricao COLLATE "C") AS r
-  FROM (SELECT DISTINCT responsavel_programa, accao_estrategica_descricao FROM plan WHERE accao_estrategica_descricao IS NOT NULL) x
-)
-SELECT p._index,
-  'PLAN-' || coalesce(l.label, p.responsavel_programa, 'NA') || '-A' || coalesce(CAST(r.r AS VARCHAR), 'NA') AS codigo_actividade,
-  'PLAN-' || coalesce(l.label, p.responsavel_programa, 'NA') || '-A' || coalesce(CAST(r.r AS VARCHAR), 'NA') || '.' ||
-   CAST(row_number() OVER (PARTITION BY p.responsavel_programa, p.accao_estrategica_descricao ORDER BY p._index) AS VARCHAR) AS codigo_subactividade
-FROM plan p
-LEFT JOIN lab l ON l.code = p.responsavel_programa
-LEFT JOIN ranks r ON r.responsavel_programa IS NOT DISTINCT FROM p.responsavel_programa AND r.accao_estrategica_descricao = p.accao_estrategica_descricao
-
-),
+, codes AS {{activity_codes}},
 lp AS (SELECT code, min(label) AS label, min(ordinal) AS ordinal FROM choices WHERE field = 'responsavel_programa' GROUP BY code), lo AS (SELECT code, min(label) AS label, min(ordinal) AS ordinal FROM choices WHERE field = 'objectivo_especifico' GROUP BY code), lt AS (SELECT code, min(label) AS label, min(ordinal) AS ordinal FROM choices WHERE field = 'subactividade_tipo' GROUP BY code), lm AS (SELECT code, min(label) AS label, min(ordinal) AS ordinal FROM choices WHERE field = 'formacao_modalidade' GROUP BY code),
 rows AS (
   SELECT d.* FROM datas_impl d JOIN cur c ON c._index = d._parent_index
