@@ -346,6 +346,12 @@ def cost_summary_by_programme(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.cost_summary_by(_t(spark, folder), YEAR, "responsavel_programa")
 
 
+def cost_summary_by_level(spark: SparkSession, folder: str) -> DataFrame:
+    """Cost, main funding and gap per implementation level (international,
+    central, provincial, district), most costly first, with a total row."""
+    return dashboard.cost_summary_by(_t(spark, folder), YEAR, "subactividade_local")
+
+
 def cost_summary_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return dashboard.cost_summary_by(_t(spark, folder), YEAR, "subactividade_tipo")
 
