@@ -55,6 +55,17 @@ def number_rows(df: DataFrame, order: list[Column], name: str = "n", partitions:
     )
 
 
+def number_rows_by_key(df: DataFrame, key: str, sort_columns: list[str], order: list[Column], name: str = "n", partitions: int | None = None) -> DataFrame:
+    """:func:`number_rows` for a table with a unique ``key``: only the key and
+    the ``sort_columns`` that ``order`` reads are range-partitioned and
+    checkpointed, and the numbers are joined back on the key. Wide rows (long
+    texts, many columns) are then neither sorted nor written for numbering;
+    a later join on the same key reuses the join's partitioning."""
+    cols = [key] + [c for c in sort_columns if c != key]
+    numbers = number_rows(df.select(*cols), order, name, partitions).select(key, name)
+    return df.join(numbers, key)
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: list[str], how: str = "left") -> DataFrame:
     """Join on equal keys where null matches null; the right side's key copies are dropped."""
     renamed = right.select(*[F.col(f"`{c}`").alias(f"__r_{c}") if c in keys else F.col(f"`{c}`") for c in right.columns])

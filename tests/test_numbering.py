@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from planalytics.operators.numbering import number_by_index, number_rows, number_within
+from planalytics.operators.numbering import number_by_index, number_rows, number_rows_by_key, number_within
 
 
 def _data(spark):
@@ -37,3 +37,11 @@ def test_number_by_index_matches_window(spark):
     assert got.join(want, "_index").where("n <> w").count() == 0
     flat = number_by_index(df, "_index", [], "n", bucket=100)
     assert flat.agg(F.min("n"), F.max("n"), F.count_distinct("n")).first() == (1, 2999, 2999)
+
+
+def test_number_rows_by_key_matches_window(spark):
+    df = _data(spark).withColumn("wide", F.repeat(F.lit("text "), 50))
+    got = number_rows_by_key(df, "_index", ["grp", "v"], [F.col("grp").asc_nulls_last(), F.col("v").desc(), F.col("_index").asc()], "n", partitions=6)
+    want = df.withColumn("w", F.row_number().over(Window.orderBy(F.col("grp").asc_nulls_last(), F.col("v").desc(), F.col("_index").asc())))
+    assert got.columns == [*df.columns, "n"]
+    assert got.join(want.select("_index", "w"), "_index").where("n <> w").count() == 0 and got.count() == df.count()
