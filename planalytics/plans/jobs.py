@@ -118,10 +118,13 @@ def _source(folder: str) -> str:
 
 
 def _stream(spark: SparkSession, folder: str):
-    """Ingest every available delivery as a stream, then compact the outputs."""
+    """Ingest every available delivery as a stream into a fresh folder.
+
+    A long-lived output folder would be compacted now and then with
+    ``streaming.ingest.compact``; a fresh one holds a single run, which
+    compaction would not make cheaper to read."""
     root = run_folder(spark, "stream")
     S.run_ingest(spark, _source(folder), f"{root}/out", f"{root}/checkpoint")
-    S.compact(spark, f"{root}/out")
     return f"{root}/out"
 
 
