@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.dates import to_timestamp_value
+from ..functions.dates import wall_clock
 from ..session import ensure_checkpoint_dir
 
 
@@ -140,10 +140,10 @@ def chain_keys(submissions: DataFrame, chains: DataFrame | None = None) -> DataF
 def plan_as_of(submissions: DataFrame, as_of, chains: DataFrame | None = None) -> DataFrame:
     """Per chain, the version current at ``as_of``: latest submission time at or
     before it, then largest ``_id``. Chains with no version yet are absent."""
-    moment = to_timestamp_value(as_of)
+    moment = wall_clock(as_of)
     keyed = chain_keys(submissions, chains).join(submissions.select("_index", "_id", "_submission_time"), "_index")
     return (
-        keyed.where(F.col("_submission_time") <= F.lit(moment).cast("timestamp_ntz"))
+        keyed.where(F.col("_submission_time") <= moment)
         .groupBy("chain_uuid")
         .agg(F.max_by(F.struct("_index", "_submission_time"), F.struct("_submission_time", "_id")).alias("__v"))
         .select("chain_uuid", "__v._index", "__v._submission_time")

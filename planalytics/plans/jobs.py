@@ -91,7 +91,8 @@ def payload_child_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_payload_deliveries(spark: SparkSession, folder: str, hours: int = LATE_DELIVERY_HOURS) -> DataFrame:
     flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(_t(spark, folder).payloads)))
-    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("submission_time").cast("timestamp"))) / 3.6e9
+    # both times are wall-clock times without zone: their plain difference, whatever the session time zone
+    delay = F.timestamp_diff("MICROSECOND", F.col("submission_time"), F.col("received_at")) / F.lit(3.6e9)
     return flat.where(F.col("submission_time").isNotNull()).select(
         "_id", "delivery_id", "submission_time", "received_at", delay.alias("delay_hours")
     ).where(F.col("delay_hours") > hours)

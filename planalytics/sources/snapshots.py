@@ -15,6 +15,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import wall_clock
 from ..session import new_run_id
 from .store import list_versions, read_latest, write_version
 
@@ -28,7 +29,7 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, stamp: str, extracte
     run = new_run_id()
     when = extracted_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     for name, df in tables.items():
-        write_version(df.withColumn("extracted_at", F.lit(when).cast("timestamp_ntz")), stamp_folder(root, name, stamp), run)
+        write_version(df.withColumn("extracted_at", wall_clock(when)), stamp_folder(root, name, stamp), run)
     return run
 
 

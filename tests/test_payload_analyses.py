@@ -101,3 +101,17 @@ def test_plan_state_matches_python(spark, sf001):
             best[v[0]] = (key, v)
     got = {r["chain_uuid"]: (r["_id"], r["source"]) for r in jobs.upsert_plan_state(spark, sf001).collect()}
     assert got == {k: (v[1][1], v[1][4]) for k, v in best.items()}
+
+
+def test_late_delay_ignores_session_time_zone(spark, sf001):
+    from planalytics.plans import jobs
+
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        rows_utc = sorted(tuple(r) for r in jobs.late_payload_deliveries(spark, sf001).collect())
+        # a zone with daylight saving changes: the wall-clock difference must not move by an hour
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Lisbon")
+        rows_dst = sorted(tuple(r) for r in jobs.late_payload_deliveries(spark, sf001).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert rows_utc == rows_dst

@@ -69,3 +69,15 @@ def test_at_most_one_funder_class_per_expense_category(spark, folder):
     for stem in stems:
         filled = sum(F.col(f"{stem}_{k}").isNotNull().cast("int") for k in ("oe", "prosaude", "outro"))
         assert df.where(filled > 1).count() == 0, stem
+
+
+def test_as_of_ignores_session_time_zone(spark, folder):
+    # 31 March is after the spring clock change in Lisbon: the cut-off must stay the wall-clock moment
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        utc = sorted(tuple(r) for r in jobs.plan_as_of(spark, folder).collect())
+        spark.conf.set("spark.sql.session.timeZone", "Europe/Lisbon")
+        lisbon = sorted(tuple(r) for r in jobs.plan_as_of(spark, folder).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert utc == lisbon
