@@ -115,15 +115,16 @@ def candidate_schema(spark: SparkSession) -> T.StructType:
     return P.flatten_submission(P.keep_latest(parsed)).drop("__m").schema
 
 
-def _epoch(version: str) -> int:
+def batch_of_version(version: str) -> int:
+    """The batch id a version name starts with (``000000000012-<run>`` is 12)."""
     return int(version.split("-", 1)[0])
 
 
 def read_merged(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
     """The latest compaction of ``folder`` plus the committed batches after it."""
     compacted = list_versions(spark, f"{folder}_compacted")
-    upto = _epoch(compacted[-1]) if compacted else -1
-    paths = [f"{folder}/version={v}" for v in list_versions(spark, folder) if _epoch(v) > upto]
+    upto = batch_of_version(compacted[-1]) if compacted else -1
+    paths = [f"{folder}/version={v}" for v in list_versions(spark, folder) if batch_of_version(v) > upto]
     if compacted:
         paths.append(f"{folder}_compacted/version={compacted[-1]}")
     if not paths:
@@ -187,7 +188,7 @@ def compact(spark: SparkSession, out_root: str) -> None:
         versions = list_versions(spark, folder)
         if not versions:
             continue
-        upto = max(_epoch(v) for v in versions)
+        upto = max(batch_of_version(v) for v in versions)
         write_version(reduce(read_merged(spark, folder, schema)), f"{folder}_compacted", f"{upto:012d}-{new_run_id()}")
 
 

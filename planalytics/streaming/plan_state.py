@@ -1,17 +1,20 @@
 """Streaming plan state: each micro-batch of deliveries merged into a state table.
 
 The state table holds one row per sub-activity chain. It starts from the
-versions in the submissions table. Each micro-batch parses its deliveries,
-maps them to chains through a stored lookup (submission uuid to chain,
-derived once from the edit chains so no batch repeats the chain walk) and
-merges them into the latest state, writing the result as the next version
-of the table, tagged with the batch id.
+versions in the submissions table (tag 0). Each micro-batch parses its
+deliveries, maps them to chains through a stored lookup (submission uuid to
+chain, derived once from the edit chains so no batch repeats the chain walk)
+and merges them into the state by writing its own per-chain maxima as a
+version tagged with the batch id; the state read is the latest compaction
+plus the later versions, reduced per chain. Every ``compact_every`` batches
+the versions are folded into a new compaction, so neither a batch's write
+nor a read grows with the whole history.
 
 The merge keeps, per chain, the maximum version under a total order, so a
 batch replayed after a restart is skipped when its version is committed and
-harmless when it is merged again, and any batching gives the same final
-state. A delivery older than its chain's current version leaves the newer
-one in place.
+harmless when it is merged again, and any batching gives the same state. A
+delivery older than its chain's current version leaves the newer one in
+place.
 """
 
 from __future__ import annotations
@@ -23,7 +26,7 @@ from ..plans.state import STATE_SCHEMA, chain_lookup, merge_state, payload_versi
 from ..session import new_run_id
 from ..sources import payloads as P
 from ..sources.store import list_versions, read_latest, write_version
-from .ingest import read_deliveries
+from .ingest import batch_of_version, read_deliveries, read_merged
 
 
 def _committed(spark: SparkSession, folder: str, tag: str) -> bool:
@@ -45,7 +48,17 @@ def start_state(spark: SparkSession, submissions: DataFrame, root: str) -> None:
         write_version(merge_state(submission_versions(submissions, chains)), state_dir, f"{first}{new_run_id()}")
 
 
-def merge_batch(root: str):
+def compact_state(spark: SparkSession, root: str) -> None:
+    """Fold the committed state versions into one compaction tagged with the last batch."""
+    state_dir = f"{root}/state"
+    versions = list_versions(spark, state_dir)
+    if versions:
+        upto = max(batch_of_version(v) for v in versions)
+        merged = merge_state(read_merged(spark, state_dir, STATE_SCHEMA))
+        write_version(merged, f"{state_dir}_compacted", f"{upto:012d}-{new_run_id()}")
+
+
+def merge_batch(root: str, compact_every: int = 32):
     """The foreachBatch function merging one batch of deliveries into the state."""
     state_dir, lookup_dir = f"{root}/state", f"{root}/chain_lookup"
 
@@ -56,8 +69,9 @@ def merge_batch(root: str):
             return
         flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(batch)))
         versions = payload_versions(flat, None, lookup=read_latest(spark, lookup_dir))
-        merged = merge_state(read_latest(spark, state_dir, STATE_SCHEMA), versions)
-        write_version(merged, state_dir, f"{tag}{new_run_id()}")
+        write_version(merge_state(versions), state_dir, f"{tag}{new_run_id()}")
+        if (epoch + 1) % compact_every == 0:
+            compact_state(spark, root)
 
     return run
 
@@ -69,13 +83,14 @@ def run_plan_state(
     root: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    compact_every: int = 32,
 ):
     """Merge every delivery available under ``source`` into the state under
     ``root`` and stop; a rerun with the same checkpoint resumes."""
     start_state(spark, submissions, root)
     query = (
         read_deliveries(spark, source, max_files_per_trigger)
-        .writeStream.foreachBatch(merge_batch(root))
+        .writeStream.foreachBatch(merge_batch(root, compact_every))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -85,5 +100,5 @@ def run_plan_state(
 
 
 def current_state(spark: SparkSession, root: str) -> DataFrame:
-    """The latest committed state: one row per chain."""
-    return read_latest(spark, f"{root}/state", STATE_SCHEMA)
+    """The state over every committed batch: one row per chain."""
+    return merge_state(read_merged(spark, f"{root}/state", STATE_SCHEMA))

@@ -104,7 +104,10 @@ def test_streamed_state_equals_batch_upsert_across_restarts(spark, sf001):
     ]
     ok, why = same_rows(got, expected)
     assert ok, why
-    # replaying every batch from a fresh checkpoint changes nothing
-    PS.run_plan_state(spark, os.path.join(src, "part*"), subs, root, os.path.join(work, "ckpt2"), max_files_per_trigger=2)
+    # replaying every batch from a fresh checkpoint, compacting every two batches, changes nothing
+    PS.run_plan_state(spark, os.path.join(src, "part*"), subs, root, os.path.join(work, "ckpt2"), max_files_per_trigger=1, compact_every=2)
     again = [tuple(r) for r in PS.current_state(spark, root).collect()]
     assert same_rows(again, expected)[0]
+    PS.compact_state(spark, root)
+    compacted = [tuple(r) for r in PS.current_state(spark, root).collect()]
+    assert same_rows(compacted, expected)[0]
