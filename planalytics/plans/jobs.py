@@ -19,7 +19,7 @@ from ..operators import versions as V
 from ..session import run_folder
 from ..sources import payloads as P
 from ..sources.snapshots import snapshot_rows, write_snapshot
-from ..sources.store import read_latest, write_version
+from ..sources.store import read_latest
 from ..sources.tables import PlanTables
 from ..streaming import ingest as S
 from ..streaming import plan_state as PS
@@ -99,16 +99,13 @@ def late_payload_deliveries(spark: SparkSession, folder: str, hours: int = LATE_
 
 
 def upsert_plan_state(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge submissions, then the ingested deliveries, into a versioned state table."""
+    """Merge the submissions, then the ingested deliveries, into a state table."""
     t = _t(spark, folder)
-    out = run_folder(spark, "plan_state")
+    state_dir = f"{run_folder(spark, 'plan_state')}/state"
     chains = V.resolve_edit_chains(t.submissions)
-    write_version(state.merge_state(state.submission_versions(t.submissions, chains)), f"{out}/state", "000001")
+    state.upsert(spark, state_dir, state.submission_versions(t.submissions, chains))
     flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(t.payloads)))
-    current = read_latest(spark, f"{out}/state", state.STATE_SCHEMA)
-    merged = state.merge_state(current, state.payload_versions(flat, t.submissions, chains))
-    write_version(merged, f"{out}/state", "000002")
-    return read_latest(spark, f"{out}/state", state.STATE_SCHEMA)
+    return state.upsert(spark, state_dir, state.payload_versions(flat, t.submissions, chains))
 
 
 # --- streaming ------------------------------------------------------------------

@@ -63,3 +63,18 @@ def merge_state(*parts: DataFrame) -> DataFrame:
         F.max_by(F.struct("_id", "uuid", "submission_time", "source"), F.struct(t.isNotNull().alias("a"), t.alias("b"), F.col("_id").alias("c"))).alias("__v")
     )
     return best.select("chain_uuid", "__v._id", "__v.uuid", "__v.submission_time", "__v.source")
+
+
+def upsert(spark, state_dir: str, *versions: DataFrame) -> DataFrame:
+    """Merge ``versions`` into the latest committed state under ``state_dir``
+    and write the result as a new version; returns the state as written.
+
+    A write that dies midway leaves the previous version in force, and
+    merging the same versions again gives the same rows, so a stopped run is
+    simply run again."""
+    from ..session import new_run_id
+    from ..sources.store import read_latest, write_version
+
+    merged = merge_state(read_latest(spark, state_dir, STATE_SCHEMA), *versions)
+    write_version(merged, state_dir, new_run_id())
+    return read_latest(spark, state_dir, STATE_SCHEMA)

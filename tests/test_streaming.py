@@ -111,3 +111,18 @@ def test_streamed_state_equals_batch_upsert_across_restarts(spark, sf001):
     PS.compact_state(spark, root)
     compacted = [tuple(r) for r in PS.current_state(spark, root).collect()]
     assert same_rows(compacted, expected)[0]
+
+
+def test_upsert_twice_changes_nothing(spark, sf001):
+    from planalytics.sources.store import list_versions
+
+    subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
+    payloads = spark.read.parquet(os.path.join(sf001, "submission_payloads.parquet"))
+    chains = V.resolve_edit_chains(subs)
+    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(payloads)))
+    state_dir = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "state")
+    state.upsert(spark, state_dir, state.submission_versions(subs, chains))
+    once = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat, subs, chains)).collect())
+    twice = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat, subs, chains)).collect())
+    assert once == twice and len(list_versions(spark, state_dir)) == 3
+    assert len(once) == len({r[0] for r in once})
