@@ -126,3 +126,18 @@ def test_upsert_twice_changes_nothing(spark, sf001):
     twice = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat, subs, chains)).collect())
     assert once == twice and len(list_versions(spark, state_dir)) == 3
     assert len(once) == len({r[0] for r in once})
+
+
+def test_streamed_state_without_deliveries_is_the_submissions_state(spark, sf001):
+    from planalytics.streaming import plan_state as PS
+    from planalytics.streaming.ingest import DELIVERY_SCHEMA
+
+    work = tempfile.mkdtemp(prefix="stream-empty-")
+    spark.createDataFrame([], DELIVERY_SCHEMA).write.parquet(os.path.join(work, "in", "part1"))
+    subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
+    root = os.path.join(work, "state")
+    PS.run_plan_state(spark, os.path.join(work, "in", "part*"), subs, root, os.path.join(work, "ckpt"))
+    got = [tuple(r) for r in PS.current_state(spark, root).collect()]
+    expected = [tuple(r) for r in state.merge_state(state.submission_versions(subs, V.resolve_edit_chains(subs))).collect()]
+    ok, why = same_rows(got, expected)
+    assert ok, why
