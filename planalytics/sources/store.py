@@ -61,11 +61,3 @@ def read_latest(spark: SparkSession, folder: str, schema=None, fmt: str = "parqu
     if schema is not None:
         reader = reader.schema(schema)
     return reader.load(f"{folder}/version={versions[-1]}")
-
-
-def read_all_versions(spark: SparkSession, folder: str, schema, fmt: str = "parquet") -> DataFrame:
-    """All committed versions under ``folder`` unioned (for merge-on-read state)."""
-    versions = list_versions(spark, folder)
-    if not versions:
-        return spark.createDataFrame([], schema)
-    return spark.read.format(fmt).schema(schema).load([f"{folder}/version={v}" for v in versions])

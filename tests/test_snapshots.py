@@ -18,3 +18,14 @@ def test_rerun_replaces_stamp_even_when_empty(spark):
     assert read_snapshot(spark, root, "t", "2026-03-05").count() == 0
     older = read_snapshot(spark, root, "t", "2026-03-04").collect()
     assert len(older) == 1 and str(older[0]["extracted_at"]) == "2026-03-04 08:00:00"
+
+
+def test_each_publish_is_a_committed_run(spark):
+    from planalytics.sources.snapshots import committed_runs
+
+    root = tempfile.mkdtemp(prefix="runs-")
+    df = spark.createDataFrame([(1, "a")], "_index bigint, v string")
+    first = write_snapshot({"t": df}, root, "2026-03-05")
+    second = write_snapshot({"t": df.limit(0)}, root, "2026-03-05")
+    assert committed_runs(spark, root, "t", "2026-03-05") == sorted([first, second])
+    assert committed_runs(spark, root, "t", "2026-03-06") == []

@@ -113,3 +113,14 @@ def test_calendar_and_month_modes(spark):
         classify(F.col("s"), F.lit(D(2026, 1, 1)), "default").alias("a"), classify(F.col("s"), F.lit(D(2026, 1, 1)), "compat").alias("b")
     ).first()
     assert row["a"].startswith("Continua") and row["b"].startswith("Nova")
+
+
+def test_select_columns_skips_or_fails_on_missing(spark):
+    import pytest
+
+    from planalytics.sources.tables import select_columns
+
+    df = spark.createDataFrame([(1, "a", 2.0)], "_index bigint, name string, meta double")
+    assert select_columns(df, ["meta", "absent", "_index", "meta"]).columns == ["meta", "_index"]
+    with pytest.raises(ValueError):
+        select_columns(df, ["_index", "absent"], strict=True)
