@@ -141,3 +141,20 @@ def test_streamed_state_without_deliveries_is_the_submissions_state(spark, sf001
     expected = [tuple(r) for r in state.merge_state(state.submission_versions(subs, V.resolve_edit_chains(subs))).collect()]
     ok, why = same_rows(got, expected)
     assert ok, why
+
+
+def test_stream_matches_batch_on_odd_rows(spark, odd):
+    # repeated deliveries can fall into different files, hence different batches
+    work = tempfile.mkdtemp(prefix="stream-odd-")
+    src = os.path.join(work, "in")
+    payloads = _split(spark, odd, src, parts=4)
+    out = os.path.join(work, "out")
+    S.run_ingest(spark, os.path.join(src, "part*"), out, os.path.join(work, "ckpt"), max_files_per_trigger=1)
+    got = [tuple(r) for r in S.kept_submissions(spark, out).select(*P.INGEST_COLUMNS).collect()]
+    flat, _, rejected = P.ingest(payloads)
+    expected = [tuple(r) for r in flat.select(*P.INGEST_COLUMNS).collect()]
+    ok, why = same_rows(got, expected)
+    assert ok, why
+    assert sorted(r["delivery_id"] for r in S.quarantined(spark, out).collect()) == sorted(
+        r["delivery_id"] for r in rejected.collect()
+    )
