@@ -13,7 +13,10 @@ from planalytics.sources.tables import TABLE_NAMES
 
 from .conftest import same_rows
 
-QUERIES = ("annual_plan", "monthly_plan_year", "activity_codes", "cost_summary_by_programme", "activity_timeline", "merged_intervals", "resolve_edit_chains")
+QUERIES = (
+    "annual_plan", "training_plan", "expense_table", "monthly_plan_year", "activity_codes", "cost_summary_by_programme",
+    "activity_timeline", "merged_intervals", "resolve_edit_chains", "upsert_plan_state", "code_changes_between_snapshots",
+)
 
 
 @pytest.fixture(scope="module")
