@@ -12,10 +12,12 @@ Layout:
 * ``functions`` -- Column expressions (text, dates, money, funder codes).
 * ``operators`` -- DataFrame -> DataFrame building blocks (versions, labels,
                    numbering, codes, intervals, calendar, places, funding,
-                   summaries).
+                   medians, summaries).
 * ``plans``     -- the report tables and analyses built from the operators,
                    and ``jobs`` with one ``(spark, folder)`` function per query.
-* ``streaming`` -- continuous ingest of deliveries with Structured Streaming.
+* ``streaming`` -- continuous ingest of deliveries with Structured Streaming,
+                   compaction of its outputs, and the plan state merged
+                   batch by batch.
 """
 
 __all__ = ["config"]

@@ -1 +1 @@
-"""Continuous ingest of deliveries with Structured Streaming."""
+"""Structured Streaming: continuous ingest of deliveries and the plan state merged batch by batch."""
