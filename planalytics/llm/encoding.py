@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -23,13 +22,14 @@ class Encoder:
     to the vocabulary's merges, anything else through the whole tokenizer.
     """
 
-    def __init__(self, path: str, most_words: int = 1_000_000):
+    def __init__(self, path: str, most_words: int = 500_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
         letters = [chr(i) for i in range(33, 256) if PLAIN.fullmatch("a" + chr(i)) or PLAIN.fullmatch(chr(i))]
         self.spelling = {ord(x): self.prepared(x) for x in letters}
         self.space = self.prepared(" a").removesuffix(self.prepared("a"))
+        self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
     def prepared(self, text: str) -> str:
@@ -41,7 +41,8 @@ class Encoder:
         self.spaced: dict[str, int] = {}  # words that follow a space
         self.other: dict[str, int] = {}  # pieces as they are
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.begin = np.zeros(1 << 20, np.int64)
+        self.begin = np.zeros(1 << 19, np.int64)
+        self.endings: dict[str, list[int]] = {}  # punctuation after a word
         self.count = 0
 
     def keep(self, known: dict[str, int], found: dict[str, list[int]]) -> None:
@@ -57,24 +58,43 @@ class Encoder:
         known.update(zip(found, range(self.count, count)))
         self.count = count
 
+    def plain(self, word: str, space: str) -> list[int] | None:
+        """Ids of letters and then punctuation; None for anything else."""
+        found = PLAIN.fullmatch(word)
+        if not found:
+            return None
+        letters, marks = found.groups()
+        ids = [x.id for x in self.tokenizer.model.tokenize(space + letters.translate(self.spelling))]
+        return ids + self.marks(marks) if marks else ids
+
+    def lines(self, word: str) -> list[int] | None:
+        """Ids of plain words with single line feeds between them; None for anything else."""
+        first, *rest = word.split("\n")
+        ids = self.plain(first, self.space)
+        for line in rest:
+            more = self.plain(line, "") if ids is not None else None
+            if more is None:
+                return None
+            ids = ids + self.line_feed + more
+        return ids
+
     def learn_words(self, words: list[str]) -> bool:
         """Learn words that follow a space; False if one is empty or begins with white space."""
-        merge, space, spelling, found = self.tokenizer.model.tokenize, self.space, self.spelling, {}
+        found = {}
         for word in set(words).difference(self.spaced):
-            if plain := PLAIN.fullmatch(word):
-                letters, marks = plain.groups()
-                ids = [x.id for x in merge(space + letters.translate(spelling))]
-                found[word] = ids + self.marks(marks) if marks else ids
-            elif not word or word[0].isspace():
-                return False
-            else:
-                found[word] = self.tokenizer.encode(" " + word, add_special_tokens=False).ids
+            ids = self.plain(word, self.space)
+            if ids is None:
+                if not word or word[0].isspace():
+                    return False
+                ids = self.lines(word)
+            found[word] = self.tokenizer.encode(" " + word, add_special_tokens=False).ids if ids is None else ids
         self.keep(self.spaced, found)
         return True
 
-    @lru_cache(maxsize=1 << 16)
     def marks(self, marks: str) -> list[int]:
-        return [x.id for x in self.tokenizer.model.tokenize(marks.translate(self.spelling))]
+        if marks not in self.endings:
+            self.endings[marks] = [x.id for x in self.tokenizer.model.tokenize(marks.translate(self.spelling))]
+        return self.endings[marks]
 
     def places_of_pieces(self, pieces: list[str]) -> np.ndarray:
         new = set(pieces).difference(self.other)
@@ -105,9 +125,3 @@ class Encoder:
         out[:total] = self.ids[np.arange(total) + np.repeat(begin - ends + sizes, sizes)]
         out[total] = end_id
         return out
-
-
-@lru_cache(maxsize=2)
-def encoder(path: str) -> Encoder:
-    """One encoder per vocabulary file and Python process; later tasks find its words."""
-    return Encoder(path)

@@ -21,7 +21,7 @@ LETTERS = bytes(
     for b in range(256)
 )
 #: Bytes scanned at a time; bounds the temporary arrays.
-SCAN_BYTES = 1 << 20
+SCAN_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15 | 1
 _STEP = 0xD6E8FEB86659FD93
 
@@ -88,7 +88,7 @@ def scan(texts: pa.Array, prefixes: tuple[int, ...] = ()) -> Words:
         begin = np.flatnonzero(inside[1:] & (edge | ~inside[:-1]))
         stop = np.flatnonzero(inside[:-1] & (edge | ~inside[1:]))
         if len(begin):
-            power, inverse = _powers(1 << max(20, int(len(part)).bit_length()))
+            power, inverse = _powers(1 << max(20, len(part).bit_length()))
             total = np.zeros(len(part) + 1, np.uint64)
             np.cumsum((part.astype(np.uint64) + np.uint64(1)) * power[: len(part)], out=total[1:])
             back = inverse[begin]
