@@ -9,7 +9,6 @@ are all its words compared. Rarity is the word's count over all documents.
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -125,13 +124,12 @@ def contained(docs: DataFrame, lookup: list[Lookup]) -> DataFrame:
     return docs.select("doc_id", F.monotonically_increasing_id().alias("row"), "text").mapInArrow(find, FOUND)
 
 
-def covered(spans: list) -> int:
+def covered(spans: F.Column) -> F.Column:
     """Number of words that any of the spans covers."""
-    total, reached = 0, 0
-    for start, stop in sorted((x["start"], x["stop"]) for x in spans):
-        total += max(0, stop - max(start, reached))
-        reached = max(reached, stop)
-    return total
+    state = lambda total, reached: F.struct(total.alias("total"), reached.alias("reached"))
+    add = lambda x, y: state(x["total"] + F.greatest(F.lit(0), y["stop"] - F.greatest(y["start"], x["reached"])), F.greatest(x["reached"], y["stop"]))
+    zero = F.lit(0).cast("long")
+    return F.aggregate(F.array_sort(spans), state(zero, zero), add, lambda x: x["total"])
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, folder: str, size: int = WINDOW_WORDS, words_per_hit: int = 20) -> DataFrame:
@@ -158,22 +156,8 @@ def contamination(docs: DataFrame, benchmark: DataFrame, folder: str, size: int
         every = lambda column: F.flatten(F.collect_list(column)).alias(column)
         found = found.groupBy("row").agg(F.first("doc_id").alias("doc_id"), F.max("n_words").alias("n_words"), every("spans"), every("items"))
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            hit = [covered(x) for x in batch.column("spans").to_pylist()]
-            items = [sorted(set(x)) for x in batch.column("items").to_pylist()]
-            n_words = batch.column("n_words").to_pylist()
-            yield pa.RecordBatch.from_arrays(
-                [
-                    batch.column("doc_id"),
-                    batch.column("n_words"),
-                    pa.array(hit, pa.int64()),
-                    pa.array(map(len, items), pa.int64()),
-                    pa.array([hashlib.sha256(",".join(x).encode()).hexdigest() for x in items], pa.string()),
-                    pa.array([h > 0 and words_per_hit * h >= n for h, n in zip(hit, n_words)], pa.bool_()),
-                ],
-                ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated"],
-            )
-
-    schema = "doc_id long, n_words long, n_hit long, n_items long, items_sha256 string, contaminated boolean"
-    return found.select("doc_id", "n_words", "spans", "items").mapInArrow(judge, schema)
+    items = F.array_sort(F.array_distinct("items"))
+    told = found.select("doc_id", "n_words", covered(F.col("spans")).alias("n_hit"), items.alias("items"))
+    tainted = (F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words"))
+    digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
+    return told.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), tainted.alias("contaminated"))

@@ -118,7 +118,7 @@ def windows(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return mix(found), begins
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most_bytes: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """Cut record batches so that the texts of each part hold about ``most_bytes`` at most."""
     for batch in batches:
         sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False).astype(np.int64)
