@@ -47,13 +47,14 @@ def sum_skipping(c) -> Column:
 
 
 def format_number_text(c, missing: str = "NA") -> Column:
-    """A number as text: whole values without '.0', null as ``missing``.
+    """A number as text: whole values without '.0', never with an exponent, null as ``missing``.
 
     Used for targets printed inside labels such as ``Tete (5)`` or ``Nivel Central (12.5)``.
     """
-    v = col(c).cast("double")
-    whole = (v == F.floor(v)) & (F.abs(v) < F.lit(1e15))
-    text = F.when(whole, v.cast("bigint").cast("string")).otherwise(v.cast("string"))
+    v = clean(c)
+    exact = v.try_cast("decimal(38,17)").cast("string")
+    text = F.when(v == F.floor(v), v.try_cast("decimal(38,0)").cast("string")).otherwise(F.regexp_replace(exact, r"\.?0+$", ""))
+    text = F.coalesce(text, v.cast("string"))
     return F.coalesce(text, F.lit(missing)) if missing is not None else text
 
 

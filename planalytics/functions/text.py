@@ -53,10 +53,3 @@ def is_four_digit_year(c) -> Column:
 def count_list_items(c) -> Column:
     """Items of a comma-separated list counted as commas plus one; null stays null."""
     return F.regexp_count(col(c), F.lit(",")) + 1
-
-
-def wrap_text(c, width: int = 75) -> Column:
-    """Greedy line wrapping at ``width`` characters after collapsing white space."""
-    text = squish(c)
-    lines = F.regexp_extract_all(text, F.lit(rf"(.{{1,{width}}})(\s|$)"), 1)
-    return F.array_join(lines, "\n")

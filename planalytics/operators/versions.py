@@ -39,12 +39,7 @@ def children_of(child: DataFrame, parents: DataFrame, parent_key: str = "_parent
     return child.join(keys, child[parent_key] == keys["__pk"], "left_semi")
 
 
-# Unresolved rows broadcast to the node table when there are at most this many
-# (about 40 MB of four narrow columns); above it the round is a shuffle join.
-BROADCAST_PENDING_ROWS = 1_000_000
-
-
-def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_rows: int = BROADCAST_PENDING_ROWS) -> DataFrame:
+def resolve_edit_chains(submissions: DataFrame) -> DataFrame:
     """Each version's first version (``first_uuid``), steps to it (``depth``) and
     the chain's latest version (``latest_index``).
 
@@ -54,10 +49,8 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_
     pointer's pointer, so a chain of length L resolves in about log2(L)
     rounds. Rows that resolve leave the loop and are never rewritten; a round
     joins only the unresolved rows (few, since most versions are first
-    versions or one edit away) against the node table. Their number is
-    counted each round anyway, so when it is at most ``broadcast_rows`` they
-    are broadcast and the node table is scanned but not shuffled; beyond that
-    the round is an ordinary shuffle join. Each round's output is
+    versions or one edit away) against the node table; rows that replace
+    nothing join nothing, so their nulls meet in no task. Each round's output is
     checkpointed to cut the lineage. Rows whose walk loops never resolve;
     the loop stops once a round resolves nothing more, and those rows get
     nulls.
@@ -65,12 +58,17 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_
     ensure_checkpoint_dir(submissions.sparkSession)
     base = submissions.select("_index", "_id", "_uuid", "meta_deprecated_id", "_submission_time")
     owner = base.groupBy("_uuid").agg(F.min("_index").alias("__owner"))
-    linked = base.join(owner.withColumnRenamed("_uuid", "__dep"), F.col("meta_deprecated_id") == F.col("__dep"), "left")
+    edits = base.where(F.col("meta_deprecated_id").isNotNull())
+    linked = edits.join(owner.withColumnRenamed("_uuid", "__dep"), F.col("meta_deprecated_id") == F.col("__dep"), "left")
     nodes = linked.select(F.col("_index").alias("node"), F.col("__owner").alias("parent"))
-    roots = nodes.where(F.col("parent").isNull()).select(F.col("node").alias("__root"))
+    firsts = base.where(F.col("meta_deprecated_id").isNull()).select(F.col("_index").alias("node"), F.lit(None).cast("bigint").alias("parent"))
+    orphans = nodes.where(F.col("parent").isNull())
+    roots = firsts.unionByName(orphans).select(F.col("node").alias("__root"))
+    children = nodes.where(F.col("parent").isNotNull())
+    found = children.join(roots, children["parent"] == roots["__root"], "left")
     # state: node, ptr (an ancestor), dist (steps to ptr), done (ptr is the first version)
     start = (
-        nodes.join(roots, nodes["parent"] == roots["__root"], "left")
+        found.unionByName(firsts.unionByName(orphans).withColumn("__root", F.lit(None).cast("bigint")))
         .select(
             "node",
             F.coalesce("parent", "node").alias("ptr"),
@@ -82,8 +80,7 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_
     resolved = [start.where(F.col("done"))]
     pending = start.where(~F.col("done"))
     left = pending.count()
-    rounds = 0
-    while left and rounds < max_rounds:
+    while left:
         known = resolved[0]
         for part in resolved[1:]:
             known = known.unionByName(part)
@@ -91,9 +88,8 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_
             F.col("node").alias("h_node"), F.col("ptr").alias("h_ptr"), F.col("dist").alias("h_dist"), F.col("done").alias("h_done")
         )
         # every pointer names an existing node, so the inner join keeps every pending row
-        movers = F.broadcast(pending) if left <= broadcast_rows else pending
         moved = (
-            movers.join(hop, movers["ptr"] == hop["h_node"])
+            pending.join(hop, pending["ptr"] == hop["h_node"])
             .select(
                 "node",
                 F.col("h_ptr").alias("ptr"),
@@ -105,7 +101,6 @@ def resolve_edit_chains(submissions: DataFrame, max_rounds: int = 64, broadcast_
         resolved.append(moved.where(F.col("done")))
         pending = moved.where(~F.col("done"))
         still = pending.count()
-        rounds += 1
         if still == left:
             break
         left = still

@@ -11,7 +11,7 @@ from ..config import COST_PART_EXTRA, COST_PART_PREFIX, FUNDING_COLUMNS, OPTIONA
 from ..functions.numeric import clean, skipping_sum, strict_sum, sum_skipping
 from ..functions.text import is_four_digit_year, match_key, trim_space
 from ..operators import intervals as iv
-from ..operators.calendar import calendar_matrix, calendar_spine, week_marks
+from ..operators.calendar import calendar_cells, calendar_spine, week_marks
 from ..operators.codes import activity_codes
 from ..operators.numbering import null_safe_join
 from ..operators.places import geo_target_matrix
@@ -57,8 +57,7 @@ def activity_week_marks(tables: PlanTables, year: str) -> DataFrame:
 
 def calendar_grid(tables: PlanTables, year: str) -> DataFrame:
     plan = plan_rows(tables.submissions, year)
-    marks = activity_week_marks(tables, year)
-    return calendar_matrix(marks, plan, int(year))
+    return calendar_cells(children_of(tables.datas, plan), plan, int(year))
 
 
 def total_duration(tables: PlanTables, year: str) -> DataFrame:
@@ -68,7 +67,7 @@ def total_duration(tables: PlanTables, year: str) -> DataFrame:
 
 def geo_target_grid(tables: PlanTables, year: str) -> DataFrame:
     plan = plan_rows(tables.submissions, year)
-    return geo_target_matrix(children_of(tables.geography, plan))
+    return geo_target_matrix(children_of(tables.geography, plan), plan)
 
 
 def weekly_activity_load(tables: PlanTables, year: str) -> DataFrame:

@@ -2,8 +2,10 @@
 ``folder`` and returns the query's DataFrame with its documented columns.
 
 Defaults: plan year '2026', code prefix 'PLAN'. Jobs that publish or ingest
-write under the session's shared folder (``spark.checkpoint.dir``), each run
-in a fresh subfolder, and return what they wrote, read back.
+write under ``root`` and return what they wrote, read back. A later run with
+the same ``root`` continues there: it replaces a published stamp, adds to a
+state or resumes a stream. Without one, a run gets a fresh folder under the
+session's shared folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -14,12 +16,14 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..config import DEFAULT_CODE_PREFIX, DEFAULT_FORM_NAME, DEFAULT_YEAR, LATE_DELIVERY_HOURS
+from ..config import DEFAULT_CODE_PREFIX, DEFAULT_FORM_NAME, DEFAULT_SNAPSHOT_PREFIX, DEFAULT_YEAR, LATE_DELIVERY_HOURS
+from ..functions.dates import year_buckets
 from ..operators import versions as V
-from ..session import run_folder
+from ..operators.calendar import spread_cells
+from ..session import new_run_id, run_folder
 from ..sources import payloads as P
 from ..sources.snapshots import snapshot_rows, write_snapshot
-from ..sources.store import read_latest
+from ..sources.store import read_latest, write_version
 from ..sources.tables import PlanTables
 from ..streaming import ingest as S
 from ..streaming import plan_state as PS
@@ -75,9 +79,9 @@ def _ingest_to(spark: SparkSession, folder: str, out: str):
     return read_latest(spark, f"{out}/submissions"), read_latest(spark, f"{out}/children"), read_latest(spark, f"{out}/quarantine")
 
 
-def ingest_submission_payloads(spark: SparkSession, folder: str) -> DataFrame:
+def ingest_submission_payloads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Parse deliveries, write the flat, child and quarantine tables, return the flat one."""
-    flat, _, _ = _ingest_to(spark, folder, run_folder(spark, "ingest"))
+    flat, _, _ = _ingest_to(spark, folder, root or run_folder(spark, "ingest"))
     return flat.select(*P.INGEST_COLUMNS)
 
 
@@ -86,11 +90,11 @@ def payload_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def payload_child_rows(spark: SparkSession, folder: str) -> DataFrame:
-    return P.child_rows(P.keep_latest(P.parse_deliveries(_t(spark, folder).payloads)))
+    return P.child_rows(P.keep_latest(P.group_fields(P.parse_deliveries(_t(spark, folder).payloads))))
 
 
 def late_payload_deliveries(spark: SparkSession, folder: str, hours: int = LATE_DELIVERY_HOURS) -> DataFrame:
-    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(_t(spark, folder).payloads)))
+    flat = P.keep_latest(P.flat_fields(P.parse_deliveries(_t(spark, folder).payloads)))
     # both times are wall-clock times without zone: their plain difference, whatever the session time zone
     delay = F.timestamp_diff("MICROSECOND", F.col("submission_time"), F.col("received_at")) / F.lit(3.6e9)
     return flat.where(F.col("submission_time").isNotNull()).select(
@@ -98,13 +102,13 @@ def late_payload_deliveries(spark: SparkSession, folder: str, hours: int = LATE_
     ).where(F.col("delay_hours") > hours)
 
 
-def upsert_plan_state(spark: SparkSession, folder: str) -> DataFrame:
+def upsert_plan_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Merge the submissions, then the ingested deliveries, into a state table."""
     t = _t(spark, folder)
-    state_dir = f"{run_folder(spark, 'plan_state')}/state"
+    state_dir = f"{root or run_folder(spark, 'plan_state')}/state"
     chains = V.resolve_edit_chains(t.submissions)
     state.upsert(spark, state_dir, state.submission_versions(t.submissions, chains))
-    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(t.payloads)))
+    flat = P.keep_latest(P.flat_fields(P.parse_deliveries(t.payloads)))
     return state.upsert(spark, state_dir, state.payload_versions(flat, t.submissions, chains))
 
 
@@ -115,36 +119,32 @@ def _source(folder: str) -> str:
     return f"{folder.rstrip('/')}/submission_payloads.parque[t]"
 
 
-def _stream(spark: SparkSession, folder: str):
-    """Ingest every available delivery as a stream into a fresh folder.
-
-    A long-lived output folder would be compacted now and then with
-    ``streaming.ingest.compact``; a fresh one holds a single run, which
-    compaction would not make cheaper to read."""
-    root = run_folder(spark, "stream")
+def _stream(spark: SparkSession, folder: str, root: str | None) -> str:
+    """Ingest every delivery not yet taken into ``root`` as a stream."""
+    root = root or run_folder(spark, "stream")
     S.run_ingest(spark, _source(folder), f"{root}/out", f"{root}/checkpoint")
     return f"{root}/out"
 
 
-def stream_payload_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    out = _stream(spark, folder)
+def stream_payload_ingest(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    out = _stream(spark, folder, root)
     return S.kept_submissions(spark, out).select(*P.INGEST_COLUMNS)
 
 
-def stream_plan_state(spark: SparkSession, folder: str) -> DataFrame:
+def stream_plan_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Start the state from the submissions, merge each micro-batch of deliveries into it."""
     t = _t(spark, folder)
-    root = run_folder(spark, "stream_state")
+    root = root or run_folder(spark, "stream_state")
     PS.run_plan_state(spark, _source(folder), t.submissions, f"{root}/out", f"{root}/checkpoint")
     return PS.current_state(spark, f"{root}/out")
 
 
-def stream_daily_submission_counts(spark: SparkSession, folder: str) -> DataFrame:
-    return S.daily_counts(S.kept_submissions(spark, _stream(spark, folder)))
+def stream_daily_submission_counts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return S.daily_counts(S.kept_submissions(spark, _stream(spark, folder, root)))
 
 
-def stream_late_delivery_monitor(spark: SparkSession, folder: str) -> DataFrame:
-    return S.late_delivery_monitor(spark, _stream(spark, folder))
+def stream_late_delivery_monitor(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    return S.late_delivery_monitor(spark, _stream(spark, folder, root))
 
 
 # --- data quality -------------------------------------------------------------------
@@ -172,12 +172,12 @@ def choice_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return quality.choice_coverage(t.submissions, t.choices)
 
 
-def quarterly_target_check(spark: SparkSession, folder: str) -> DataFrame:
-    return A.quarterly_target_check(_t(spark, folder), YEAR)
+def quarterly_target_check(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.quarterly_target_check(_t(spark, folder), year)
 
 
-def duplicate_subactivities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.duplicate_subactivities(_t(spark, folder), YEAR)
+def duplicate_subactivities(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.duplicate_subactivities(_t(spark, folder), year)
 
 
 def validation_status_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -205,39 +205,44 @@ def activity_codes(spark: SparkSession, folder: str, year: str = YEAR, prefix: s
     return codes(V.plan_rows(t.submissions, year), t.choices, prefix).select("_index", "codigo_actividade", "codigo_subactividade")
 
 
-def activity_funders(spark: SparkSession, folder: str) -> DataFrame:
-    return funding.activity_funders_table(_t(spark, folder), YEAR)
+def activity_funders(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return funding.activity_funders_table(_t(spark, folder), year)
 
 
-def place_target_list(spark: SparkSession, folder: str) -> DataFrame:
+def place_target_list(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     from ..operators.places import place_target_list as places
 
     t = _t(spark, folder)
-    return places(V.children_of(t.geography, V.plan_rows(t.submissions, YEAR)))
+    return places(V.children_of(t.geography, V.plan_rows(t.submissions, year)))
+
+
+def activity_week_marks(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.activity_week_marks(_t(spark, folder), year)
 
 
-def activity_week_marks(spark: SparkSession, folder: str) -> DataFrame:
-    return A.activity_week_marks(_t(spark, folder), YEAR)
+def calendar_matrix(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return spread_cells(A.calendar_grid(_t(spark, folder), year), int(year))
 
 
-def calendar_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return A.calendar_grid(_t(spark, folder), YEAR)
+def calendar_matrix_columns(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    """The calendar grid with its cells as one list per plan row."""
+    return A.calendar_grid(_t(spark, folder), year)
 
 
-def geo_target_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return A.geo_target_grid(_t(spark, folder), YEAR)
+def geo_target_matrix(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.geo_target_grid(_t(spark, folder), year)
 
 
-def total_duration(spark: SparkSession, folder: str) -> DataFrame:
-    return A.total_duration(_t(spark, folder), YEAR)
+def total_duration(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.total_duration(_t(spark, folder), year)
 
 
-def plan_locations(spark: SparkSession, folder: str) -> DataFrame:
-    return annual.plan_locations(_t(spark, folder), YEAR)
+def plan_locations(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return annual.plan_locations(_t(spark, folder), year)
 
 
-def expense_allocation(spark: SparkSession, folder: str) -> DataFrame:
-    return annual.expense_allocation_table(_t(spark, folder), YEAR)
+def expense_allocation(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return annual.expense_allocation_table(_t(spark, folder), year)
 
 
 # --- intervals ------------------------------------------------------------------------------
@@ -258,29 +263,49 @@ def activity_active_days(spark: SparkSession, folder: str) -> DataFrame:
     return A.activity_active_days(_t(spark, folder))
 
 
-def missing_dates_activities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.missing_dates_activities(_t(spark, folder), YEAR)
+def missing_dates_activities(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.missing_dates_activities(_t(spark, folder), year)
 
 
 # --- report tables -----------------------------------------------------------------------------
 
 def annual_plan(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
-    return annual.annual_plan(_t(spark, folder), year, PREFIX)
+    return spread_cells(annual.annual_plan(_t(spark, folder), year, PREFIX), int(year))
+
+
+def _published(df: DataFrame, table: str, year: str, root: str | None) -> DataFrame:
+    """Write a plan with one column per bucket; returns it with the buckets' cells as a list."""
+    spark = df.sparkSession
+    path = f"{root or run_folder(spark, 'plans')}/{table}"
+    write_version(spread_cells(df, int(year)), path, new_run_id())
+    buckets = [b[0] for b in year_buckets(int(year))]
+    cells = F.when(F.col(f"`{buckets[0]}`").isNotNull(), F.array(*[F.col(f"`{b}`") for b in buckets])).alias("semanas")
+    return read_latest(spark, path).select(*[cells if c == "semanas" else F.col(c) for c in df.columns if c != "_index"])
+
+
+def annual_plan_columns(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
+    """Publish the annual plan; its rows have the calendar cells as one list."""
+    return _published(annual.annual_plan(_t(spark, folder), year, PREFIX), "annual_plan", year, root)
+
+
+def training_plan_columns(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
+    """Publish the training plan; its rows have the calendar cells as one list."""
+    return _published(annual.training_plan(_t(spark, folder), year), "training_plan", year, root)
 
 
 def training_plan(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
-    return annual.training_plan(_t(spark, folder), year)
+    return spread_cells(annual.training_plan(_t(spark, folder), year), int(year))
 
 
 def expense_table(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     return annual.expense_table(_t(spark, folder), year, PREFIX)
 
 
-def monthly_plan(spark: SparkSession, folder: str, as_of=_dt.date(2026, 1, 15), code_year: str | None = None) -> DataFrame:
+def monthly_plan(spark: SparkSession, folder: str, as_of=_dt.date(2026, 1, 15), code_year: str | None = None, root: str | None = None) -> DataFrame:
     """Next month's plan, published under the run's month stamp and read back."""
     as_of = _dt.date.fromisoformat(str(as_of)[:10])
     df = monthly.monthly_plan(_t(spark, folder), as_of, code_year, PREFIX)
-    root = run_folder(spark, "published")
+    root = root or run_folder(spark, "published")
     stamp = as_of.strftime("%Y-%m")
     write_snapshot({"monthly_plan": df}, root, stamp)
     from ..sources.snapshots import read_snapshot
@@ -292,7 +317,7 @@ def monthly_plan_year(spark: SparkSession, folder: str, year: int = int(YEAR)) -
     return monthly.monthly_plan_year(_t(spark, folder), year, PREFIX)
 
 
-def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR) -> DataFrame:
+def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR, root: str | None = None) -> DataFrame:
     """Publish the day's annual, training and expense tables under ``YYYY-MM-DD``
     and the monthly plan under ``YYYY-MM``; return the rows written per table.
 
@@ -300,14 +325,14 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5
     which are persisted once for both writes."""
     t = _t(spark, folder)
     as_of = _dt.date.fromisoformat(str(as_of)[:10])
-    root = run_folder(spark, "published")
+    root = root or run_folder(spark, "published")
     day, month = as_of.isoformat(), as_of.strftime("%Y-%m")
     base = annual.annual_base(t, year, PREFIX).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         write_snapshot(
             {
-                "annual_plan": annual.annual_plan(t, year, PREFIX, base),
-                "training_plan": annual.training_plan(t, year),
+                "annual_plan": spread_cells(annual.annual_plan(t, year, PREFIX, base), int(year)),
+                "training_plan": spread_cells(annual.training_plan(t, year), int(year)),
                 "expense_table": annual.expense_table(t, year, PREFIX, base),
             },
             root,
@@ -321,72 +346,72 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5
     )
 
 
-def snapshot_history(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.snapshot_history(_t(spark, folder).published_files)
+def snapshot_history(spark: SparkSession, folder: str, prefix: str = DEFAULT_SNAPSHOT_PREFIX) -> DataFrame:
+    return dashboard.snapshot_history(_t(spark, folder).published_files, prefix)
 
 
-def activity_timeline(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.activity_timeline(_t(spark, folder), YEAR)
+def activity_timeline(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.activity_timeline(_t(spark, folder), year)
 
 
-def daily_submissions(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.daily_submissions(_t(spark, folder), YEAR)
+def daily_submissions(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.daily_submissions(_t(spark, folder), year)
 
 
 # --- funding and summaries -----------------------------------------------------------------------
 
-def funding_ledger(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.funding_ledger(_t(spark, folder), YEAR)
+def funding_ledger(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.funding_ledger(_t(spark, folder), year)
 
 
-def funder_summary(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.funder_summary_table(_t(spark, folder), YEAR)
+def funder_summary(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.funder_summary_table(_t(spark, folder), year)
 
 
-def cost_summary_by_programme(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.cost_summary_by(_t(spark, folder), YEAR, "responsavel_programa")
+def cost_summary_by_programme(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.cost_summary_by(_t(spark, folder), year, "responsavel_programa")
 
 
-def cost_summary_by_level(spark: SparkSession, folder: str) -> DataFrame:
+def cost_summary_by_level(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     """Cost, main funding and gap per implementation level (international,
     central, provincial, district), most costly first, with a total row."""
-    return dashboard.cost_summary_by(_t(spark, folder), YEAR, "subactividade_local")
+    return dashboard.cost_summary_by(_t(spark, folder), year, "subactividade_local")
 
 
-def cost_summary_by_type(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.cost_summary_by(_t(spark, folder), YEAR, "subactividade_tipo")
+def cost_summary_by_type(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.cost_summary_by(_t(spark, folder), year, "subactividade_tipo")
 
 
-def cost_summary_by_objective(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.cost_summary_by(_t(spark, folder), YEAR, "prioridade_pess")
+def cost_summary_by_objective(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.cost_summary_by(_t(spark, folder), year, "prioridade_pess")
 
 
-def headline_figures(spark: SparkSession, folder: str) -> DataFrame:
-    return dashboard.headline_figures(_t(spark, folder), YEAR)
+def headline_figures(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.headline_figures(_t(spark, folder), year)
 
 
-def funding_concentration(spark: SparkSession, folder: str) -> DataFrame:
-    return funding.funding_concentration(_t(spark, folder), YEAR)
+def funding_concentration(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return funding.funding_concentration(_t(spark, folder), year)
 
 
-def funder_programme_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    return funding.funder_programme_matrix(_t(spark, folder), YEAR)
+def funder_programme_matrix(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return funding.funder_programme_matrix(_t(spark, folder), year)
 
 
-def external_funder_mix(spark: SparkSession, folder: str) -> DataFrame:
-    return funding.external_funder_mix(_t(spark, folder), YEAR)
+def external_funder_mix(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return funding.external_funder_mix(_t(spark, folder), year)
 
 
-def multi_funder_activities(spark: SparkSession, folder: str) -> DataFrame:
-    return funding.multi_funder_activities(_t(spark, folder), YEAR)
+def multi_funder_activities(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return funding.multi_funder_activities(_t(spark, folder), year)
 
 
-def expense_category_totals(spark: SparkSession, folder: str) -> DataFrame:
-    return funding.expense_category_totals(_t(spark, folder), YEAR)
+def expense_category_totals(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return funding.expense_category_totals(_t(spark, folder), year)
 
 
-def unfunded_activities(spark: SparkSession, folder: str) -> DataFrame:
-    return A.unfunded_activities(_t(spark, folder), YEAR)
+def unfunded_activities(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.unfunded_activities(_t(spark, folder), year)
 
 
 def programme_funding_gap(spark: SparkSession, folder: str) -> DataFrame:
@@ -397,24 +422,24 @@ def plan_year_comparison(spark: SparkSession, folder: str, year: int = int(YEAR)
     return A.plan_year_comparison(_t(spark, folder), str(year))
 
 
-def action_rollup(spark: SparkSession, folder: str) -> DataFrame:
-    return A.action_rollup(_t(spark, folder), YEAR, PREFIX)
+def action_rollup(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.action_rollup(_t(spark, folder), year, PREFIX)
 
 
-def beneficiary_reach(spark: SparkSession, folder: str) -> DataFrame:
-    return A.beneficiary_reach(_t(spark, folder), YEAR)
+def beneficiary_reach(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.beneficiary_reach(_t(spark, folder), year)
 
 
-def place_targets_by_place(spark: SparkSession, folder: str) -> DataFrame:
-    return A.place_targets_by_place(_t(spark, folder), YEAR)
+def place_targets_by_place(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.place_targets_by_place(_t(spark, folder), year)
 
 
-def weekly_activity_load(spark: SparkSession, folder: str) -> DataFrame:
-    return A.weekly_activity_load(_t(spark, folder), YEAR)
+def weekly_activity_load(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.weekly_activity_load(_t(spark, folder), year)
 
 
-def monthly_activity_load(spark: SparkSession, folder: str) -> DataFrame:
-    return A.monthly_activity_load(_t(spark, folder), YEAR)
+def monthly_activity_load(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.monthly_activity_load(_t(spark, folder), year)
 
 
 # --- approximate aggregates -----------------------------------------------------------------------
@@ -427,6 +452,6 @@ def approx_cost_quantiles_by_type(spark: SparkSession, folder: str) -> DataFrame
     return quality.approx_cost_quantiles(_plan(spark, folder))
 
 
-def approx_median_start_by_programme(spark: SparkSession, folder: str) -> DataFrame:
+def approx_median_start_by_programme(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     t = _t(spark, folder)
-    return quality.approx_median_start(V.plan_rows(t.submissions, YEAR), t.datas)
+    return quality.approx_median_start(V.plan_rows(t.submissions, year), t.datas)

@@ -1,10 +1,12 @@
 """The plan state: one current version per sub-activity chain.
 
-Versions come from the submissions table and from ingested deliveries. The
-merge keeps, per chain, the version with the latest submission time (null
-times last), then the larger ``_id``. That is a maximum under a total order,
-so merging is associative, commutative and idempotent: replaying deliveries,
-merging them in any order or restarting a merge gives the same state.
+Versions come from the submissions table and from ingested deliveries. Of the
+deliveries of one ``_id`` the latest received counts, and it may carry an earlier
+submission time than the one before. So the stored state keeps one row per source
+and ``_id``, and a chain's current version is picked when the state is read: latest
+submission time (null times last), then the larger ``_id``. Both steps are maxima
+under total orders, so replaying deliveries, merging them in any order or restarting
+a merge gives the same state.
 """
 
 from __future__ import annotations
@@ -22,14 +24,18 @@ STATE_SCHEMA = T.StructType(
         T.StructField("uuid", T.StringType()),
         T.StructField("submission_time", T.TimestampNTZType()),
         T.StructField("source", T.StringType()),
+        T.StructField("received_at", T.TimestampNTZType()),
+        T.StructField("delivery_id", T.LongType()),
     ]
 )
+STATE_COLUMNS = ["chain_uuid", "_id", "uuid", "submission_time", "source"]
 
 
 def submission_versions(submissions: DataFrame, chains: DataFrame | None = None) -> DataFrame:
     keys = chain_keys(submissions, chains)
     return submissions.join(keys, "_index").select(
-        "chain_uuid", "_id", F.col("_uuid").alias("uuid"), F.col("_submission_time").alias("submission_time"), F.lit("submissions").alias("source")
+        "chain_uuid", "_id", F.col("_uuid").alias("uuid"), F.col("_submission_time").alias("submission_time"), F.lit("submissions").alias("source"),
+        F.lit(None).cast("timestamp_ntz").alias("received_at"), F.lit(None).cast("bigint").alias("delivery_id"),
     )
 
 
@@ -47,27 +53,38 @@ def payload_versions(flat: DataFrame, submissions: DataFrame, chains: DataFrame
     :func:`chain_lookup`; without it the lookup is derived from ``submissions``."""
     lookup = lookup if lookup is not None else chain_lookup(submissions, chains)
     by_uuid = lookup.select(F.col("_uuid").alias("__uuid"), F.col("chain_uuid").alias("__chain"))
-    joined = flat.join(by_uuid, flat["deprecated_uuid"] == by_uuid["__uuid"], "left")
-    return joined.select(
-        F.coalesce("__chain", "root_uuid", "uuid").alias("chain_uuid"), "_id", "uuid", "submission_time", F.lit("payloads").alias("source")
-    )
+    # deliveries that replace nothing need no lookup; joined, their null keys would meet in one task
+    edits, firsts = flat.where(F.col("deprecated_uuid").isNotNull()), flat.where(F.col("deprecated_uuid").isNull())
+    joined = edits.join(by_uuid, edits["deprecated_uuid"] == by_uuid["__uuid"], "left").drop("__uuid")
+    joined = joined.unionByName(firsts.withColumn("__chain", F.lit(None).cast("string")))
+    chain = F.coalesce("__chain", "root_uuid", "uuid").alias("chain_uuid")
+    return joined.select(chain, "_id", "uuid", "submission_time", F.lit("payloads").alias("source"), "received_at", "delivery_id")
 
 
-def merge_state(*parts: DataFrame) -> DataFrame:
-    """Reduce versions (and earlier states) to one row per chain."""
+def latest_versions(*parts: DataFrame) -> DataFrame:
+    """One row per source and ``_id``: the latest received of the versions in ``parts``."""
     versions = parts[0]
     for p in parts[1:]:
-        versions = versions.unionByName(p)
+        versions = versions.unionByName(p, allowMissingColumns=True)
+    for name in ("received_at", "delivery_id"):
+        if name not in versions.columns:
+            versions = versions.withColumn(name, F.lit(None).cast(STATE_SCHEMA[name].dataType))
+    order = ("received_at", "delivery_id", "submission_time", "uuid", "chain_uuid")
+    best = versions.groupBy("source", "_id").agg(F.max(F.struct(*order)).alias("__v"))
+    return best.select("__v.chain_uuid", "_id", "__v.uuid", "__v.submission_time", "source", "__v.received_at", "__v.delivery_id")
+
+
+def merge_state(*parts: DataFrame) -> DataFrame:
+    """Reduce versions (and earlier states) to the current version of each chain."""
     t = F.col("submission_time")
-    best = versions.groupBy("chain_uuid").agg(
-        F.max_by(F.struct("_id", "uuid", "submission_time", "source"), F.struct(t.isNotNull().alias("a"), t.alias("b"), F.col("_id").alias("c"))).alias("__v")
-    )
+    order = F.struct(t.isNotNull().alias("a"), t.alias("b"), F.col("_id").alias("c"), F.col("source").alias("d"), F.col("uuid").alias("e"))
+    best = latest_versions(*parts).groupBy("chain_uuid").agg(F.max_by(F.struct("_id", "uuid", "submission_time", "source"), order).alias("__v"))
     return best.select("chain_uuid", "__v._id", "__v.uuid", "__v.submission_time", "__v.source")
 
 
 def upsert(spark, state_dir: str, *versions: DataFrame) -> DataFrame:
     """Merge ``versions`` into the latest committed state under ``state_dir``
-    and write the result as a new version; returns the state as written.
+    and write the result as a new version; returns the current version per chain.
 
     A write that dies midway leaves the previous version in force, and
     merging the same versions again gives the same rows, so a stopped run is
@@ -75,6 +92,6 @@ def upsert(spark, state_dir: str, *versions: DataFrame) -> DataFrame:
     from ..session import new_run_id
     from ..sources.store import read_latest, write_version
 
-    merged = merge_state(read_latest(spark, state_dir, STATE_SCHEMA), *versions)
+    merged = latest_versions(read_latest(spark, state_dir, STATE_SCHEMA), *versions)
     write_version(merged, state_dir, new_run_id())
-    return read_latest(spark, state_dir, STATE_SCHEMA)
+    return merge_state(read_latest(spark, state_dir, STATE_SCHEMA))

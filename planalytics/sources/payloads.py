@@ -1,9 +1,11 @@
 """Raw deliveries of submissions: JSON payloads to typed rows.
 
 Each delivery carries one submission as a JSON object. It is read with a
-declared schema -- an object of named values, ``map<string, variant>`` -- so
-that numbers and text stay distinguishable, absent keys are absent, and
-truncated text, arrays or bare values fail to parse instead of raising.
+declared schema -- named values, ``map<string, variant>`` -- so that numbers and
+text stay distinguishable and absent keys are absent. The text is read as the
+only element of an array, so truncated text, arrays, bare values, a second
+object or anything after the first fail to parse instead of raising. Fields are
+typed before rows are moved, so neither the text nor the parsed object is shuffled.
 
 A delivery is accepted when it parses and its ``_id`` is a JSON integer.
 Copies of a delivery (same ``delivery_id``) count once. Among accepted
@@ -14,14 +16,14 @@ deliveries of one ``_id`` the latest ``received_at``, then the largest
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.numeric import to_amount
 
-PAYLOAD_SCHEMA = T.MapType(T.StringType(), T.VariantType())
+PAYLOAD_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.VariantType()))
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 TEXT_FIELDS = (
     "_submitted_by",
@@ -103,56 +105,58 @@ def _strip_uuid(c: Column) -> Column:
 
 
 def parse_deliveries(payloads: DataFrame) -> DataFrame:
-    """One row per distinct delivery with its parse outcome.
+    """Every delivery row with its parse outcome and typed fields.
 
-    Columns: delivery fields, ``__m`` (the parsed object, null if it does not
-    parse), ``_id`` (null unless an integer) and ``reason`` (null when accepted,
-    else 'unparseable' or 'missing_id').
+    Columns: delivery fields without the payload, ``_id`` (null unless an
+    integer), ``reason`` (null when accepted, else 'unparseable' or 'missing_id'),
+    the flat fields, and each repeat group as an array. Copies of a delivery stay:
+    they cannot change which delivery of an ``_id`` is the latest.
     """
-    distinct = payloads.dropDuplicates(["delivery_id"])
-    parsed = distinct.withColumn("__m", F.from_json("payload", PAYLOAD_SCHEMA))
-    idv = F.try_element_at(F.col("__m"), F.lit("_id"))
+    whole = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
+    parsed = payloads.withColumn("__all", whole).withColumn("__m", F.when(F.size("__all") == 1, F.try_element_at("__all", F.lit(1))))
+    parsed = parsed.withColumn("__g", _grouped(F.col("__m")))
+    m, g = F.col("__m"), F.col("__g")
+    idv = F.try_element_at(m, F.lit("_id"))
     is_int = F.coalesce(F.schema_of_variant(idv).rlike(_INTEGER_TYPES), F.lit(False))
-    return parsed.withColumns(
-        {
-            "_id": F.when(is_int, F.try_variant_get(idv, "$", "bigint")),
-            "reason": F.when(F.col("__m").isNull(), F.lit("unparseable")).when(~is_int, F.lit("missing_id")),
-        }
-    )
+    cols = {
+        "_id": F.when(is_int, F.try_variant_get(idv, "$", "bigint")),
+        "reason": F.when(m.isNull(), F.lit("unparseable")).when(~is_int, F.lit("missing_id")),
+        "uuid": _text(_value(m, "_uuid", g)),
+        "root_uuid": _strip_uuid(_text(_value(m, "meta/rootUuid"))),
+        "deprecated_uuid": _strip_uuid(_text(_value(m, "meta/deprecatedID"))),
+        "submission_time": _text(_value(m, "_submission_time", g)).try_cast("timestamp_ntz"),
+    }
+    cols |= {name: _text(_value(m, name, g)) for name in TEXT_FIELDS}
+    cols |= {name: _amount(_value(m, name, g)) for name in AMOUNT_FIELDS}
+    cols |= {f"__{group}": F.try_variant_get(_value(m, group, g), "$", "array<variant>") for group, _ in GROUPS}
+    return parsed.select("delivery_id", "received_at", "form_uid", *[c.alias(name) for name, c in cols.items()])
 
 
 def quarantine(parsed: DataFrame) -> DataFrame:
-    """Rejected deliveries with their reason."""
-    return parsed.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "form_uid", "reason")
+    """Rejected deliveries with their reason, one row per delivery."""
+    rejected = parsed.where(F.col("reason").isNotNull()).select("delivery_id", "received_at", "form_uid", "reason")
+    return rejected.dropDuplicates(["delivery_id"])
 
 
 def keep_latest(parsed: DataFrame) -> DataFrame:
     """The kept delivery of each accepted ``_id``."""
     accepted = parsed.where(F.col("reason").isNull())
-    cols = [c for c in accepted.columns if c not in ("_id", "reason", "payload")]
+    cols = [c for c in accepted.columns if c not in ("_id", "reason")]
     best = accepted.groupBy("_id").agg(
         F.max_by(F.struct(*cols), F.struct("received_at", "delivery_id")).alias("__k")
     )
     return best.select("_id", "__k.*")
 
 
-def flatten_submission(kept: DataFrame) -> DataFrame:
-    """Typed flat submission rows from kept deliveries (``__m`` still attached)."""
-    kept = kept.withColumn("__g", _grouped(F.col("__m")))
-    m, g = F.col("__m"), F.col("__g")
-    cols = {
-        "uuid": _text(_value(m, "_uuid", g)),
-        "root_uuid": _strip_uuid(_text(_value(m, "meta/rootUuid"))),
-        "deprecated_uuid": _strip_uuid(_text(_value(m, "meta/deprecatedID"))),
-        "submission_time": _text(_value(m, "_submission_time", g)).try_cast("timestamp_ntz"),
-    }
-    for name in TEXT_FIELDS:
-        cols[name] = _text(_value(m, name, g))
-    for name in AMOUNT_FIELDS:
-        cols[name] = _amount(_value(m, name, g))
-    for group, count in GROUPS:
-        cols[count] = F.coalesce(F.size(F.try_variant_get(_value(m, group, g), "$", "array<variant>")), F.lit(0)).cast("bigint")
-    return kept.withColumns(cols).drop("__g")
+def flat_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed deliveries with counts of the repeat groups in place of the groups."""
+    counts = {count: F.coalesce(F.size(f"__{group}"), F.lit(0)).cast("bigint") for group, count in GROUPS}
+    return parsed.withColumns(counts).drop(*[f"__{group}" for group, _ in GROUPS])
+
+
+def group_fields(parsed: DataFrame) -> DataFrame:
+    """Parsed deliveries with their repeat groups only."""
+    return parsed.select("delivery_id", "received_at", "_id", "reason", *[f"__{group}" for group, _ in GROUPS])
 
 
 def child_rows(kept: DataFrame) -> DataFrame:
@@ -161,13 +165,7 @@ def child_rows(kept: DataFrame) -> DataFrame:
     ``grp`` names the array, ``position`` is the element's 0-based place.
     Fields of other groups, absent fields and non-object elements are null.
     """
-    m = F.col("__m")
-    parts = []
-    for group, _ in GROUPS:
-        arr = F.try_variant_get(_value(m, group), "$", "array<variant>")
-        parts.append(
-            kept.select("_id", F.lit(group).alias("grp"), F.posexplode(arr).alias("position", "__e"))
-        )
+    parts = [kept.select("_id", F.lit(group).alias("grp"), F.posexplode(f"__{group}").alias("position", "__e")) for group, _ in GROUPS]
     rows = parts[0]
     for p in parts[1:]:
         rows = rows.unionByName(p)
@@ -200,6 +198,12 @@ def child_rows(kept: DataFrame) -> DataFrame:
     )
 
 
+def ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted flat submissions, child rows, quarantine) of a set of deliveries."""
+    parsed = parse_deliveries(payloads)
+    return keep_latest(flat_fields(parsed)), child_rows(keep_latest(group_fields(parsed))), quarantine(parsed)
+
+
 def write_ingest(payloads: DataFrame, out: str) -> str:
     """Write the flat submissions (keyed by ``_id``), the child rows (keyed by
     ``_id``, group and position) and the quarantine under ``out`` as new
@@ -210,20 +214,6 @@ def write_ingest(payloads: DataFrame, out: str) -> str:
     from ..sources.store import write_version
 
     run = new_run_id()
-    parsed = parse_deliveries(payloads).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        kept = keep_latest(parsed)
-        write_version(flatten_submission(kept).drop("__m"), f"{out}/submissions", run)
-        write_version(child_rows(kept), f"{out}/children", run)
-        write_version(quarantine(parsed), f"{out}/quarantine", run)
-    finally:
-        parsed.unpersist()
+    for name, table in zip(("submissions", "children", "quarantine"), ingest(payloads)):
+        write_version(table, f"{out}/{name}", run)
     return run
-
-
-def ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """(accepted flat submissions, child rows, quarantine) of a set of deliveries."""
-    parsed = parse_deliveries(payloads)
-    kept = keep_latest(parsed)
-    flat = flatten_submission(kept)
-    return flat.drop("__m"), child_rows(kept), quarantine(parsed)

@@ -29,10 +29,19 @@ def write_snapshot(tables: dict[str, DataFrame], root: str, stamp: str, extracte
     run = new_run_id()
     when = extracted_at or _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None)
     for name, df in tables.items():
+        times = df.sparkSession.range(1).select(wall_clock(when).alias("extracted_at"))
+        write_version(times, f"{stamp_folder(root, name, stamp)}/extracted", run)
         write_version(df.withColumn("extracted_at", wall_clock(when)), stamp_folder(root, name, stamp), run)
     return run
 
 
+def extraction_time(spark: SparkSession, root: str, table: str, stamp: str) -> _dt.datetime:
+    """When the rows that a stamp shows were extracted, also if there are none."""
+    folder = stamp_folder(root, table, stamp)
+    run = list_versions(spark, folder)[-1]
+    return spark.read.parquet(f"{folder}/extracted/version={run}").first()["extracted_at"]
+
+
 def read_snapshot(spark: SparkSession, root: str, table: str, stamp: str) -> DataFrame:
     return read_latest(spark, stamp_folder(root, table, stamp))
 

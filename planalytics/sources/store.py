@@ -32,17 +32,6 @@ def list_versions(spark: SparkSession, folder: str, prefix: str = "version=") ->
     return sorted(names)
 
 
-def list_subfolders(spark: SparkSession, folder: str, prefix: str) -> list[str]:
-    p, fs = _fs(spark, folder)
-    if not fs.exists(p):
-        return []
-    return sorted(
-        s.getPath().getName()[len(prefix):]
-        for s in fs.listStatus(p)
-        if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    )
-
-
 def write_version(df: DataFrame, folder: str, version: str, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version under ``folder``; fails if that version exists."""
     path = f"{folder}/version={version}"

@@ -1,20 +1,20 @@
 """Streaming ingest of submission deliveries.
 
 Deliveries are read as a file stream with a declared schema. Each micro-batch
-is parsed like the batch ingest and its candidates are appended, once per
-batch id, under a folder of write-once versions; rejected deliveries go to a
-quarantine folder the same way. The kept submission per ``_id`` is the
-maximum over all candidates by (received_at, delivery_id), computed when the
-state is read. Because that reduction is idempotent and order-free, a batch
-replayed after a restart, duplicated deliveries, late deliveries and any
-batch boundaries leave the result unchanged. The stream's checkpoint makes a
-restarted query resume after the last committed batch.
+is parsed like the batch ingest and its candidates are appended as a write-once
+version; rejected deliveries go to a quarantine folder the same way. The kept
+submission per ``_id`` is the maximum over all candidates by (received_at,
+delivery_id), computed when the state is read. Because that reduction is
+idempotent and order-free, a batch replayed after a restart or under a new
+checkpoint, duplicated deliveries, late deliveries and any batch boundaries
+leave the result unchanged, and no batch is ever skipped. The stream's
+checkpoint makes a restarted query resume after the last committed batch.
 
 Reads would otherwise grow with the whole history of batches, so
-:func:`compact` reduces every committed batch up to some batch id into one
-compacted version; readers take the latest compaction plus the batches after
-it. Batch folders already folded into a compaction are no longer read and can
-be expired by the folder's retention rules.
+:func:`compact` reduces the committed versions into one and lists those it
+covers; readers take the latest compaction plus every version not listed.
+Folders already folded into a compaction are no longer read and can be expired
+by the folder's retention rules.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from ..config import LATE_DELIVERY_HOURS
 from ..session import new_run_id
 from ..sources import payloads as P
-from ..sources.store import list_subfolders, list_versions, write_version
+from ..sources.store import list_versions, write_version
 
 DELIVERY_SCHEMA = T.StructType(
     [
@@ -39,46 +39,25 @@ DELIVERY_SCHEMA = T.StructType(
 )
 
 
-def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def read_deliveries(spark: SparkSession, path: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """The deliveries under ``path`` (a folder or glob of Parquet files) as a stream."""
-    reader = spark.readStream.schema(DELIVERY_SCHEMA)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(DELIVERY_SCHEMA).option("maxFilesPerTrigger", max_files_per_trigger).parquet(path)
 
 
-def _batch_done(spark: SparkSession, folder: str, epoch: int) -> bool:
-    prefix = f"version={epoch:012d}-"
-    for name in list_subfolders(spark, folder, "version="):
-        full = f"version={name}"
-        if full.startswith(prefix):
-            jvm = spark.sparkContext._jvm
-            p = jvm.org.apache.hadoop.fs.Path(f"{folder}/{full}/_SUCCESS")
-            if p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
-                return True
-    return False
-
-
-def _append_once(df: DataFrame, folder: str, epoch: int) -> None:
-    """Write ``df`` for batch ``epoch`` unless that batch was already committed."""
-    if _batch_done(df.sparkSession, folder, epoch):
-        return
-    write_version(df, folder, f"{epoch:012d}-{new_run_id()}")
-
-
-def ingest_batch(out_root: str):
+def ingest_batch(out_root: str, compact_every: int = 32):
     """The foreachBatch function writing candidates and quarantine of a batch."""
 
     def run(batch: DataFrame, epoch: int) -> None:
-        parsed = P.parse_deliveries(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        version = new_run_id()
+        parsed = P.flat_fields(P.parse_deliveries(batch)).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            kept = P.keep_latest(parsed)
-            flat = P.flatten_submission(kept).drop("__m")
-            _append_once(flat, f"{out_root}/candidates", epoch)
-            _append_once(P.quarantine(parsed), f"{out_root}/quarantine", epoch)
-            _append_once(delivery_facts(parsed), f"{out_root}/deliveries", epoch)
+            write_version(P.keep_latest(parsed), f"{out_root}/candidates", version)
+            write_version(P.quarantine(parsed), f"{out_root}/quarantine", version)
+            write_version(delivery_facts(parsed), f"{out_root}/deliveries", version)
         finally:
             parsed.unpersist()
+        if (epoch + 1) % compact_every == 0:
+            compact(batch.sparkSession, out_root)
 
     return run
 
@@ -86,17 +65,16 @@ def ingest_batch(out_root: str):
 def delivery_facts(parsed: DataFrame) -> DataFrame:
     """Per delivery: day received, rejected or not, and late (accepted, readable
     submission time more than a week before receipt)."""
-    time = P._text(P._value(F.col("__m"), "_submission_time")).try_cast("timestamp_ntz")
     late_after = F.col("received_at") - F.expr(f"INTERVAL {LATE_DELIVERY_HOURS} HOURS")
     return parsed.select(
         "delivery_id",
         F.to_date("received_at").alias("day"),
         F.col("reason").isNotNull().alias("rejected"),
-        F.coalesce(F.col("reason").isNull() & (time < late_after), F.lit(False)).alias("late"),
+        F.coalesce(F.col("reason").isNull() & (F.col("submission_time") < late_after), F.lit(False)).alias("late"),
     )
 
 
-def run_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger: int | None = None):
+def run_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: str, max_files_per_trigger: int = 1000):
     """Process every delivery available under ``source`` and stop (restartable)."""
     query = (
         read_deliveries(spark, source, max_files_per_trigger)
@@ -111,31 +89,36 @@ def run_ingest(spark: SparkSession, source: str, out_root: str, checkpoint: str,
 
 def candidate_schema(spark: SparkSession) -> T.StructType:
     empty = spark.createDataFrame([], DELIVERY_SCHEMA)
-    parsed = P.parse_deliveries(empty)
-    return P.flatten_submission(P.keep_latest(parsed)).drop("__m").schema
+    return P.keep_latest(P.flat_fields(P.parse_deliveries(empty))).schema
 
 
-def batch_of_version(version: str) -> int:
-    """The batch id a version name starts with (``000000000012-<run>`` is 12)."""
-    return int(version.split("-", 1)[0])
+def covered_versions(spark: SparkSession, folder: str, compaction: str) -> set[str]:
+    """Names of the versions that a compaction of ``folder`` holds; one row per batch."""
+    return {r["version"] for r in spark.read.schema("version string").parquet(f"{folder}_covered/version={compaction}").collect()}
 
 
 def read_merged(spark: SparkSession, folder: str, schema: T.StructType) -> DataFrame:
-    """The latest compaction of ``folder`` plus the committed batches after it."""
-    compacted = list_versions(spark, f"{folder}_compacted")
-    upto = batch_of_version(compacted[-1]) if compacted else -1
-    paths = [f"{folder}/version={v}" for v in list_versions(spark, folder) if batch_of_version(v) > upto]
-    if compacted:
-        paths.append(f"{folder}_compacted/version={compacted[-1]}")
+    """The latest compaction of ``folder`` plus the committed versions that it doesn't hold."""
+    compacted = list_versions(spark, f"{folder}_compacted")[-1:]
+    held = covered_versions(spark, folder, compacted[0]) if compacted else set()
+    paths = [f"{folder}/version={v}" for v in list_versions(spark, folder) if v not in held]
+    paths += [f"{folder}_compacted/version={v}" for v in compacted]
     if not paths:
         return spark.createDataFrame([], schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
-def candidate_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], DELIVERY_SCHEMA)
-    parsed = P.parse_deliveries(empty)
-    return P.flatten_submission(P.keep_latest(parsed)).drop("__m").schema
+def compact_versions(spark: SparkSession, folder: str, schema: T.StructType, reduce) -> None:
+    """Reduce the committed versions of ``folder`` into one compaction.
+
+    The list of versions is read before their rows and committed before the
+    compaction, so a version that is written meanwhile is read beside it.
+    """
+    versions = list_versions(spark, folder)
+    if versions:
+        name = new_run_id()
+        write_version(spark.createDataFrame([(v,) for v in versions], "version string"), f"{folder}_covered", name)
+        write_version(reduce(read_merged(spark, folder, schema)), f"{folder}_compacted", name)
 
 
 QUARANTINE_SCHEMA = T.StructType(
@@ -176,20 +159,9 @@ def _outputs(spark: SparkSession):
 
 
 def compact(spark: SparkSession, out_root: str) -> None:
-    """Fold every committed batch of each output into one compacted version.
-
-    The compaction is tagged with the greatest batch id it covers. A batch
-    committed while it runs either is folded in or has a greater id and is
-    read beside it; both give the same result, since the reductions are
-    idempotent.
-    """
+    """Fold every committed batch of each output into one compacted version."""
     for name, schema, reduce in _outputs(spark):
-        folder = f"{out_root}/{name}"
-        versions = list_versions(spark, folder)
-        if not versions:
-            continue
-        upto = max(batch_of_version(v) for v in versions)
-        write_version(reduce(read_merged(spark, folder, schema)), f"{folder}_compacted", f"{upto:012d}-{new_run_id()}")
+        compact_versions(spark, f"{out_root}/{name}", schema, reduce)
 
 
 def kept_submissions(spark: SparkSession, out_root: str) -> DataFrame:

@@ -1,20 +1,15 @@
 """Streaming plan state: each micro-batch of deliveries merged into a state table.
 
-The state table holds one row per sub-activity chain. It starts from the
-versions in the submissions table (tag 0). Each micro-batch parses its
-deliveries, maps them to chains through a stored lookup (submission uuid to
-chain, derived once from the edit chains so no batch repeats the chain walk)
-and merges them into the state by writing its own per-chain maxima as a
-version tagged with the batch id; the state read is the latest compaction
-plus the later versions, reduced per chain. Every ``compact_every`` batches
-the versions are folded into a new compaction, so neither a batch's write
-nor a read grows with the whole history.
-
-The merge keeps, per chain, the maximum version under a total order, so a
-batch replayed after a restart is skipped when its version is committed and
-harmless when it is merged again, and any batching gives the same state. A
-delivery older than its chain's current version leaves the newer one in
-place.
+The state starts from the versions in the submissions table. Each micro-batch
+parses its deliveries, maps them to chains through a stored lookup (submission
+uuid to chain, derived once from the edit chains so no batch repeats the chain
+walk) and appends the latest received version of each ``_id``. Every
+``compact_every`` batches the versions are folded into a compaction, so neither a
+batch's write nor a read grows with the whole history of batches.
+
+Reading keeps the latest delivery per ``_id`` and then the current version per
+chain, both under total orders, so replayed batches, a new checkpoint and any
+batching give the same state.
 """
 
 from __future__ import annotations
@@ -22,11 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators.versions import resolve_edit_chains
-from ..plans.state import STATE_SCHEMA, chain_lookup, merge_state, payload_versions, submission_versions
+from ..plans.state import STATE_SCHEMA, chain_lookup, latest_versions, merge_state, payload_versions, submission_versions
 from ..session import new_run_id
 from ..sources import payloads as P
 from ..sources.store import list_versions, read_latest, write_version
-from .ingest import batch_of_version, read_deliveries, read_merged
+from .ingest import compact_versions, read_deliveries, read_merged
 
 
 def _committed(spark: SparkSession, folder: str, tag: str) -> bool:
@@ -34,7 +29,7 @@ def _committed(spark: SparkSession, folder: str, tag: str) -> bool:
 
 
 def start_state(spark: SparkSession, submissions: DataFrame, root: str) -> None:
-    """Write the chain lookup and the initial state (batch tag 0) unless committed."""
+    """Write the chain lookup and the initial state unless committed."""
     state_dir, lookup_dir = f"{root}/state", f"{root}/chain_lookup"
     first = f"{0:012d}-"
     need_lookup = not _committed(spark, lookup_dir, first)
@@ -45,17 +40,12 @@ def start_state(spark: SparkSession, submissions: DataFrame, root: str) -> None:
     if need_lookup:
         write_version(chain_lookup(submissions, chains), lookup_dir, f"{first}{new_run_id()}")
     if need_state:
-        write_version(merge_state(submission_versions(submissions, chains)), state_dir, f"{first}{new_run_id()}")
+        write_version(latest_versions(submission_versions(submissions, chains)), state_dir, f"{first}{new_run_id()}")
 
 
 def compact_state(spark: SparkSession, root: str) -> None:
-    """Fold the committed state versions into one compaction tagged with the last batch."""
-    state_dir = f"{root}/state"
-    versions = list_versions(spark, state_dir)
-    if versions:
-        upto = max(batch_of_version(v) for v in versions)
-        merged = merge_state(read_merged(spark, state_dir, STATE_SCHEMA))
-        write_version(merged, f"{state_dir}_compacted", f"{upto:012d}-{new_run_id()}")
+    """Fold the committed state versions into one compaction."""
+    compact_versions(spark, f"{root}/state", STATE_SCHEMA, latest_versions)
 
 
 def merge_batch(root: str, compact_every: int = 32):
@@ -64,12 +54,9 @@ def merge_batch(root: str, compact_every: int = 32):
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
-        tag = f"{epoch + 1:012d}-"
-        if _committed(spark, state_dir, tag):
-            return
-        flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(batch)))
+        flat = P.keep_latest(P.flat_fields(P.parse_deliveries(batch)))
         versions = payload_versions(flat, None, lookup=read_latest(spark, lookup_dir))
-        write_version(merge_state(versions), state_dir, f"{tag}{new_run_id()}")
+        write_version(latest_versions(versions), state_dir, new_run_id())
         if (epoch + 1) % compact_every == 0:
             compact_state(spark, root)
 
@@ -82,7 +69,7 @@ def run_plan_state(
     submissions: DataFrame,
     root: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = 1000,
     compact_every: int = 32,
 ):
     """Merge every delivery available under ``source`` into the state under

@@ -72,10 +72,5 @@ def test_chains_match_a_plain_walk(spark):
             rows, "_index bigint, _id bigint, _uuid string, meta_deprecated_id string, _submission_time timestamp_ntz"
         )
         expected = _walk(rows)
-        # the broadcast rounds (few unresolved rows) and the shuffle rounds give the same chains
-        for bound in (1_000_000, 0):
-            got = {
-                r["_index"]: (r["first_uuid"], r["depth"], r["latest_index"])
-                for r in resolve_edit_chains(df, broadcast_rows=bound).collect()
-            }
-            assert got == expected, f"seed {seed}, broadcast bound {bound}"
+        got = {r["_index"]: (r["first_uuid"], r["depth"], r["latest_index"]) for r in resolve_edit_chains(df).collect()}
+        assert got == expected, f"seed {seed}"

@@ -110,8 +110,8 @@ def test_odd_payload_shapes(spark):
     assert str(children[0][2]) == "2026-02-28" and children[1][2] is None
 
 
-def test_declared_schema_is_a_map(spark):
-    assert P.PAYLOAD_SCHEMA.simpleString() == "map<string,variant>"
+def test_declared_schema_is_of_named_values(spark):
+    assert P.PAYLOAD_SCHEMA.simpleString() == "array<map<string,variant>>"
 
 
 @pytest.mark.parametrize("which", ["sf001", "odd"])

@@ -53,7 +53,7 @@ def test_plan_state_is_order_free(spark, sf001):
     subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
     payloads = spark.read.parquet(os.path.join(sf001, "submission_payloads.parquet"))
     chains = V.resolve_edit_chains(subs)
-    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(payloads)))
+    flat = P.keep_latest(P.flat_fields(P.parse_deliveries(payloads)))
     a = state.submission_versions(subs, chains)
     b = state.payload_versions(flat, subs, chains)
     once = [tuple(r) for r in state.merge_state(a, b).collect()]
@@ -97,7 +97,7 @@ def test_streamed_state_equals_batch_upsert_across_restarts(spark, sf001):
     PS.run_plan_state(spark, os.path.join(src, "part*"), subs, root, ckpt, max_files_per_trigger=1)
     got = [tuple(r) for r in PS.current_state(spark, root).collect()]
     chains = V.resolve_edit_chains(subs)
-    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(payloads)))
+    flat = P.keep_latest(P.flat_fields(P.parse_deliveries(payloads)))
     expected = [
         tuple(r)
         for r in state.merge_state(state.submission_versions(subs, chains), state.payload_versions(flat, subs, chains)).collect()
@@ -119,7 +119,7 @@ def test_upsert_twice_changes_nothing(spark, sf001):
     subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
     payloads = spark.read.parquet(os.path.join(sf001, "submission_payloads.parquet"))
     chains = V.resolve_edit_chains(subs)
-    flat = P.flatten_submission(P.keep_latest(P.parse_deliveries(payloads)))
+    flat = P.keep_latest(P.flat_fields(P.parse_deliveries(payloads)))
     state_dir = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "state")
     state.upsert(spark, state_dir, state.submission_versions(subs, chains))
     once = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat, subs, chains)).collect())
