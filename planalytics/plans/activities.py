@@ -13,8 +13,10 @@ from ..functions.text import is_four_digit_year, match_key, trim_space
 from ..operators import intervals as iv
 from ..operators.calendar import calendar_cells, calendar_spine, week_marks
 from ..operators.codes import activity_codes
+from ..operators.labels import label_with_ordinal
 from ..operators.numbering import null_safe_join
 from ..operators.places import geo_target_matrix
+from ..operators.summaries import append_total
 from ..operators.versions import children_of, current_versions, plan_rows, replaced_uuids
 from ..sources.tables import PlanTables, conform_schema, nan_to_null_all
 
@@ -174,6 +176,45 @@ def duplicate_subactivities(tables: PlanTables, year: str) -> DataFrame:
     )
 
 
+def split_actions(tables: PlanTables, year: str, prefix: str) -> DataFrame:
+    """Strategic actions of a programme that differ in case or spacing only, with the spelling most used."""
+    action = "accao_estrategica_descricao"
+    coded = activity_codes(plan_rows(tables.submissions, year).where(F.col(action).isNotNull()), tables.choices, prefix)
+    texts = coded.groupBy("responsavel_programa", action, "codigo_actividade").agg(F.count(F.lit(1)).alias("n"))
+    groups = texts.groupBy("responsavel_programa", match_key(action).alias("accao_norm")).agg(
+        F.min_by(action, F.struct(-F.col("n"), F.col(action))).alias("accao_sugerida"),
+        F.count(F.lit(1)).alias("n_variantes"),
+        F.sum("n").alias("n_activities"),
+        F.array_join(F.array_sort(F.collect_set("codigo_actividade")), ", ").alias("codigos"),
+    )
+    return groups.where(F.col("n_variantes") >= 2)
+
+
+def monthly_cash_need(tables: PlanTables, year: str) -> DataFrame:
+    """Cost and state-budget share per programme and month, spread evenly over each sub-activity's active days.
+
+    Sub-activities without active days are summed under a null month.
+    """
+    plan = plan_rows(tables.submissions, year).select("_index", "responsavel_programa", "calc_custo_total", "financiamento_oe")
+    first, last = (F.lit(_dt.date(int(year), *day)) for day in ((1, 1), (12, 31)))
+    inside = iv.valid_intervals(children_of(tables.datas, plan)).where((F.col(iv.START) <= last) & (F.col(iv.END) >= first))
+    clipped = inside.withColumns({iv.START: F.greatest(iv.START, first), iv.END: F.least(iv.END, last)})
+    runs = iv.merge_intervals(clipped).select("_parent_index", "data_inicio", "data_fim")
+    months = runs.withColumn("mes", F.explode(F.sequence(F.trunc("data_inicio", "month"), "data_fim", F.expr("interval 1 month"))))
+    days = F.datediff(F.least("data_fim", F.last_day("mes")), F.greatest("data_inicio", "mes")) + 1
+    per_month = months.groupBy("_parent_index", F.month("mes").alias("mes_num")).agg(F.sum(days).alias("days"))
+    active = per_month.groupBy(F.col("_parent_index").alias("_index")).agg(
+        F.sum("days").alias("all_days"), F.collect_list(F.struct("mes_num", "days")).alias("months")
+    )
+    spread = plan.join(active, "_index", "left").select("*", F.explode_outer("months").alias("m"))
+    share = F.coalesce(F.col("m.days") / F.col("all_days"), F.lit(1.0))
+    return spread.groupBy("m.mes_num", "responsavel_programa").agg(
+        F.count(F.lit(1)).alias("n_activities"),
+        sum_skipping(clean("calc_custo_total") * share).alias("custo"),
+        sum_skipping(clean("financiamento_oe") * share).alias("oe"),
+    )
+
+
 def validation_status_summary(tables: PlanTables) -> DataFrame:
     return current_versions(tables.submissions).groupBy("responsavel_programa", "_validation_status").agg(
         F.count(F.lit(1)).alias("n")
@@ -227,6 +268,21 @@ def recompute_budget(submissions: DataFrame) -> DataFrame:
     )
 
 
+def recomputed_cost_summary(tables: PlanTables, year: str) -> DataFrame:
+    """Cost and gap per programme as the form calculated them and as recomputed, with a total row."""
+    field, names = "responsavel_programa", {"calc_custo_total": "custo", "calc_financiamento_lacuna": "lacuna"}
+    plan = plan_rows(tables.submissions, year)
+    both = recompute_budget(plan.withColumns({f"form_{c}": F.col(c) for c in names}))
+    labelled = label_with_ordinal(both, tables.choices, field, "__label", "__ord")
+    sums = {f"{name}_{kind}": sum_skipping(prefix + c) for c, name in names.items() for kind, prefix in (("formulario", "form_"), ("recalculado", ""))}
+    sums["lacuna_recalculada"] = sums.pop("lacuna_recalculado")
+    summary = labelled.groupBy(F.col("__label").alias(field)).agg(
+        F.count(F.lit(1)).alias("n"), F.min("__ord").alias("__ord"), *[c.alias(name) for name, c in sums.items()]
+    )
+    order = [F.desc("custo_recalculado"), F.col(field).isNull(), F.asc_nulls_last("__ord"), F.asc_nulls_last(field)]
+    return append_total(summary, field, ["n"], list(sums), order)
+
+
 def funding_reconciliation(tables: PlanTables) -> DataFrame:
     cur = current_versions(tables.submissions)
     parts = cost_part_columns(cur)

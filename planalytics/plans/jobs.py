@@ -28,7 +28,7 @@ from ..sources.tables import PlanTables
 from ..streaming import ingest as S
 from ..streaming import plan_state as PS
 from . import activities as A
-from . import annual, dashboard, funding, monthly, quality, state
+from . import annual, dashboard, funding, monthly, quality, refresh, releases, state
 
 YEAR = DEFAULT_YEAR
 PREFIX = DEFAULT_CODE_PREFIX
@@ -72,6 +72,22 @@ def code_changes_between_snapshots(
     return quality.code_changes(t.submissions, t.choices, t1, t2, year, PREFIX)
 
 
+def compare_plan_releases(
+    spark: SparkSession, folder: str, d1=_dt.date(2026, 1, 31), d2=_dt.date(2026, 6, 30), year: str = YEAR, root: str | None = None
+) -> DataFrame:
+    """Publish the plan of two days as dated releases in ``root`` and list what changed between them."""
+    t, root = _t(spark, folder), root or run_folder(spark, "releases")
+    days = [_dt.date.fromisoformat(str(d)[:10]) for d in (d1, d2)]
+    chains = V.resolve_edit_chains(t.submissions)
+    for day in days:
+        releases.publish_release(t, root, day, year, chains)
+    return releases.compare_releases(spark, root, tuple(day.isoformat() for day in days))
+
+
+def plan_growth_by_month(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return releases.plan_growth_by_month(_t(spark, folder), year)
+
+
 # --- payload ingest ---------------------------------------------------------
 
 def _ingest_to(spark: SparkSession, folder: str, out: str):
@@ -112,6 +128,17 @@ def upsert_plan_state(spark: SparkSession, folder: str, root: str | None = None)
     return state.upsert(spark, state_dir, state.payload_versions(flat, t.submissions, chains))
 
 
+def refresh_plan(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
+    """Bring the deliveries into the plan stored in ``root`` and return the year's sub-activities."""
+    return refresh.refresh_plan(_t(spark, folder), root or run_folder(spark, "refresh"), year)
+
+
+def payload_field_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Which fields each form delivers, in what kinds of value and since when."""
+    t = _t(spark, folder)
+    return P.field_report(t.payloads, [*t.submissions.columns, *[group for group, _ in P.GROUPS]])
+
+
 # --- streaming ------------------------------------------------------------------
 
 def _source(folder: str) -> str:
@@ -180,6 +207,12 @@ def duplicate_subactivities(spark: SparkSession, folder: str, year: str = YEAR)
     return A.duplicate_subactivities(_t(spark, folder), year)
 
 
+def split_actions(spark: SparkSession, folder: str, year: str = YEAR, prefix: str = PREFIX) -> DataFrame:
+    return A.split_actions(_t(spark, folder), year, prefix).select(
+        "responsavel_programa", "accao_norm", "accao_sugerida", "n_variantes", "n_activities", "codigos"
+    )
+
+
 def validation_status_summary(spark: SparkSession, folder: str) -> DataFrame:
     return A.validation_status_summary(_t(spark, folder))
 
@@ -364,6 +397,18 @@ def funding_ledger(spark: SparkSession, folder: str, year: str = YEAR) -> DataFr
     return dashboard.funding_ledger(_t(spark, folder), year)
 
 
+def funding_ledger_compat(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return dashboard.funding_ledger_compat(_t(spark, folder), year)
+
+
+def recomputed_cost_summary(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.recomputed_cost_summary(_t(spark, folder), year)
+
+
+def monthly_cash_need(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
+    return A.monthly_cash_need(_t(spark, folder), year)
+
+
 def funder_summary(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
     return dashboard.funder_summary_table(_t(spark, folder), year)
 

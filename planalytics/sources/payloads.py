@@ -16,11 +16,11 @@ deliveries of one ``_id`` the latest ``received_at``, then the largest
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ..functions.numeric import to_amount
+from ..functions.numeric import clean, to_amount
 
 PAYLOAD_SCHEMA = T.ArrayType(T.MapType(T.StringType(), T.VariantType()))
 STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -104,6 +104,12 @@ def _strip_uuid(c: Column) -> Column:
     return F.regexp_replace(c, "^uuid:", "")
 
 
+def _object(payload: str) -> Column:
+    """The text's one JSON object as named values; null for anything else."""
+    whole = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
+    return F.when(F.size(whole) == 1, F.try_element_at(whole, F.lit(1)))
+
+
 def parse_deliveries(payloads: DataFrame) -> DataFrame:
     """Every delivery row with its parse outcome and typed fields.
 
@@ -112,8 +118,7 @@ def parse_deliveries(payloads: DataFrame) -> DataFrame:
     the flat fields, and each repeat group as an array. Copies of a delivery stay:
     they cannot change which delivery of an ``_id`` is the latest.
     """
-    whole = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
-    parsed = payloads.withColumn("__all", whole).withColumn("__m", F.when(F.size("__all") == 1, F.try_element_at("__all", F.lit(1))))
+    parsed = payloads.withColumn("__m", _object("payload"))
     parsed = parsed.withColumn("__g", _grouped(F.col("__m")))
     m, g = F.col("__m"), F.col("__g")
     idv = F.try_element_at(m, F.lit("_id"))
@@ -159,6 +164,65 @@ def group_fields(parsed: DataFrame) -> DataFrame:
     return parsed.select("delivery_id", "received_at", "_id", "reason", *[f"__{group}" for group, _ in GROUPS])
 
 
+def _element_text(element: Column, name: str) -> Column:
+    return F.try_variant_get(element, f"$.{name}", "string")
+
+
+def _element_day(element: Column, name: str) -> Column:
+    text = _element_text(element, name)
+    return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+
+
+def _element_amount(element: Column, name: str) -> Column:
+    return _amount(F.try_variant_get(element, f"$.{name}", "variant"))
+
+
+def with_group_figures(parsed: DataFrame) -> DataFrame:
+    """Parsed deliveries with figures of their repeat groups in place of the groups:
+    earliest start and latest end of valid intervals, number of places, external funding."""
+    start, end = (lambda e, name=name: _element_day(e, name) for name in ("subactividade_data_inicio", "subactividade_data_fim"))
+    valid = F.filter(F.transform("__datas_impl", lambda e: F.struct(start(e).alias("a"), end(e).alias("b"))), lambda x: x["a"] <= x["b"])
+    amounts = F.transform("__financiamento_outro", lambda e: F.coalesce(clean(_element_amount(e, "financiamento_outro")), F.lit(0.0)))
+    figures = {
+        "inicio": F.array_min(F.transform(valid, lambda x: x["a"])),
+        "fim": F.array_max(F.transform(valid, lambda x: x["b"])),
+        "n_lugares": F.coalesce(F.size("__geografia_impl"), F.lit(0)).cast("bigint"),
+        "financiamento_externo": F.coalesce(F.aggregate(amounts, F.lit(0.0), lambda total, x: total + x), F.lit(0.0)),
+    }
+    return parsed.withColumns(figures).drop(*[f"__{group}" for group, _ in GROUPS])
+
+
+def field_report(payloads: DataFrame, known: list[str]) -> DataFrame:
+    """Per form and top-level key: how many deliveries have it, with what kinds of value, and since when.
+
+    ``known`` are the field names the plan's tables have. Copies of a delivery count once.
+    Each delivery also gives one row without a key, which counts the form's deliveries.
+    """
+    read = payloads.select("delivery_id", "form_uid", "received_at", _object("payload").alias("m")).where(F.col("m").isNotNull())
+    kinds = F.transform(
+        F.map_entries("m"), lambda x: F.struct(x["key"].alias("campo"), F.coalesce(F.schema_of_variant(x["value"]), F.lit("VOID")).alias("kind"))
+    )
+    kinds = F.transform(kinds, lambda x: F.struct(x["campo"].alias("campo"), F.substring_index(x["kind"], "<", 1).alias("kind")))
+    once = read.select("delivery_id", "form_uid", "received_at", kinds.alias("kinds")).dropDuplicates(["delivery_id"])
+    rows = once.select("form_uid", "received_at", F.explode_outer(F.concat("kinds", F.array(F.struct(F.lit(None).cast("string").alias("campo"), F.lit("").alias("kind"))))).alias("k"))
+    kind = F.col("k.kind")
+    counts = rows.groupBy("form_uid", F.col("k.campo").alias("campo")).agg(
+        F.count(F.lit(1)).alias("n_entregas"),
+        F.count_if(kind == "STRING").alias("n_texto"),
+        F.count_if(kind.rlike(_NUMBER_TYPES)).alias("n_numero"),
+        F.count_if(kind == "ARRAY").alias("n_lista"),
+        F.count_if(kind == "VOID").alias("n_nulo"),
+        F.min("received_at").alias("primeira"),
+        F.max("received_at").alias("ultima"),
+    )
+    total = F.max(F.when(F.col("campo").isNull(), F.col("n_entregas"))).over(Window.partitionBy("form_uid"))
+    name = F.substring_index("campo", "/", -1)
+    return counts.withColumn("n_sem", total - F.col("n_entregas")).where(F.col("campo").isNotNull()).select(
+        "form_uid", "campo", "n_entregas", "n_sem", "n_texto", "n_numero", "n_lista", "n_nulo", "primeira", "ultima",
+        (F.col("campo").startswith("meta/") | name.isin(known)).alias("conhecido"),
+    )
+
+
 def child_rows(kept: DataFrame) -> DataFrame:
     """One row per element of the repeat-group arrays of kept deliveries.
 
@@ -170,16 +234,7 @@ def child_rows(kept: DataFrame) -> DataFrame:
     for p in parts[1:]:
         rows = rows.unionByName(p)
     e = F.col("__e")
-
-    def field(name):
-        return F.try_variant_get(e, f"$.{name}", "string")
-
-    def day(name):
-        text = field(name)
-        return F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
-
-    def amount(name):
-        return _amount(F.try_variant_get(e, f"$.{name}", "variant"))
+    field, day, amount = (lambda name, read=read: read(e, name) for read in (_element_text, _element_day, _element_amount))
 
     is_dates = F.col("grp") == "datas_impl"
     is_geo = F.col("grp") == "geografia_impl"
