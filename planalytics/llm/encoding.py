@@ -17,9 +17,9 @@ PLAIN = re.compile(r"([A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:
 class Encoder:
     """Encodes texts with a vocabulary file of the tokenizers library.
 
-    Words repeat, so each distinct word is encoded once and its ids are kept, up
-    to ``most_words``; then the memory starts afresh. A plain word goes straight
-    to the vocabulary's merges, anything else through the whole tokenizer.
+    Words repeat, so each distinct word is encoded once and its ids are kept. Beyond
+    ``most_words``, those that no later text had are forgotten. A plain word goes
+    straight to the vocabulary's merges, anything else through the whole tokenizer.
     """
 
     def __init__(self, path: str, most_words: int = 500_000):
@@ -41,10 +41,33 @@ class Encoder:
         self.spaced: dict[str, int] = {}  # words that follow a space
         self.other: dict[str, int] = {}  # pieces as they are
         self.ids = np.zeros(1 << 20, np.uint32)
-        self.begin = np.zeros(1 << 19, np.int64)
+        self.begin = np.zeros(self.most_words + 2, np.int64)
+        self.again = np.zeros(self.most_words + 2, bool)  # words that a later text had too
         self.endings: dict[str, list[int]] = {}  # punctuation after a word
         self.count = 0
 
+    def make_room(self) -> None:
+        """Keep only the words that a later text had, or none if those are most of them."""
+        stay = np.flatnonzero(self.again[: self.count])
+        words = [{x: i for x, i in known.items() if self.again[i]} for known in (self.spaced, self.other)]
+        ids, sizes = self.joined(stay), self.begin[stay + 1] - self.begin[stay]
+        place = (np.cumsum(self.again) - 1).tolist()
+        self.forget()
+        if len(stay) > self.most_words // 2:
+            return
+        self.spaced, self.other = ({x: place[i] for x, i in known.items()} for known in words)
+        self.ids = np.concatenate([ids, np.zeros(1 << 20, np.uint32)])
+        self.begin[1 : len(stay) + 1] = np.cumsum(sizes)
+        self.count = len(stay)
+
+    def joined(self, at: np.ndarray) -> np.ndarray:
+        """The ids of the words kept at ``at``, one after the other."""
+        begin = self.begin[at]
+        sizes = self.begin[at + 1] - begin
+        ends = np.cumsum(sizes)
+        total = int(ends[-1]) if len(ends) else 0
+        return self.ids[np.arange(total) + np.repeat(begin - ends + sizes, sizes)]
+
     def keep(self, known: dict[str, int], found: dict[str, list[int]]) -> None:
         """Store the ids of new pieces behind those known."""
         ids = np.fromiter(chain.from_iterable(found.values()), np.uint32)
@@ -53,6 +76,7 @@ class Encoder:
             self.ids = np.concatenate([self.ids, np.zeros_like(self.ids)])
         while count >= len(self.begin):
             self.begin = np.concatenate([self.begin, np.zeros_like(self.begin)])
+            self.again = np.concatenate([self.again, np.zeros_like(self.again)])
         self.ids[at : at + len(ids)] = ids
         self.begin[self.count + 1 : count + 1] = at + np.cumsum(np.fromiter(map(len, found.values()), np.int64, len(found)))
         known.update(zip(found, range(self.count, count)))
@@ -64,7 +88,11 @@ class Encoder:
         if not found:
             return None
         letters, marks = found.groups()
-        ids = [x.id for x in self.tokenizer.model.tokenize(space + letters.translate(self.spelling))]
+        if space and letters in self.spaced:
+            at = self.spaced[letters]
+            ids = self.ids[self.begin[at] : self.begin[at + 1]].tolist()
+        else:
+            ids = [x.id for x in self.tokenizer.model.tokenize(space + letters.translate(self.spelling))]
         return ids + self.marks(marks) if marks else ids
 
     def lines(self, word: str) -> list[int] | None:
@@ -115,13 +143,8 @@ class Encoder:
     def encode(self, text: str | None, end_id: int) -> np.ndarray:
         """Ids of one text (null: empty) and then ``end_id``, as unsigned 32-bit integers."""
         if self.count > self.most_words:
-            self.forget()
+            self.make_room()
+        known = self.count
         at = self.places(text) if text else np.zeros(0, np.int64)
-        begin = self.begin[at]
-        sizes = self.begin[at + 1] - begin
-        ends = np.cumsum(sizes)
-        total = int(ends[-1]) if len(ends) else 0
-        out = np.empty(total + 1, np.uint32)
-        out[:total] = self.ids[np.arange(total) + np.repeat(begin - ends + sizes, sizes)]
-        out[total] = end_id
-        return out
+        self.again[at[at < known]] = True
+        return np.append(self.joined(at), np.uint32(end_id))

@@ -11,6 +11,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from planalytics.llm import decontaminate, jobs, packing, personal_data, radix_dedup, token_planes
+from planalytics.llm.encoding import Encoder
 from planalytics.llm.storage import read_table
 
 from .helpers import ODD_TEXTS, by_id, documents, words
@@ -35,6 +36,16 @@ def test_token_files_round_trip(spark, folder, planes):
     assert [x[0] for x in got] == [0, *ends[:-1]]
 
 
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("most_words", [0, 5, 40, 500_000])
+def test_forgotten_words_are_encoded_alike(vocabulary, most_words):
+    path = jobs.vocabulary(vocabulary)
+    plain, remembering = Tokenizer.from_file(path), Encoder(path, most_words)
+    texts = [text for _, text in ODD_TEXTS if text] + ["new words, then old words", "words. words, words\nwords élan élan!", "old  words\n\n then  (new)"]
+    for text in texts * 3:
+        assert remembering.encode(text, 1).tolist() == plain.encode(text, add_special_tokens=False).ids + [1]
+
+
 def test_planes_restore_every_id():
     found = np.array([0, 1, 255, 256, 65535, 65536, 2**32 - 1, 7, 9], np.uint32)
     for kind in ("byte", "bit"):
