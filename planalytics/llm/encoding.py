@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from functools import lru_cache
 from itertools import chain
 
 import numpy as np
@@ -148,3 +149,9 @@ class Encoder:
         at = self.places(text) if text else np.zeros(0, np.int64)
         self.again[at[at < known]] = True
         return np.append(self.joined(at), np.uint32(end_id))
+
+
+@lru_cache(maxsize=1)
+def shared_encoder(path: str) -> Encoder:
+    """The encoder of a worker process: its tasks load the vocabulary once and share the memory of words."""
+    return Encoder(path)

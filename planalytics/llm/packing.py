@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from planalytics.llm.encoding import Encoder
+from planalytics.llm.encoding import shared_encoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -129,7 +129,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, limits: Li
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packer = Encoder(vocabulary), Packer(limits)
+        ids, packer = shared_encoder(vocabulary), Packer(limits)
         base = TaskContext.get().partitionId() << 33
         held: dict[int, list] = {}  # documents with ids left to place: doc_id, ids, number left
         count = 0

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planalytics.llm.encoding import Encoder
+from planalytics.llm.encoding import shared_encoder
 from planalytics.llm.storage import new_file, open_input, open_output, saved, spread
 
 MAGIC = b"IDPLANES"
@@ -140,7 +140,7 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, part, writer = Encoder(vocabulary), TaskContext.get().partitionId(), None
+        ids, part, writer = shared_encoder(vocabulary), TaskContext.get().partitionId(), None
         for batch in batches:
             for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
                 if writer is None:
