@@ -15,6 +15,14 @@ PIECE = re.compile(r"(?s).[^ ]*(?: (?=\s|\Z)[^ ]*)*")
 PLAIN = re.compile(r"([A-Za-z\xaa\xb5\xba\xc0-\xd6\xd8-\xf6\xf8-\xff]+)([!-&(-/:-@\[-`{-~]*)")
 
 
+@lru_cache(maxsize=1)
+def tokenizer(path: str):
+    """The tokenizer of a vocabulary file, loaded once by each worker process."""
+    from tokenizers import Tokenizer
+
+    return Tokenizer.from_file(path)
+
+
 class Encoder:
     """Encodes texts with a vocabulary file of the tokenizers library.
 
@@ -24,12 +32,11 @@ class Encoder:
     """
 
     def __init__(self, path: str, most_words: int = 500_000):
-        from tokenizers import Tokenizer
-
-        self.tokenizer, self.most_words = Tokenizer.from_file(path), most_words
+        self.tokenizer, self.most_words = tokenizer(path), most_words
         letters = [chr(i) for i in range(33, 256) if PLAIN.fullmatch("a" + chr(i)) or PLAIN.fullmatch(chr(i))]
         self.spelling = {ord(x): self.prepared(x) for x in letters}
         self.space = self.prepared(" a").removesuffix(self.prepared("a"))
+        self.merge = self.tokenizer.model.tokenize
         self.line_feed = self.tokenizer.encode("\n", add_special_tokens=False).ids
         self.forget()
 
@@ -89,11 +96,11 @@ class Encoder:
         if not found:
             return None
         letters, marks = found.groups()
-        if space and letters in self.spaced:
+        if space == self.space and letters in self.spaced:
             at = self.spaced[letters]
             ids = self.ids[self.begin[at] : self.begin[at + 1]].tolist()
         else:
-            ids = [x.id for x in self.tokenizer.model.tokenize(space + letters.translate(self.spelling))]
+            ids = [x.id for x in self.merge(space + letters.translate(self.spelling))]
         return ids + self.marks(marks) if marks else ids
 
     def lines(self, word: str) -> list[int] | None:
@@ -122,7 +129,7 @@ class Encoder:
 
     def marks(self, marks: str) -> list[int]:
         if marks not in self.endings:
-            self.endings[marks] = [x.id for x in self.tokenizer.model.tokenize(marks.translate(self.spelling))]
+            self.endings[marks] = [x.id for x in self.merge(marks.translate(self.spelling))]
         return self.endings[marks]
 
     def places_of_pieces(self, pieces: list[str]) -> np.ndarray:
@@ -149,9 +156,3 @@ class Encoder:
         at = self.places(text) if text else np.zeros(0, np.int64)
         self.again[at[at < known]] = True
         return np.append(self.joined(at), np.uint32(end_id))
-
-
-@lru_cache(maxsize=1)
-def shared_encoder(path: str) -> Encoder:
-    """The encoder of a worker process: its tasks load the vocabulary once and share the memory of words."""
-    return Encoder(path)
