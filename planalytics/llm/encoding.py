@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 
@@ -115,9 +115,9 @@ class Encoder:
         return ids
 
     def learn_words(self, words: list[str]) -> bool:
-        """Learn words that follow a space; False if one is empty or begins with white space."""
+        """Learn new words that follow a space; False if one is empty or begins with white space."""
         found = {}
-        for word in set(words).difference(self.spaced):
+        for word in set(words):
             ids = self.plain(word, self.space)
             if ids is None:
                 if not word or word[0].isspace():
@@ -140,12 +140,13 @@ class Encoder:
     def places(self, text: str) -> np.ndarray:
         """Where the ids of the text's pieces are kept, in order."""
         first, *rest = text.split(" ")
-        try:
-            at = np.fromiter(map(self.spaced.__getitem__, rest), np.int64, len(rest))
-        except KeyError:
-            if not self.learn_words(rest):
+        at = np.fromiter(map(self.spaced.get, rest, repeat(-1)), np.int64, len(rest))
+        new = np.flatnonzero(at < 0)
+        if len(new):
+            words = [rest[i] for i in new.tolist()]
+            if not self.learn_words(words):
                 return self.places_of_pieces(PIECE.findall(text))
-            at = np.fromiter(map(self.spaced.__getitem__, rest), np.int64, len(rest))
+            at[new] = np.fromiter(map(self.spaced.__getitem__, words), np.int64, len(words))
         return np.concatenate([self.places_of_pieces([first]), at])
 
     def encode(self, text: str | None, end_id: int) -> np.ndarray:
