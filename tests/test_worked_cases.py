@@ -184,3 +184,41 @@ def test_codes_fall_back_to_programme_code(spark):
     )
     got = {r["_index"]: r["codigo_subactividade"] for r in activity_codes(plan, choices, "PLAN").collect()}
     assert got == {1: "PLAN-Prog P-A1.1", 2: "PLAN-prog_new-A1.1", 3: "PLAN-NA-A1.1", 4: "PLAN-prog_new-ANA.1"}
+
+
+def test_expenses_go_to_category_and_funder_class(spark):
+    from planalytics.operators.funding import expense_allocation
+
+    found = spark.createDataFrame(
+        [
+            (1, "OE", 1, "nivel_central", 10.0, 20.0, 30.0, 40.0),
+            (2, "ProSaude", 1, "nivel_internacional", 1.0, 2.0, 3.0, 4.0),
+            (3, "OMS", 1, "nivel_provincial", 5.0, None, 7.0, 8.0),
+            (4, "OMS", 1, None, 5.0, 6.0, 7.0, 8.0),
+            (5, "OE, OMS", 2, "nivel_central", 5.0, 6.0, 7.0, 8.0),
+            (6, None, None, "nivel_central", 5.0, 6.0, 7.0, 8.0),
+        ],
+        "_index long, financiador string, n_financiador long, subactividade_local string, calc_custo_viagem_ajudas double, "
+        "calc_custo_viagem_terrestre double, calc_custo_contratacao_recarga double, calc_sum_viagem_passagens double",
+    )
+    cells = {i: {k: v for k, v in r.items() if k.startswith("ttd_") and v is not None} for i, r in rows(expense_allocation(found)).items()}
+    assert cells == {
+        1: {"ttd_ajudas_domesticas_oe": 10.0, "ttd_bens_combustivel_oe": 20.0, "ttd_servicos_coms_oe": 30.0, "ttd_servicos_passagens_domesticas_oe": 40.0},
+        2: {"ttd_ajudas_internacionais_prosaude": 1.0, "ttd_bens_combustivel_prosaude": 2.0, "ttd_servicos_passagens_internacionais_prosaude": 4.0},
+        3: {"ttd_ajudas_domesticas_outro": 5.0, "ttd_servicos_coms_outro": 7.0, "ttd_servicos_passagens_domesticas_outro": 8.0},
+        4: {"ttd_bens_combustivel_outro": 6.0},
+        5: {},
+        6: {},
+    }
+
+
+def test_timeline_lanes_and_widened_ends(spark, plan_folder):
+    got = rows(jobs.activity_timeline(spark, plan_folder))
+    assert {i: (r["lane"], r["lane_order"], r["min_start"], r["data_fim_corrigida"]) for i, r in got.items()} == {
+        1: ("NA (Prog P)", 1, D(2026, 1, 30), D(2026, 2, 2)),
+        2: ("NA (Prog P)", 1, D(2026, 1, 30), D(2027, 1, 4)),
+        3: ("NA (Prog P)", 1, D(2026, 1, 30), D(2026, 3, 3)),
+        4: ("NA (Prog P)", 1, D(2026, 1, 30), D(2026, 3, 11)),
+        5: ("NA (Prog Q)", 2, D(2025, 12, 20), D(2026, 1, 5)),
+        6: ("NA (Prog Q)", 2, D(2025, 12, 20), None),
+    }
