@@ -96,8 +96,13 @@ def swaps(identity_terms: dict[str, tuple[str, ...]]) -> list[tuple[int, list[tu
     return out
 
 
-def regress(rows: list[list[int]], labels: np.ndarray, changes: list[tuple[list[int], list[int]]], n: int, fairness: float, ridge: float, steps: int) -> tuple[np.ndarray, float]:
-    """Logistic regression on sets of features by Adam; ``changes`` are features lost and gained by each swap."""
+def regress(
+    rows: list[list[int]], labels: np.ndarray, shares: np.ndarray, changes: list[tuple[list[int], list[int]]], change_shares: np.ndarray, n: int, fairness: float, ridge: float, steps: int
+) -> tuple[np.ndarray, float]:
+    """Logistic regression on sets of features by Adam; ``changes`` are features lost and gained by each swap.
+
+    Each row and each change counts by its share; either kind of shares adds up to 1.
+    """
 
     def flat(sets: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
         return np.repeat(np.arange(len(sets)), [len(x) for x in sets]), np.array([i for x in sets for i in x], np.int64)
@@ -107,11 +112,11 @@ def regress(rows: list[list[int]], labels: np.ndarray, changes: list[tuple[list[
     weights, moments = np.zeros(n + 1), np.zeros((2, n + 1))
     for t in range(1, steps + 1):
         score = weights[n] + np.bincount(at, weights[feature], len(rows))
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) / len(rows)
+        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - labels) * shares
         slope = np.append(np.bincount(feature, error[at], n) + ridge * weights[:n], error.sum())
         if changes:
             shift = np.bincount(gained[0], weights[gained[1]], len(changes)) - np.bincount(lost[0], weights[lost[1]], len(changes))
-            pull = 2 * fairness * shift / len(changes)
+            pull = 2 * fairness * shift * change_shares
             slope[:n] += np.bincount(gained[1], pull[gained[0]], n) - np.bincount(lost[1], pull[lost[0]], n)
         moments[0] = 0.9 * moments[0] + 0.1 * slope
         moments[1] = 0.99 * moments[1] + 0.01 * slope**2
@@ -119,9 +124,19 @@ def regress(rows: list[list[int]], labels: np.ndarray, changes: list[tuple[list[
     return weights[:n], float(weights[n])
 
 
-def fit(examples: DataFrame, folder: str, fairness: float = 1.0, ridge: float = 1e-4, steps: int = 400, identity_terms: dict[str, tuple[str, ...]] = IDENTITY_TERMS) -> Model:
+def fit(
+    examples: DataFrame,
+    folder: str,
+    fairness: float = 1.0,
+    ridge: float = 1e-4,
+    steps: int = 400,
+    identity_terms: dict[str, tuple[str, ...]] = IDENTITY_TERMS,
+    stands_for: tuple[float, float] = (1.0, 1.0),
+) -> Model:
     """Fit a model to labelled texts (text, label 0 or 1). The caller bounds their number.
 
+    ``stands_for`` tells how many labelled texts an example of label 0 and one of label 1 stand
+    for, so that scores follow the share of toxic texts among all, not among the examples.
     With examples of one label only, every text gets that label's rate, and 0 without any.
     """
     examples = saved(examples.where("label is not null").select("text", F.col("label").cast("long")), f"{folder}/examples")
@@ -144,14 +159,17 @@ def fit(examples: DataFrame, folder: str, fairness: float = 1.0, ridge: float =
     seen = examples.mapInArrow(reduce, "label long, features array<long>, named array<long>").toArrow()
     labels, rows = seen["label"].to_numpy().astype(float), seen["features"].to_pylist()
     place = {x: i for i, x in enumerate(chosen.tolist())}
-    changes = []
-    for named in seen["named"].to_pylist():
+    weights = np.where(labels == 1, stands_for[1], stands_for[0])
+    changes, change_weights = [], []
+    for named, weight in zip(seen["named"].to_pylist(), weights):
         for k in named:
             changes += [([place[x] for x in lost if x in place], [place[x] for x in gained if x in place]) for lost, gained in terms[k][1]]
-    rate = (labels.sum() + 1e-3) / (len(labels) + 2e-3) if labels.sum() else 1e-3
+            change_weights += [weight] * len(terms[k][1])
+    rate = (weights @ labels + 1e-3) / (weights.sum() + 2e-3) if labels.sum() else 1e-3
     if not len(chosen):
         return Model(chosen, np.zeros(0), float(np.log(rate / (1 - rate))))
-    return Model(chosen, *regress(rows, labels, changes, len(chosen), fairness, ridge, steps))
+    change_shares = np.array(change_weights) / max(sum(change_weights), 1e-9)
+    return Model(chosen, *regress(rows, labels, weights / weights.sum(), changes, change_shares, len(chosen), fairness, ridge, steps))
 
 
 def score(docs: DataFrame, model: Model) -> DataFrame:
@@ -183,9 +201,12 @@ def fit_documents(docs: DataFrame, labels: DataFrame, folder: str, most_examples
     """Fit a model to labelled documents outside the held-out fold.
 
     At most ``most_examples`` are taken, half of them of each label, in the order of a hash
-    of the id; so the table of ids sent to all tasks is bounded too.
+    of the id; so the table of ids sent to all tasks is bounded too. Each example counts for
+    the labelled documents of its label that it stands for.
     """
     known = labels.where(~held_out(F.col("doc_id")) & F.col("doc_id").isNotNull()).select("doc_id", F.col("toxic").alias("label"))
-    half = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_examples // 2)
+    most = most_examples // 2
+    half = lambda label: known.where(F.col("label") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(most)
+    sizes = dict(known.groupBy("label").count().collect())
     chosen = saved(half(1).unionAll(half(0)), f"{folder}/chosen")
-    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), folder)
+    return fit(docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "label"), folder, stands_for=tuple(max(1.0, sizes.get(x, 0) / most) for x in (0, 1)))

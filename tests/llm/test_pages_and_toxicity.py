@@ -99,3 +99,14 @@ def test_few_or_no_labels(spark, folder):
     assert all(x["score"] < 0.5 for x in toxicity.score(docs, toxicity.fit_documents(docs, none, f"{folder}/a")).collect())
     one = spark.createDataFrame([(1, 0), (2, None), (None, 1)], "doc_id long, toxic int")
     assert all(x["score"] < 0.5 for x in toxicity.score(docs, toxicity.fit_documents(docs, one, f"{folder}/b")).collect())
+
+
+def test_bounded_examples_keep_the_share_of_toxic_documents(spark, folder):
+    """Made-up documents, a tenth of them toxic; the word "meh" stands in half of those and in a tenth of the others."""
+    rng = random.Random(3)
+    rows = [(i, int(i % 10 == 0), rng.random() < (0.5 if i % 10 == 0 else 0.1)) for i in range(6000)]
+    docs = documents(spark, [(i, " ".join(rng.sample(["one", "two", "three", "four"], 3) + ["meh"] * weak)) for i, _, weak in rows])
+    labels = spark.createDataFrame([x[:2] for x in rows], "doc_id long, toxic int")
+    got = by_id(toxicity.score(docs, toxicity.fit_documents(docs, labels, folder, most_examples=600)))
+    assert abs(sum(x["score"] for x in got.values()) / len(rows) - 0.1) < 0.03
+    assert all(0.2 < got[i]["score"] < 0.5 for i, _, weak in rows if weak)
