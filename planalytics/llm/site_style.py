@@ -10,6 +10,7 @@ low importance are cut from each page, and the text left is the result.
 
 from __future__ import annotations
 
+import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
@@ -127,38 +128,38 @@ def host(url: F.Column) -> F.Column:
 
 
 def nodes(pages: DataFrame) -> DataFrame:
-    """Per page and node of its style tree: the role that markup declares, and hashes of content and presentation."""
+    """Per page and node of its style tree: the role that markup declares, and hashes of the page's text, the node's content and its presentation."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html")):
                 page, found = Page(html.as_py() or ""), {}
+                whole = hashlib.blake2b("\n".join(text for _, text in page.blocks).encode("utf-8", "replace"), digest_size=8).hexdigest()
                 for inside, text in page.blocks:
                     for node in dict.fromkeys(inside):
                         found.setdefault(node, []).append(text)
-                rows += [(site, path, role, "\n".join(x), " ".join(page.below.get(path, ()))) for (path, role), x in found.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*rows) if rows else [[]] * 5)], ["host", "path", "role", "content", "style"])
+                rows += [(site, path, role, whole, "\n".join(x), " ".join(page.below.get(path, ()))) for (path, role), x in found.items()]
+            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*rows) if rows else [[]] * 6)], ["host", "path", "role", "page", "content", "style"])
 
-    found = pages.mapInArrow(read, "host string, path string, role string, content string, style string")
-    return found.select("host", "path", "role", F.xxhash64("content").alias("content"), F.xxhash64("style").alias("style"))
+    found = pages.mapInArrow(read, "host string, path string, role string, page string, content string, style string")
+    return found.select("host", "path", "role", "page", F.xxhash64("content").alias("content"), F.xxhash64("style").alias("style"))
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
     """Importance from 0 to 1 of nodes (host, path, role), from the entropies over the host's pages.
 
+    Pages of equal text count once, so copies of an article don't make it look like a menu.
     Nodes on fewer than PRIOR_PAGES pages are left out: too little is known to cut them.
     """
-    seen = nodes(pages)
     node = ["host", "path", "role"]
-    part = None
-    for feature in ("content", "style"):
-        counts = seen.groupBy(*node, feature).agg(F.count("*").alias("n"))
-        entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-        spread = counts.groupBy(*node).agg(F.sum("n").alias("pages"), (entropy / F.log(F.greatest(F.sum("n"), F.lit(2)))).alias(feature))
-        part = spread if part is None else part.join(spread.drop("pages"), node)
-    mixed = F.lit(CONTENT_WEIGHT) * F.col("content") + F.lit(1 - CONTENT_WEIGHT) * F.col("style")
-    steady = (F.col("pages") * mixed + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
+    seen = nodes(pages).dropDuplicates([*node, "page"]).select(*node, F.expr("stack(2, 'content', content, 'style', style) as (feature, value)"))
+    counts = seen.groupBy(*node, "feature", "value").agg(F.count("*").alias("n"))
+    entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
+    spread = counts.groupBy(*node, "feature").agg(F.sum("n").alias("pages"), (entropy / F.log(F.greatest(F.sum("n"), F.lit(2)))).alias("spread"))
+    weight = F.when(F.col("feature") == "content", CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
+    part = spread.groupBy(*node).agg(F.max("pages").alias("pages"), F.sum(weight * F.col("spread")).alias("mixed"))
+    steady = (F.col("pages") * F.col("mixed") + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
     return part.where(F.col("pages") >= PRIOR_PAGES).select(*node, steady.alias("importance"))
 
 

@@ -64,6 +64,19 @@ def test_repeated_branches_go(spark, folder):
     assert site_style.extract_text(spark.createDataFrame([], PAGES), f"{folder}/none").collect() == []
 
 
+def texts(spark, folder, pages: list[str]) -> list[str]:
+    """Main texts of pages of one host."""
+    rows = [(i, f"http://site.example/{i}", x) for i, x in enumerate(pages)]
+    got = by_id(site_style.extract_text(spark.createDataFrame(rows, PAGES), folder), "page_id")
+    return [got[i]["text"] for i in range(len(pages))]
+
+
+def test_copies_of_a_page_count_once(spark, folder):
+    page = "<html><body><div class='x1'>Home</div><div class='x2'><p>Story {}</div></body>"
+    stories = [*range(40), *[7] * 900]
+    assert texts(spark, folder, [page.format(i) for i in stories]) == [f"Story {i}" for i in stories]
+
+
 def auc(rows: list[tuple[float, int]]) -> float:
     good, bad = [s for s, y in rows if y], [s for s, y in rows if not y]
     return sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / (len(good) * len(bad))
