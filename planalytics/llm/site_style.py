@@ -166,19 +166,19 @@ def style_tree(pages: DataFrame) -> DataFrame:
 def main_text(blocks: list[tuple[tuple[tuple[str, str], ...], str]], importance: dict[tuple[str, str], float]) -> str:
     """The blocks whose branches all matter, one a line.
 
-    Within a declared article, a branch is measured against the article: it is cut only if
-    it repeats from page to page much more than the article does.
+    Within a declared article only what is declared to be beside it goes: its headings and
+    captions may well repeat from page to page.
     """
     kept = []
     for inside, text in blocks:
-        article = next((importance.get(x, 1.0) for x in inside if x[1] == "main"), None)
+        article = any(role == "main" for _, role in inside)
         matters = True
         for node in inside:
             value = importance.get(node, 1.0)
             if node[1] == "aside":
                 value *= ASIDE_WEIGHT
-            elif article is not None:
-                value = value / max(article, 1e-9) if node[1] == "main" else 1.0
+            elif article:
+                value = 1.0
             matters = matters and value >= LEAST_IMPORTANCE
         if matters:
             kept.append(text)

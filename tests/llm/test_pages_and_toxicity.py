@@ -77,6 +77,11 @@ def test_copies_of_a_page_count_once(spark, folder):
     assert texts(spark, folder, [page.format(i) for i in stories]) == [f"Story {i}" for i in stories]
 
 
+def test_recurring_parts_of_an_article_stay(spark, folder):
+    page = "<body><div class='x1'>Home</div><article><h2>Ingredients</h2><ul><li>Salt<li>{0} eggs</ul><p>Dish {0}</p><div class='comments'>Yum {0}</div></article></body>"
+    assert texts(spark, folder, [page.format(i) for i in range(60)]) == [f"Ingredients\nSalt\n{i} eggs\nDish {i}" for i in range(60)]
+
+
 def auc(rows: list[tuple[float, int]]) -> float:
     good, bad = [s for s, y in rows if y], [s for s, y in rows if not y]
     return sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / (len(good) * len(bad))
