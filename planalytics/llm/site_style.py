@@ -30,6 +30,8 @@ ROOTS = frozenset(["html", "body"])
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that never hold text for readers.
 SILENT = frozenset("head script style template noscript title textarea select button iframe object svg math canvas audio video".split())
+#: Elements that a head may hold; any other one, or text, ends it.
+HEAD_TAGS = frozenset("head base basefont bgsound link meta noframes noscript script style template title".split())
 #: Tags, and words in classes, ids and roles, that declare something other than the article.
 ASIDE_TAGS = frozenset("nav footer aside form dialog menu".split())
 ASIDE_WORDS = frozenset(
@@ -74,6 +76,10 @@ class Page(HTMLParser):
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag == "body":
+            self.end_open(frozenset(["head"]), frozenset())
+        elif self.open[-1][0] == "head" and tag not in HEAD_TAGS:
+            self.cut(len(self.open) - 1)
         if tag in BLOCKS:
             self.end_block()
             self.end_open(frozenset(["p"]), PARAGRAPH_SCOPE)
@@ -118,6 +124,8 @@ class Page(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1][0] == "head" and data.strip():
+            self.cut(len(self.open) - 1)
         if not self.silent:
             self.text.append(data)
 

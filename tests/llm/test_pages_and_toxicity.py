@@ -82,6 +82,12 @@ def test_recurring_parts_of_an_article_stay(spark, folder):
     assert texts(spark, folder, [page.format(i) for i in range(60)]) == [f"Ingredients\nSalt\n{i} eggs\nDish {i}" for i in range(60)]
 
 
+def test_head_without_end_tag(spark, folder):
+    head = "<html><head><title>T</title><noscript><img src=x></noscript><meta charset=utf-8>"
+    starts = ["<body><p>", "<p>", "<article>", "", "</head><body>", "<noscript><link><body>"]
+    assert texts(spark, folder, [f"{head}{x}Story" for x in starts]) == ["Story"] * len(starts)
+
+
 def auc(rows: list[tuple[float, int]]) -> float:
     good, bad = [s for s, y in rows if y], [s for s, y in rows if not y]
     return sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / (len(good) * len(bad))
