@@ -3,9 +3,12 @@
 The DOMs of a host's pages are merged: elements with the same path of tags and classes are
 one node. A node matters as far as it differs from page to page, measured by the entropy of
 its content and of its presentation (the tags below it). Menus, adverts and footers come from a
-small stock and score low; articles score near 1. On a site with few pages entropy says little, so
-what the markup itself declares (nav, footer, article, class="ad", ...) weighs in. Branches of
-low importance are cut from each page, and the text left is the result.
+small stock and score low; articles score near 1. Branches of low importance are cut from each
+page, and the text left is the result.
+
+What the markup itself declares comes first. Where a page declares its article, all of that
+stays, and what is declared to be beside it (nav, footer, class="ad", ...) goes. On other pages such a
+branch needs a clearly higher importance to stay, and goes if too few pages have it to tell.
 """
 
 from __future__ import annotations
@@ -14,6 +17,7 @@ import hashlib
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -40,39 +44,59 @@ ASIDE_WORDS = frozenset(
     "sponsor sponsored subscribe toolbar widget contentinfo complementary search".split()
 )
 MAIN_TAGS = frozenset(["article", "main"])
+#: An article that lies in one of these, or has one of these words, is the page's own only if there is no other.
+APART_TAGS = ASIDE_TAGS - {"form"}
+COMMENT_WORDS = frozenset(["comment", "comments"])
 #: Open elements that the start of another ends.
 ENDS = {
     "li": frozenset(["li"]), "dt": frozenset(["dt", "dd"]), "dd": frozenset(["dt", "dd"]), "tr": frozenset(["tr", "td", "th"]),
     "td": frozenset(["td", "th"]), "th": frozenset(["td", "th"]), "option": frozenset(["option"]),
 }
-#: Weight of content against presentation, and of what markup declares to be beside the article.
+#: Weight of content against presentation, and of what markup declares to be beside the article: only
+#: such a branch whose content differs on nearly every page stays.
 CONTENT_WEIGHT = 0.9
-ASIDE_WEIGHT = 0.4
-#: So many pages' worth of full importance is assumed for every node before any is seen.
+ASIDE_WEIGHT = 0.7
+#: So many pages' worth of importance is assumed for every node before any is seen: full, or none if declared aside.
 PRIOR_PAGES = 8
 LEAST_IMPORTANCE = 0.5
 PARAGRAPH_SCOPE = frozenset("article aside blockquote body div footer header li main nav section table td th".split())
 
 
+class Element(NamedTuple):
+    """An element of a page: ``up`` is its parent's number, ``aside`` whether markup declares it to be beside the article."""
+
+    tag: str
+    path: str
+    up: int
+    aside: bool
+    in_main: bool
+
+
 class Page(HTMLParser):
-    """Text blocks of a page, each with the nodes (paths) that it lies in."""
+    """Text blocks of a page, each with the nodes (path, role) that decide about it.
+
+    A block of the declared article has no nodes, and one declared to be beside that article has None.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, str, str]] = [("", "", "")]  # tag, path, role
-        self.blocks: list[tuple[tuple[tuple[str, str], ...], str]] = []
+        self.elements = [Element("", "", 0, False, False)]
+        self.open: list[tuple[str, int]] = [("", 0)]  # tag, number of the element
+        self.articles: list[tuple[int, bool]] = []  # number, whether it is a comment
+        self.found: list[tuple[int, str]] = []  # number of the element around a block, text
         self.below: dict[str, list[str]] = {}
         self.text: list[str] = []
         self.silent = 0
         self.feed(html)
         self.close()
         self.end_block()
+        self.blocks = self.placed()
 
     def end_block(self) -> None:
         if self.text:
             text = " ".join("".join(self.text).split())
             if text:
-                self.blocks.append((tuple((path, role) for tag, path, role in self.open[1:] if tag in BLOCKS and tag not in ROOTS), text))
+                self.found.append((next((k for tag, k in reversed(self.open) if tag in BLOCKS), 0), text))
             self.text = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -87,19 +111,22 @@ class Page(HTMLParser):
                 self.end_open(ENDS[tag], frozenset("ul ol dl table".split()))
         elif tag == "br":
             self.text.append(" ")
-        self.below.setdefault(self.open[-1][1], []).append(tag)
+        up = self.open[-1][1]
+        above = self.elements[up]
+        self.below.setdefault(above.path, []).append(tag)
         if tag in VOID:
             return
         own = dict(attrs)
         named = " ".join(filter(None, (own.get("class"), own.get("id"), own.get("role")))).lower()
         words = set(re.findall(r"[a-z]+", named))
-        above = self.open[-1][2]
-        if tag in ASIDE_TAGS or words & ASIDE_WORDS or (tag == "header" and above != "main"):
-            role = "aside"
-        else:
-            role = "main" if tag in MAIN_TAGS or "main" in words and above != "aside" else above
+        main = tag in MAIN_TAGS or (own.get("role") or "").lower() == "main"
+        aside = not main and tag not in ROOTS and (tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or (tag == "header" and not above.in_main))
         kind = ".".join([tag, *sorted((own.get("class") or "").split())])
-        self.open.append((tag, f"{self.open[-1][1]}/{kind}" if tag in BLOCKS else self.open[-1][1], role))
+        k = len(self.elements)
+        self.elements.append(Element(tag, f"{above.path}/{kind}" if tag in BLOCKS else above.path, up, aside, main or above.in_main or ("main" in words and not aside)))
+        self.open.append((tag, k))
+        if main:
+            self.articles.append((k, bool(words & COMMENT_WORDS)))
         self.silent += tag in SILENT
 
     def end_open(self, tags: frozenset[str], scope: frozenset[str]) -> None:
@@ -130,6 +157,41 @@ class Page(HTMLParser):
             self.text.append(data)
 
 
+    def around(self, k: int) -> Iterator[int]:
+        """Numbers of the elements that hold element ``k``, from the inside."""
+        while k := self.elements[k].up:
+            yield k
+
+    def placed(self) -> list[tuple[tuple[tuple[str, str], ...] | None, str]]:
+        """The blocks with their nodes. What holds the declared article is never beside it."""
+        own, others = [], []
+        for k, comment in self.articles:
+            tags = {self.elements[x].tag for x in self.around(k)}
+            if "article" not in tags:
+                (others if comment or tags & APART_TAGS else own).append(k)
+        articles = set(own or others)
+        holders = {x for k in articles for x in self.around(k)}
+        roles = [""]
+        for k, x in enumerate(self.elements[1:], 1):
+            above = roles[x.up]
+            if k in articles:
+                roles.append("main")
+            elif (x.aside and k not in holders) or (above == "aside" and self.elements[x.up].tag not in BLOCKS):
+                roles.append("aside")
+            else:
+                roles.append("in aside" if above == "aside" else above)
+        blocks = []
+        for k, text in self.found:
+            if roles[k] == "main":
+                blocks.append(((), text))
+            elif own and roles[k]:
+                blocks.append((None, text))
+            else:
+                inside = [x for x in (k, *self.around(k)) if x and self.elements[x].tag in BLOCKS and self.elements[x].tag not in ROOTS]
+                blocks.append((tuple((self.elements[x].path, roles[x]) for x in reversed(inside)), text))
+        return blocks
+
+
 def host(url: F.Column) -> F.Column:
     """Host of a URL in lower case, without user and port; empty if there is none."""
     return F.coalesce(F.lower(F.regexp_extract(url, r"^(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)", 1)), F.lit(""))
@@ -145,7 +207,7 @@ def nodes(pages: DataFrame) -> DataFrame:
                 page, found = Page(html.as_py() or ""), {}
                 whole = hashlib.blake2b("\n".join(text for _, text in page.blocks).encode("utf-8", "replace"), digest_size=8).hexdigest()
                 for inside, text in page.blocks:
-                    for node in dict.fromkeys(inside):
+                    for node in dict.fromkeys(inside or ()):
                         found.setdefault(node, []).append(text)
                 rows += [(site, path, role, whole, "\n".join(x), " ".join(page.below.get(path, ()))) for (path, role), x in found.items()]
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*rows) if rows else [[]] * 6)], ["host", "path", "role", "page", "content", "style"])
@@ -158,7 +220,7 @@ def style_tree(pages: DataFrame) -> DataFrame:
     """Importance from 0 to 1 of nodes (host, path, role), from the entropies over the host's pages.
 
     Pages of equal text count once, so copies of an article don't make it look like a menu.
-    Nodes on fewer than PRIOR_PAGES pages are left out: too little is known to cut them.
+    Nodes on fewer than PRIOR_PAGES pages are left out: too little is known, and markup alone decides.
     """
     node = ["host", "path", "role"]
     seen = nodes(pages).dropDuplicates([*node, "page"]).select(*node, F.expr("stack(2, 'content', content, 'style', style) as (feature, value)"))
@@ -167,30 +229,20 @@ def style_tree(pages: DataFrame) -> DataFrame:
     spread = counts.groupBy(*node, "feature").agg(F.sum("n").alias("pages"), (entropy / F.log(F.greatest(F.sum("n"), F.lit(2)))).alias("spread"))
     weight = F.when(F.col("feature") == "content", CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
     part = spread.groupBy(*node).agg(F.max("pages").alias("pages"), F.sum(weight * F.col("spread")).alias("mixed"))
-    steady = (F.col("pages") * F.col("mixed") + PRIOR_PAGES) / (F.col("pages") + PRIOR_PAGES)
+    assumed = F.when(F.col("role") == "aside", 0).otherwise(PRIOR_PAGES)
+    steady = (F.col("pages") * F.col("mixed") + assumed) / (F.col("pages") + PRIOR_PAGES)
     return part.where(F.col("pages") >= PRIOR_PAGES).select(*node, steady.alias("importance"))
 
 
-def main_text(blocks: list[tuple[tuple[tuple[str, str], ...], str]], importance: dict[tuple[str, str], float]) -> str:
-    """The blocks whose branches all matter, one a line.
+def main_text(blocks: list[tuple[tuple[tuple[str, str], ...] | None, str]], importance: dict[tuple[str, str], float]) -> str:
+    """The declared article's blocks and those whose branches all matter, one a line."""
 
-    Within a declared article only what is declared to be beside it goes: its headings and
-    captions may well repeat from page to page.
-    """
-    kept = []
-    for inside, text in blocks:
-        article = any(role == "main" for _, role in inside)
-        matters = True
-        for node in inside:
-            value = importance.get(node, 1.0)
-            if node[1] == "aside":
-                value *= ASIDE_WEIGHT
-            elif article:
-                value = 1.0
-            matters = matters and value >= LEAST_IMPORTANCE
-        if matters:
-            kept.append(text)
-    return "\n".join(kept)
+    def matters(node: tuple[str, str]) -> bool:
+        if node[1] == "aside":
+            return importance.get(node, 0.0) * ASIDE_WEIGHT >= LEAST_IMPORTANCE
+        return importance.get(node, 1.0) >= LEAST_IMPORTANCE
+
+    return "\n".join(text for inside, text in blocks if inside is not None and all(map(matters, inside)))
 
 
 def extract_text(pages: DataFrame, folder: str) -> DataFrame:

@@ -88,6 +88,16 @@ def test_head_without_end_tag(spark, folder):
     assert texts(spark, folder, [f"{head}{x}Story" for x in starts]) == ["Story"] * len(starts)
 
 
+def test_words_in_classes_do_not_cut_an_article(spark, folder):
+    wrapped = "<div class='content-sidebar-wrap'><div class='ad'>Buy {0}</div><main><p>Story {0}</main></div><footer>f</footer>"
+    inherited = "<body class='right-sidebar'><div><article><p>Story {0}</article></div><div id='comments'><article class='comment'>Yum {0}</article></div>"
+    tagged = "<body class='search'><form><article class='tag-social'><p>Story {0}</article></form><nav>Home</nav>"
+    pages = [x.format(i) for i, x in enumerate([wrapped, inherited, tagged])]
+    assert texts(spark, f"{folder}/few", pages) == [f"Story {i}" for i in range(3)]
+    undeclared = "<body class='right-sidebar'><div class='social-story'><p>Story {0}</div><div class='social-links'><p>Share</div>"
+    assert texts(spark, f"{folder}/many", [undeclared.format(i) for i in range(60)]) == [f"Story {i}" for i in range(60)]
+
+
 def auc(rows: list[tuple[float, int]]) -> float:
     good, bad = [s for s, y in rows if y], [s for s, y in rows if not y]
     return sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / (len(good) * len(bad))
