@@ -1,7 +1,8 @@
 """Personal data in texts: patterns propose spans, checksums confirm them, words nearby adjust the score.
 
 Email addresses, IP addresses, payment cards (Luhn) and international phone numbers are
-certain enough by their form. A bank account number (IBAN) must pass its mod-97 check. A phone
+certain enough by their form. A bank account number (IBAN) must have its country's length and pass its
+mod-97 check. A phone
 number without a country code looks like many other numbers: it starts with a low score and
 counts only if a word such as "phone" stands shortly before it.
 """
@@ -27,6 +28,17 @@ IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])")
+#: Length of bank account numbers by country, without spaces.
+IBAN_LENGTHS = {
+    country: n
+    for n, countries in {
+        15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+        22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+        26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA",
+        30: "JO KW MU YE", 31: "MT SC", 32: "LC", 33: "RU",
+    }.items()
+    for country in countries.split()
+}
 LOCAL_PHONE = re.compile(r"(?<![0-9+./-])(?:\([0-9]{2,4}\)|[0-9]{2,4})[ -][0-9]{3,4}[ -][0-9]{3,4}(?![0-9]|[./-][0-9])")
 #: Words that speak for a phone number, looked for in so many characters before it.
 PHONE_WORDS = re.compile(r"(?i)\b(?:phone|telephone|tel|mobile|cell|call|fax|whatsapp|telefon|teléfono|téléphone|handy|móvil|portable)\b")
@@ -48,6 +60,24 @@ def mod97(account: str) -> bool:
     return 15 <= len(account) <= 34 and int("".join(str(int(x, 36)) for x in account[4:] + account[:4])) % 97 == 1
 
 
+def accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Spans of valid bank accounts.
+
+    Upper-case words after an account look like more of it, so it may end after any group: where
+    its country's length is reached or, for a country not listed, at the last end that passes.
+    """
+    at = 0
+    while found := IBAN.search(text, at):
+        start, at = found.start(), found.start() + 4
+        ends = [found.end(), *(k for k in range(found.end() - 1, at, -1) if text[k] == " ")]
+        for end in ends:
+            length = end - start - text.count(" ", start, end)
+            if length == IBAN_LENGTHS.get(text[start : start + 2], length) and mod97(text[start:end]):
+                yield start, end
+                at = end
+                break
+
+
 def emails(text: str) -> Iterator[tuple[int, int]]:
     """Spans of addresses: from each @, back over the local part and on over the domain."""
     reached, at = 0, text.find("@")
@@ -76,7 +106,7 @@ def more_spans(text: str, base: list[tuple[str, int, int]]) -> list[tuple[str, i
     """Bank accounts, and phone numbers without a country code that words nearby speak for, outside ``base``."""
     if not DIGIT.search(text):
         return []
-    found = [("iban", *x.span()) for x in IBAN.finditer(text) if mod97(x[0])]
+    found = [("iban", *x) for x in accounts(text)]
     for x in LOCAL_PHONE.finditer(text):
         score = LOCAL_PHONE_SCORE + CONTEXT_SCORE * bool(PHONE_WORDS.search(text[max(0, x.start() - CONTEXT_CHARS) : x.start()]))
         if score >= LEAST_SCORE:

@@ -131,6 +131,7 @@ PRIVATE = [
     "Call +44 (20) 7946.0958 or +1 or ++49 30 1234567- now",
     "IBAN GB82 WEST 1234 5698 7654 32 and DE89370400440532013000, not GB83 WEST 1234 5698 7654 32",
     "My phone is 555 123 4567. Among the many other things on a long list there is part 555 123 4567.",
+    "BE68 5390 0754 7034 BIC GKCCBEBB, AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00 EUR, REF1 AB12 CDEF BE68539007547034 OK",
 ]
 
 
@@ -158,3 +159,5 @@ def test_personal_data(spark, small):
         assert {f"{k}:{a}:{b}" for k, a, b in base} <= set(got[i]["spans"].split(",")) | ({""} if not base else set())
     assert got[4]["spans"] == "iban:5:32,iban:37:59"
     assert got[5]["spans"] == "phone:12:24"
+    found = [PRIVATE[6][int(a) : int(b)] for _, a, b in (x.split(":") for x in got[6]["spans"].split(","))]
+    assert found == ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "DE89 3704 0044 0532 0130 00", "BE68539007547034"]
