@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from planalytics.llm import decontaminate, minhash_join, packing, personal_data, radix_dedup, sharding, site_style, token_planes, toxicity, warc_archive
+from planalytics.llm import decontaminate, minhash_join, packing, personal_data, radix_dedup, secret_scan, sharding, site_style, token_planes, toxicity, warc_archive
 from planalytics.llm.storage import read_table
 from planalytics.session import run_folder
 
@@ -74,3 +74,12 @@ def byte_shards(spark: SparkSession, folder: str) -> DataFrame:
     found = sharding.shard_by_bytes(read_table(spark, folder, "documents"), run_folder(spark, "byte_shards"))
     columns = ["doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")]
     return found.select(*columns)
+
+
+def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
+    """Secrets in all documents: counts and SHA-256 of those that their form settles, and the spans of all."""
+    found = secret_scan.find_secrets(read_table(spark, folder, "documents"))
+    of_kind = lambda kind: F.size(F.filter("spans", lambda x: x["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    settled = F.filter("spans", lambda x: x["kind"] != "literal")
+    digest = F.sha2(secret_scan.listed(settled), 256).alias("base_sha256")
+    return found.select("doc_id", *map(of_kind, secret_scan.KINDS[:3]), digest, secret_scan.listed(F.col("spans")).alias("spans"))

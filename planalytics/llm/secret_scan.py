@@ -30,7 +30,8 @@ HEX = re.compile(r"[0-9a-f]{24,}")
 #: A name, quoted or not, up to the value assigned to it; a type may stand between. Comparisons don't match.
 NAME = re.compile(r"""(?<![\w$.-])([A-Za-z_$][\w$.-]*+)["']?[ \t]*+(?::[ \t]*+[A-Za-z_][\w.<>\[\]]*+[ \t]*+(?==))?(?:=>|:=|[=:](?![=:]))[ \t]*+""")
 QUOTED = re.compile(r""""((?:[^"\\\n]|\\.)*+)"|'((?:[^'\\\n]|\\.)*+)'|`([^`\n]*+)`""")
-BARE = re.compile(r"""[^\s"'`,;<>(){}\[\]]++(?!\()""")
+#: An unquoted value ends before a further assignment; equals signs may pad its end.
+BARE = re.compile(r"""(?:[^\s"'`,;<>(){}\[\]=:]|=(?=[=\s]|\Z))++(?!\()""")
 #: What joins parts of one value: a plus sign, or nothing between quoted parts.
 GLUE = re.compile(r"""[ \t]*+\+\s*+|[ \t]++(?=["'])""")
 
