@@ -96,7 +96,7 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     """Spans that their form and checksum settle, by kind and place."""
     found = [("email", *x) for x in emails(text)] if "@" in text else []
     if DIGIT.search(text):
-        found += [("ip", *x.span()) for x in IP.finditer(text) if all(len(y.lstrip("0")) <= 3 and int(y) <= 255 for y in x[0].split("."))]
+        found += [("ip", *x.span()) for x in IP.finditer(text) if all(len(y) <= 3 and int(y or 0) <= 255 for y in (z.lstrip("0") for z in x[0].split(".")))]
         found += [("card", *x.span()) for x in CARD.finditer(text) if 16 <= len(y := digits(x[0])) <= 19 and luhn(y)]
         found += [("phone", *x.span()) for x in PHONE.finditer(text) if 8 <= len(digits(x[0])) <= 15] if "+" in text else []
     return found
