@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from planalytics.llm.storage import saved
+from planalytics.llm.storage import row_key, saved
 from planalytics.llm.words import mix, scan, slices
 
 WINDOW_WORDS = 13
@@ -161,3 +161,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, folder: str, size: int
     tainted = (F.col("n_hit") > 0) & (words_per_hit * F.col("n_hit") >= F.col("n_words"))
     digest = F.sha2(F.array_join("items", ",").cast("binary"), 256)
     return told.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), digest.alias("items_sha256"), tainted.alias("contaminated"))
+
+
+def without_contaminated(docs: DataFrame, benchmark: DataFrame, folder: str) -> DataFrame:
+    """The rows of ``docs`` that no benchmark passage contaminates; all columns stay.
+
+    Documents are told apart by id and text, as ids may repeat or be missing.
+    """
+    found = contamination(docs.select(row_key().alias("doc_id"), "text"), benchmark, folder)
+    tainted = saved(found.where("contaminated").select(F.col("doc_id").alias("key")).distinct(), f"{folder}/tainted")
+    return docs.join(tainted, row_key() == F.col("key"), "left_anti")

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from planalytics.llm.components import components
-from planalytics.llm.storage import saved
+from planalytics.llm.storage import row_key, saved
 from planalytics.llm.words import mix, scan, slices, windows
 
 #: Texts, and n-grams, that a block of a bucket holds on average at most.
@@ -250,8 +250,12 @@ def with_digest(texts: DataFrame) -> DataFrame:
 def one_of_each(docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each class of near-duplicates, that with the smallest id; all columns stay.
 
-    Rows without an id stay.
+    Ids may repeat or be missing: documents are told apart by id and text, and a missing id
+    counts as the largest. Rows that repeat both stay or go together.
     """
-    found = near_duplicates(docs, folder)
-    others = saved(found.where("doc_id != class_id").select("doc_id").distinct(), f"{folder}/others")
-    return docs.join(others, "doc_id", "left_anti")
+    found = near_duplicates(docs.select(row_key().alias("doc_id"), "text"), folder).where("n_links > 0").select(F.col("doc_id").alias("key"), "class_id").distinct()
+    ids = docs.select(row_key().alias("key"), F.col("doc_id").alias("id"))
+    linked = saved(found.join(ids, "key"), f"{folder}/linked")
+    first = linked.groupBy("class_id").agg(F.min(F.struct(F.col("id").isNull().alias("none"), "id", "key")).alias("first"))
+    others = linked.join(first, "class_id").where("key != first.key").select("key").distinct()
+    return docs.join(saved(others, f"{folder}/others"), row_key() == F.col("key"), "left_anti")

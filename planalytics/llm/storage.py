@@ -5,7 +5,8 @@ from __future__ import annotations
 import uuid
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def saved(df: DataFrame, path: str) -> DataFrame:
@@ -22,6 +23,11 @@ def is_empty(df: DataFrame) -> bool:
     return not df.take(1)
 
 
+def row_key() -> Column:
+    """A number for a document's id and text together, where ids may repeat or be missing."""
+    return F.xxhash64("doc_id", "text")
+
+
 def spread(df: DataFrame, rows: int) -> DataFrame:
     """One task per row for a small table whose rows each stand for much work."""
     return df.repartition(max(1, rows))

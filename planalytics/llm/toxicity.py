@@ -172,26 +172,41 @@ def fit(
     return Model(chosen, *regress(rows, labels, weights / weights.sum(), changes, change_shares, len(chosen), fairness, ridge, steps))
 
 
+def text_scores(texts: pa.Array, model: Model) -> np.ndarray:
+    """Scores from 0 to 1; a null text counts as empty."""
+    total = np.full(len(texts), model.bias)
+    if len(model.features):
+        words = scan(texts, PREFIXES)
+        text, pairs = words.text, []
+        for salted in (words.hashes, *(mix(words.prefixes[k] + np.uint64(k)) for k in PREFIXES)):
+            at = np.minimum(np.searchsorted(model.features, salted), len(model.features) - 1)
+            own = np.flatnonzero(model.features[at] == salted)
+            pairs.append(text[own] * len(model.features) + at[own])
+        found = np.unique(np.concatenate(pairs))
+        total += np.bincount(found // len(model.features), model.weights[found % len(model.features)], len(texts))
+    return 1 / (1 + np.exp(-np.clip(total, -30, 30)))
+
+
 def score(docs: DataFrame, model: Model) -> DataFrame:
-    """Columns doc_id and score, from 0 to 1, for every whole text; a null text counts as empty."""
+    """Columns doc_id and score, one row per row of ``docs``, for every whole text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, most_bytes=1 << 20):
-            total = np.full(len(batch), model.bias)
-            if len(model.features):
-                words = scan(batch.column("text"), PREFIXES)
-                text, pairs = words.text, []
-                for salted in (words.hashes, *(mix(words.prefixes[k] + np.uint64(k)) for k in PREFIXES)):
-                    at = np.minimum(np.searchsorted(model.features, salted), len(model.features) - 1)
-                    own = np.flatnonzero(model.features[at] == salted)
-                    pairs.append(text[own] * len(model.features) + at[own])
-                found = np.unique(np.concatenate(pairs))
-                total += np.bincount(found // len(model.features), model.weights[found % len(model.features)], len(batch))
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(1 / (1 + np.exp(-np.clip(total, -30, 30))))], ["doc_id", "score"])
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), pa.array(text_scores(batch.column("text"), model))], ["doc_id", "score"])
 
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def without_toxic(docs: DataFrame, model: Model, least: float = 0.5) -> DataFrame:
+    """The rows of ``docs`` that score below ``least``, whatever their ids; all columns stay."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, most_bytes=1 << 20):
+            yield batch.filter(pa.array(text_scores(batch.column("text"), model) < least))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(doc_id: F.Column, folds: int = 5) -> F.Column:
     """True for the fifth of documents whose labels are never learned from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % folds == 0, F.lit(False))

@@ -132,13 +132,14 @@ PRIVATE = [
     "IBAN GB82 WEST 1234 5698 7654 32 and DE89370400440532013000, not GB83 WEST 1234 5698 7654 32",
     "My phone is 555 123 4567. Among the many other things on a long list there is part 555 123 4567.",
     "BE68 5390 0754 7034 BIC GKCCBEBB, AT61 1904 3002 3457 3201 DE89 3704 0044 0532 0130 00 EUR, REF1 AB12 CDEF BE68539007547034 OK",
+    "0" * 3000 + "1.2.3.4 and 1." + "0" * 4000 + ".2.3 and 1.2.3." + "9" * 4000,
 ]
 
 
 def plain_base(text):
     found = [("email", x.start(), x.end()) for x in re.finditer(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", text)]
     ip = re.finditer(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", text)
-    found += [("ip", x.start(), x.end()) for x in ip if all(int(y) <= 255 for y in x[0].split("."))]
+    found += [("ip", x.start(), x.end()) for x in ip if all(int(y.lstrip("0")[:4] or 0) <= 255 for y in x[0].split("."))]
     for x in re.finditer(r"[0-9]([\x20-]?[0-9])+", text):
         n = [int(y) for y in x[0] if y.isdigit()]
         total = sum(y if k % 2 == 0 else (2 * y - 9 if y > 4 else 2 * y) for k, y in enumerate(reversed(n)))
