@@ -18,8 +18,7 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity classifier doesn't reject."""
     folder = run_folder(spark, "drop_toxic")
     model = toxicity.fit_documents(docs, read_table(spark, sf_dir, "labels"), folder)
-    toxic = saved(toxicity.score(docs, model).where("score >= 0.5").select("doc_id").distinct(), f"{folder}/toxic")
-    return docs.join(toxic, "doc_id", "left_anti").select(docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,10 +33,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that benchmark passages don't contaminate."""
-    folder = run_folder(spark, "drop_benchmark")
-    found = decontaminate.contamination(docs, read_table(spark, sf_dir, "benchmark"), folder)
-    tainted = saved(found.where("contaminated").select("doc_id").distinct(), f"{folder}/tainted")
-    return docs.join(tainted, "doc_id", "left_anti").select(docs.columns)
+    return decontaminate.without_contaminated(docs, read_table(spark, sf_dir, "benchmark"), run_folder(spark, "drop_benchmark"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
