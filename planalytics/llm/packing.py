@@ -103,9 +103,16 @@ class Packer:
             taken.append((best, int(self.sizes[best, 0])))
             alive[best] = False
             room = room - self.sizes[best]
-        for k, size in taken:
-            yield Placed(self.items[k], self.starts[k], size, self.sequence, offset)
-            offset += size
+        total = sum(size for _, size in taken)
+        end = 1 << (total.bit_length() - 1) if self.cut and room[1] == 0 and room[0] > 0 else total
+        for k, size in taken:  # short examples that use up the segments end at a power of two; the rest waits on
+            size = min(size, end - offset)
+            if size:
+                yield Placed(self.items[k], self.starts[k], size, self.sequence, offset)
+                offset += size
+                self.starts[k] += size
+                self.sizes[k] -= [size, 0, min(size, int(self.sizes[k, 2]))]
+            alive[k] = self.sizes[k, 0] > 0
         part = min(int(room[0]), int(room[2])) if self.cut and room[1] > 0 else 0
         if part and alive.any():  # the largest example left gives up its beginning
             k = int(np.where(alive, self.sizes[:, 0], -1).argmax())

@@ -133,3 +133,18 @@ def test_shards_of_odd_rows(spark, folder):
     assert len(got) == len(ODD_TEXTS)
     assert len({(x["shard"], x["slot"]) for x in got}) == len(got)
     assert sharding.shard_by_bytes(documents(spark).where("false"), f"{folder}/b").count() == 0
+
+
+@pytest.mark.parametrize("tokens", range(1, 11))
+def test_short_documents_leave_little_padding(tokens):
+    packer = packing.Packer(packing.Limits())
+    pieces = [x for k in range(5000) for x in packer.add(k, tokens, tokens)] + list(packer.finish())
+    filled, parts = {}, {}
+    for x in pieces:
+        assert x.offset == filled.get(x.sequence, 0)
+        filled[x.sequence] = x.offset + x.length
+        parts.setdefault(x.item, []).append((x.start, x.length))
+    for own in parts.values():
+        assert sum(n for _, n in own) == tokens and sorted(own)[0][0] == 0 and len({a for a, _ in own}) == len(own)
+    padding = sum(0 if n & (n - 1) == 0 else 2048 - n for n in filled.values())
+    assert len(parts) == 5000 and padding < 0.01 * 5000 * tokens
