@@ -119,13 +119,11 @@ def late_payload_deliveries(spark: SparkSession, folder: str, hours: int = LATE_
 
 
 def upsert_plan_state(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
-    """Merge the submissions, then the ingested deliveries, into a state table."""
+    """Merge the submissions and the ingested deliveries into the state stored under ``root``."""
     t = _t(spark, folder)
     state_dir = f"{root or run_folder(spark, 'plan_state')}/state"
-    chains = V.resolve_edit_chains(t.submissions)
-    state.upsert(spark, state_dir, state.submission_versions(t.submissions, chains))
     flat = P.keep_latest(P.flat_fields(P.parse_deliveries(t.payloads)))
-    return state.upsert(spark, state_dir, state.payload_versions(flat, t.submissions, chains))
+    return state.upsert(spark, state_dir, state.submission_versions(t.submissions), state.payload_versions(flat))
 
 
 def refresh_plan(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
@@ -257,9 +255,9 @@ def calendar_matrix(spark: SparkSession, folder: str, year: str = YEAR) -> DataF
     return spread_cells(A.calendar_grid(_t(spark, folder), year), int(year))
 
 
-def calendar_matrix_columns(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
-    """The calendar grid with its cells as one list per plan row."""
-    return A.calendar_grid(_t(spark, folder), year)
+def calendar_matrix_columns(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
+    """Publish the calendar grid with one column per bucket; its rows have the cells as one list."""
+    return _published(A.calendar_grid(_t(spark, folder), year), "calendar_matrix", year, root)
 
 
 def geo_target_matrix(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:
@@ -313,17 +311,17 @@ def _published(df: DataFrame, table: str, year: str, root: str | None) -> DataFr
     write_version(spread_cells(df, int(year)), path, new_run_id())
     buckets = [b[0] for b in year_buckets(int(year))]
     cells = F.when(F.col(f"`{buckets[0]}`").isNotNull(), F.array(*[F.col(f"`{b}`") for b in buckets])).alias("semanas")
-    return read_latest(spark, path).select(*[cells if c == "semanas" else F.col(c) for c in df.columns if c != "_index"])
+    return read_latest(spark, path).select(*[cells if c == "semanas" else F.col(c) for c in df.columns])
 
 
 def annual_plan_columns(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
     """Publish the annual plan; its rows have the calendar cells as one list."""
-    return _published(annual.annual_plan(_t(spark, folder), year, PREFIX), "annual_plan", year, root)
+    return _published(annual.annual_plan(_t(spark, folder), year, PREFIX), "annual_plan", year, root).drop("_index")
 
 
 def training_plan_columns(spark: SparkSession, folder: str, year: str = YEAR, root: str | None = None) -> DataFrame:
     """Publish the training plan; its rows have the calendar cells as one list."""
-    return _published(annual.training_plan(_t(spark, folder), year), "training_plan", year, root)
+    return _published(annual.training_plan(_t(spark, folder), year), "training_plan", year, root).drop("_index")
 
 
 def training_plan(spark: SparkSession, folder: str, year: str = YEAR) -> DataFrame:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import clean, sum_skipping
 from ..operators.intervals import END, START, valid_intervals
-from ..operators.versions import resolve_edit_chains
 from ..session import new_run_id
 from ..sources import payloads as P
 from ..sources.store import list_versions, read_latest, write_version
@@ -50,8 +49,7 @@ def refresh_plan(tables: PlanTables, root: str, year: str) -> DataFrame:
     accepted = parsed.where(F.col("reason").isNull())
     kept = _merged(accepted, f"{root}/deliveries", run, lambda rows: P.keep_latest(rows).withColumn("reason", F.lit(None).cast("string")))
 
-    chains = resolve_edit_chains(subs)
-    winners = merge_state(submission_versions(subs, chains), payload_versions(kept, subs, chains)).select("chain_uuid", "source", "_id")
+    winners = merge_state(submission_versions(subs), payload_versions(kept)).select("chain_uuid", "source", "_id")
     of_year = F.col("ano_subactividade") == year
     stored = subs.where(of_year).select("_id", "_index", *VALUES).join(winners.where("source = 'submissions'"), "_id")
     stored = stored.join(submission_figures(tables), "_index", "left")

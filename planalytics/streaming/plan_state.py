@@ -1,46 +1,32 @@
 """Streaming plan state: each micro-batch of deliveries merged into a state table.
 
-The state starts from the versions in the submissions table. Each micro-batch
-parses its deliveries, maps them to chains through a stored lookup (submission
-uuid to chain, derived once from the edit chains so no batch repeats the chain
-walk) and appends the latest received version of each ``_id``. Every
+Every start brings in the submissions that the state doesn't hold yet. Each micro-batch
+parses its deliveries and appends the latest received version of each ``_id``. Every
 ``compact_every`` batches the versions are folded into a compaction, so neither a
 batch's write nor a read grows with the whole history of batches.
 
-Reading keeps the latest delivery per ``_id`` and then the current version per
-chain, both under total orders, so replayed batches, a new checkpoint and any
-batching give the same state.
+Reading keeps the latest delivery per ``_id``, links the versions into chains and takes each
+chain's current version, all under total orders, so replayed batches, a new checkpoint and
+any batching give the same state.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..operators.versions import resolve_edit_chains
-from ..plans.state import STATE_SCHEMA, chain_lookup, latest_versions, merge_state, payload_versions, submission_versions
+from ..plans.state import STATE_SCHEMA, latest_versions, merge_state, payload_versions, submission_versions
 from ..session import new_run_id
 from ..sources import payloads as P
-from ..sources.store import list_versions, read_latest, write_version
+from ..sources.store import write_version
 from .ingest import compact_versions, read_deliveries, read_merged
 
 
-def _committed(spark: SparkSession, folder: str, tag: str) -> bool:
-    return any(v.startswith(tag) for v in list_versions(spark, folder))
-
-
 def start_state(spark: SparkSession, submissions: DataFrame, root: str) -> None:
-    """Write the chain lookup and the initial state unless committed."""
-    state_dir, lookup_dir = f"{root}/state", f"{root}/chain_lookup"
-    first = f"{0:012d}-"
-    need_lookup = not _committed(spark, lookup_dir, first)
-    need_state = not _committed(spark, state_dir, first)
-    if not (need_lookup or need_state):
-        return
-    chains = resolve_edit_chains(submissions)
-    if need_lookup:
-        write_version(chain_lookup(submissions, chains), lookup_dir, f"{first}{new_run_id()}")
-    if need_state:
-        write_version(latest_versions(submission_versions(submissions, chains)), state_dir, f"{first}{new_run_id()}")
+    """Add the submissions that the state lacks."""
+    state_dir = f"{root}/state"
+    new = submission_versions(submissions).subtract(read_merged(spark, state_dir, STATE_SCHEMA))
+    if new.take(1):
+        write_version(new, state_dir, new_run_id())
 
 
 def compact_state(spark: SparkSession, root: str) -> None:
@@ -50,13 +36,12 @@ def compact_state(spark: SparkSession, root: str) -> None:
 
 def merge_batch(root: str, compact_every: int = 32):
     """The foreachBatch function merging one batch of deliveries into the state."""
-    state_dir, lookup_dir = f"{root}/state", f"{root}/chain_lookup"
+    state_dir = f"{root}/state"
 
     def run(batch: DataFrame, epoch: int) -> None:
         spark = batch.sparkSession
         flat = P.keep_latest(P.flat_fields(P.parse_deliveries(batch)))
-        versions = payload_versions(flat, None, lookup=read_latest(spark, lookup_dir))
-        write_version(latest_versions(versions), state_dir, new_run_id())
+        write_version(latest_versions(payload_versions(flat)), state_dir, new_run_id())
         if (epoch + 1) % compact_every == 0:
             compact_state(spark, root)
 

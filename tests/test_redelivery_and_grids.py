@@ -57,7 +57,7 @@ def test_later_delivery_with_an_earlier_time_counts_everywhere(spark, sf001):
         folder = tempfile.mkdtemp(prefix="upsert-")
         for row in order:
             flat = P.keep_latest(P.flat_fields(P.parse_deliveries(spark.createDataFrame([row], S.DELIVERY_SCHEMA))))
-            got = state.upsert(spark, f"{folder}/state", state.payload_versions(flat, subs)).where("chain_uuid = 'root'").collect()
+            got = state.upsert(spark, f"{folder}/state", state.submission_versions(subs), state.payload_versions(flat)).where("chain_uuid = 'root'").collect()
         assert [r["uuid"] for r in got] == ["b"]
         assert [tuple(r) for r in got] == [tuple(r) for r in streamed]
 

@@ -10,7 +10,6 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from planalytics.plans import state
-from planalytics.operators import versions as V
 from planalytics.sources import payloads as P
 from planalytics.streaming import ingest as S
 
@@ -52,12 +51,11 @@ def test_stream_matches_batch_and_survives_restart(spark, sf001):
 def test_plan_state_is_order_free(spark, sf001):
     subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
     payloads = spark.read.parquet(os.path.join(sf001, "submission_payloads.parquet"))
-    chains = V.resolve_edit_chains(subs)
     flat = P.keep_latest(P.flat_fields(P.parse_deliveries(payloads)))
-    a = state.submission_versions(subs, chains)
-    b = state.payload_versions(flat, subs, chains)
+    a = state.submission_versions(subs)
+    b = state.payload_versions(flat)
     once = [tuple(r) for r in state.merge_state(a, b).collect()]
-    twice = [tuple(r) for r in state.merge_state(state.merge_state(b, a), b, a).collect()]
+    twice = [tuple(r) for r in state.merge_state(state.latest_versions(b, a), b, a).collect()]
     assert same_rows(once, twice)[0]
     assert len(once) == len({r[0] for r in once})
 
@@ -96,11 +94,10 @@ def test_streamed_state_equals_batch_upsert_across_restarts(spark, sf001):
     PS.run_plan_state(spark, os.path.join(src, "part[12]"), subs, root, ckpt, max_files_per_trigger=1)
     PS.run_plan_state(spark, os.path.join(src, "part*"), subs, root, ckpt, max_files_per_trigger=1)
     got = [tuple(r) for r in PS.current_state(spark, root).collect()]
-    chains = V.resolve_edit_chains(subs)
     flat = P.keep_latest(P.flat_fields(P.parse_deliveries(payloads)))
     expected = [
         tuple(r)
-        for r in state.merge_state(state.submission_versions(subs, chains), state.payload_versions(flat, subs, chains)).collect()
+        for r in state.merge_state(state.submission_versions(subs), state.payload_versions(flat)).collect()
     ]
     ok, why = same_rows(got, expected)
     assert ok, why
@@ -118,12 +115,11 @@ def test_upsert_twice_changes_nothing(spark, sf001):
 
     subs = spark.read.parquet(os.path.join(sf001, "submissions.parquet"))
     payloads = spark.read.parquet(os.path.join(sf001, "submission_payloads.parquet"))
-    chains = V.resolve_edit_chains(subs)
     flat = P.keep_latest(P.flat_fields(P.parse_deliveries(payloads)))
     state_dir = os.path.join(tempfile.mkdtemp(prefix="upsert-"), "state")
-    state.upsert(spark, state_dir, state.submission_versions(subs, chains))
-    once = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat, subs, chains)).collect())
-    twice = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat, subs, chains)).collect())
+    state.upsert(spark, state_dir, state.submission_versions(subs))
+    once = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat)).collect())
+    twice = sorted(tuple(r) for r in state.upsert(spark, state_dir, state.payload_versions(flat)).collect())
     assert once == twice and len(list_versions(spark, state_dir)) == 3
     assert len(once) == len({r[0] for r in once})
 
@@ -138,7 +134,7 @@ def test_streamed_state_without_deliveries_is_the_submissions_state(spark, sf001
     root = os.path.join(work, "state")
     PS.run_plan_state(spark, os.path.join(work, "in", "part*"), subs, root, os.path.join(work, "ckpt"))
     got = [tuple(r) for r in PS.current_state(spark, root).collect()]
-    expected = [tuple(r) for r in state.merge_state(state.submission_versions(subs, V.resolve_edit_chains(subs))).collect()]
+    expected = [tuple(r) for r in state.merge_state(state.submission_versions(subs)).collect()]
     ok, why = same_rows(got, expected)
     assert ok, why
 
