@@ -6,9 +6,12 @@ its content and of its presentation (the tags below it). Menus, adverts and foot
 small stock and score low; articles score near 1. Branches of low importance are cut from each
 page, and the text left is the result.
 
-What the markup itself declares comes first. Where a page declares its article, all of that
-stays, and what is declared to be beside it (nav, footer, class="ad", ...) goes. On other pages such a
-branch needs a clearly higher importance to stay, and goes if too few pages have it to tell.
+Markup counts too, as far as it is plain. Where a page declares its article, what is declared
+to be beside it (nav, footer, class="ad", ...) goes and the rest of the article stays. A name that
+only contains a telling word (class="social-story", id="search-algorithms") declares nothing: the
+tree decides about that branch, and it stays if too few pages have it to tell. On pages without
+a declared article the tree decides about all branches; one declared to be beside the text
+needs a clearly higher importance to stay, and goes if too few pages have it.
 """
 
 from __future__ import annotations
@@ -43,6 +46,8 @@ ASIDE_WORDS = frozenset(
     "footer masthead menu nav navbar navigation newsletter notice popup promo related respond share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget contentinfo complementary search".split()
 )
+#: Words of names that tell what a page has or lacks, not what the element is: "no-sidebar", "ad-free".
+STATE_WORDS = frozenset("no non without with has free".split())
 MAIN_TAGS = frozenset(["article", "main"])
 #: An article that lies in one of these, or has one of these words, is the page's own only if there is no other.
 APART_TAGS = ASIDE_TAGS - {"form"}
@@ -63,28 +68,55 @@ PARAGRAPH_SCOPE = frozenset("article aside blockquote body div footer header li
 
 
 class Element(NamedTuple):
-    """An element of a page: ``up`` is its parent's number, ``aside`` whether markup declares it to be beside the article."""
+    """An element of a page: ``up`` is its parent's number, ``aside`` whether markup declares it to be beside the article, ``hint`` whether a name suggests so."""
 
     tag: str
     path: str
     up: int
     aside: bool
+    hint: bool
     in_main: bool
 
 
+class Node(NamedTuple):
+    """A node of a site's style tree: a hash of its path and role. Without further knowledge it is cut if ``aside``."""
+
+    name: int
+    aside: bool
+
+
+def node(path: str, role: str) -> Node:
+    return Node(int.from_bytes(hashlib.blake2b(f"{role} {path}".encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True), role == "aside")
+
+
+def named(names: str) -> tuple[bool, bool]:
+    """Whether one of an element's names declares it to be beside the article, and whether one suggests it.
+
+    All words of a declaring name are telling ones ("ad-banner"), or it is about comments ("comment-list").
+    """
+    aside = hint = False
+    for name in names.lower().split():
+        words = set(re.findall(r"[a-z]+", name))
+        if words & ASIDE_WORDS and not words & STATE_WORDS:
+            hint = True
+            aside |= words <= ASIDE_WORDS or bool(words & COMMENT_WORDS)
+    return aside, hint
+
+
 class Page(HTMLParser):
-    """Text blocks of a page, each with the nodes (path, role) that decide about it.
+    """Text blocks of a page, each with the nodes that decide about it.
 
-    A block of the declared article has no nodes, and one declared to be beside that article has None.
+    In the declared article only branches with a suggestive name are such nodes. A block declared to be beside that article has None.
     """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.elements = [Element("", "", 0, False, False)]
+        self.elements = [Element("", "", 0, False, False, False)]
         self.open: list[tuple[str, int]] = [("", 0)]  # tag, number of the element
         self.articles: list[tuple[int, bool]] = []  # number, whether it is a comment
         self.found: list[tuple[int, str]] = []  # number of the element around a block, text
         self.below: dict[str, list[str]] = {}
+        self.paths: dict[Node, str] = {}
         self.text: list[str] = []
         self.silent = 0
         self.feed(html)
@@ -117,13 +149,14 @@ class Page(HTMLParser):
         if tag in VOID:
             return
         own = dict(attrs)
-        named = " ".join(filter(None, (own.get("class"), own.get("id"), own.get("role")))).lower()
-        words = set(re.findall(r"[a-z]+", named))
+        names = " ".join(filter(None, (own.get("class"), own.get("id"), own.get("role"))))
+        words = set(re.findall(r"[a-z]+", names.lower()))
         main = tag in MAIN_TAGS or (own.get("role") or "").lower() == "main"
-        aside = not main and tag not in ROOTS and (tag in ASIDE_TAGS or bool(words & ASIDE_WORDS) or (tag == "header" and not above.in_main))
+        aside, hint = named(names) if names and not main and tag not in ROOTS else (False, False)
+        aside |= not main and (tag in ASIDE_TAGS or (tag == "header" and not above.in_main))
         kind = ".".join([tag, *sorted((own.get("class") or "").split())])
         k = len(self.elements)
-        self.elements.append(Element(tag, f"{above.path}/{kind}" if tag in BLOCKS else above.path, up, aside, main or above.in_main or ("main" in words and not aside)))
+        self.elements.append(Element(tag, f"{above.path}/{kind}" if tag in BLOCKS else above.path, up, aside, hint, main or above.in_main or ("main" in words and not hint)))
         self.open.append((tag, k))
         if main:
             self.articles.append((k, bool(words & COMMENT_WORDS)))
@@ -173,23 +206,32 @@ class Page(HTMLParser):
         holders = {x for k in articles for x in self.around(k)}
         roles = [""]
         for k, x in enumerate(self.elements[1:], 1):
-            above = roles[x.up]
+            above, thin = roles[x.up], self.elements[x.up].tag not in BLOCKS
+            in_article = above in ("main", "hint")
             if k in articles:
                 roles.append("main")
-            elif (x.aside and k not in holders) or (above == "aside" and self.elements[x.up].tag not in BLOCKS):
+            elif (k not in holders and (x.aside or (x.hint and own and not in_article))) or (above == "aside" and thin):
                 roles.append("aside")
+            elif above.endswith("aside"):
+                roles.append("in aside")
+            elif in_article:
+                roles.append("hint" if x.hint or (above == "hint" and thin) else "main")
             else:
-                roles.append("in aside" if above == "aside" else above)
-        blocks = []
-        for k, text in self.found:
-            if roles[k] == "main":
-                blocks.append(((), text))
-            elif own and roles[k]:
-                blocks.append((None, text))
-            else:
-                inside = [x for x in (k, *self.around(k)) if x and self.elements[x].tag in BLOCKS and self.elements[x].tag not in ROOTS]
-                blocks.append((tuple((self.elements[x].path, roles[x]) for x in reversed(inside)), text))
-        return blocks
+                roles.append("")
+        return [(self.deciding(k, roles, bool(own)), text) for k, text in self.found]
+
+    def deciding(self, k: int, roles: list[str], declared: bool) -> tuple[Node, ...] | None:
+        """Nodes that decide about a block in element ``k``, from the outside; None if it is cut anyway."""
+        in_article = roles[k] in ("main", "hint")
+        if declared and roles[k] and not in_article:
+            return None
+        found = []
+        for x in (k, *self.around(k)):
+            own = self.elements[x]
+            if own.tag in BLOCKS and own.tag not in ROOTS and (roles[x] == "hint" or not in_article):
+                found.append(node(own.path, roles[x]))
+                self.paths[found[-1]] = own.path
+        return tuple(reversed(found))
 
 
 def host(url: F.Column) -> F.Column:
@@ -198,75 +240,69 @@ def host(url: F.Column) -> F.Column:
 
 
 def nodes(pages: DataFrame) -> DataFrame:
-    """Per page and node of its style tree: the role that markup declares, and hashes of the page's text, the node's content and its presentation."""
+    """Per page and node of its style tree: hashes of the page's text, the node's content and its presentation."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        types = [pa.string(), pa.int64(), pa.bool_(), pa.string(), pa.string(), pa.string()]
         for batch in batches:
             rows = []
             for site, html in zip(batch.column("host").to_pylist(), batch.column("html")):
                 page, found = Page(html.as_py() or ""), {}
                 whole = hashlib.blake2b("\n".join(text for _, text in page.blocks).encode("utf-8", "replace"), digest_size=8).hexdigest()
                 for inside, text in page.blocks:
-                    for node in dict.fromkeys(inside or ()):
-                        found.setdefault(node, []).append(text)
-                rows += [(site, path, role, whole, "\n".join(x), " ".join(page.below.get(path, ()))) for (path, role), x in found.items()]
-            yield pa.RecordBatch.from_arrays([pa.array(x, pa.string()) for x in (zip(*rows) if rows else [[]] * 6)], ["host", "path", "role", "page", "content", "style"])
+                    for x in dict.fromkeys(inside or ()):
+                        found.setdefault(x, []).append(text)
+                rows += [(site, *x, whole, "\n".join(texts), " ".join(page.below.get(page.paths[x], ()))) for x, texts in found.items()]
+            columns = zip(*rows) if rows else [[]] * len(types)
+            yield pa.RecordBatch.from_arrays([pa.array(x, t) for x, t in zip(columns, types)], ["host", "node", "aside", "page", "content", "style"])
 
-    found = pages.mapInArrow(read, "host string, path string, role string, page string, content string, style string")
-    return found.select("host", "path", "role", "page", F.xxhash64("content").alias("content"), F.xxhash64("style").alias("style"))
+    found = pages.mapInArrow(read, "host string, node long, aside boolean, page string, content string, style string")
+    return found.select("host", "node", "aside", "page", F.xxhash64("content").alias("content"), F.xxhash64("style").alias("style"))
 
 
 def style_tree(pages: DataFrame) -> DataFrame:
-    """Importance from 0 to 1 of nodes (host, path, role), from the entropies over the host's pages.
+    """Importance from 0 to 1 of nodes (host, node, aside), from the entropies over the host's pages.
 
     Pages of equal text count once, so copies of an article don't make it look like a menu.
     Nodes on fewer than PRIOR_PAGES pages are left out: too little is known, and markup alone decides.
     """
-    node = ["host", "path", "role"]
-    seen = nodes(pages).dropDuplicates([*node, "page"]).select(*node, F.expr("stack(2, 'content', content, 'style', style) as (feature, value)"))
-    counts = seen.groupBy(*node, "feature", "value").agg(F.count("*").alias("n"))
+    key = ["host", "node", "aside"]
+    seen = nodes(pages).dropDuplicates([*key, "page"]).select(*key, F.expr("stack(2, 'content', content, 'style', style) as (feature, value)"))
+    counts = seen.groupBy(*key, "feature", "value").agg(F.count("*").alias("n"))
     entropy = F.log(F.sum("n")) - F.sum(F.col("n") * F.log("n")) / F.sum("n")
-    spread = counts.groupBy(*node, "feature").agg(F.sum("n").alias("pages"), (entropy / F.log(F.greatest(F.sum("n"), F.lit(2)))).alias("spread"))
+    spread = counts.groupBy(*key, "feature").agg(F.sum("n").alias("pages"), (entropy / F.log(F.greatest(F.sum("n"), F.lit(2)))).alias("spread"))
     weight = F.when(F.col("feature") == "content", CONTENT_WEIGHT).otherwise(1 - CONTENT_WEIGHT)
-    part = spread.groupBy(*node).agg(F.max("pages").alias("pages"), F.sum(weight * F.col("spread")).alias("mixed"))
-    assumed = F.when(F.col("role") == "aside", 0).otherwise(PRIOR_PAGES)
+    part = spread.groupBy(*key).agg(F.max("pages").alias("pages"), F.sum(weight * F.col("spread")).alias("mixed"))
+    assumed = F.when(F.col("aside"), 0).otherwise(PRIOR_PAGES)
     steady = (F.col("pages") * F.col("mixed") + assumed) / (F.col("pages") + PRIOR_PAGES)
-    return part.where(F.col("pages") >= PRIOR_PAGES).select(*node, steady.alias("importance"))
+    return part.where(F.col("pages") >= PRIOR_PAGES).select(*key, steady.alias("importance"))
 
 
-def main_text(blocks: list[tuple[tuple[tuple[str, str], ...] | None, str]], importance: dict[tuple[str, str], float]) -> str:
-    """The declared article's blocks and those whose branches all matter, one a line."""
+def overruled(tree: DataFrame) -> DataFrame:
+    """Per host, the nodes whose importance speaks against what markup alone would do: few, as most branches are as they seem."""
+    matters = F.col("importance") * F.when(F.col("aside"), ASIDE_WEIGHT).otherwise(1.0) >= LEAST_IMPORTANCE
+    return tree.where(matters == F.col("aside")).groupBy("host").agg(F.collect_list("node").alias("overruled"))
 
-    def matters(node: tuple[str, str]) -> bool:
-        if node[1] == "aside":
-            return importance.get(node, 0.0) * ASIDE_WEIGHT >= LEAST_IMPORTANCE
-        return importance.get(node, 1.0) >= LEAST_IMPORTANCE
 
-    return "\n".join(text for inside, text in blocks if inside is not None and all(map(matters, inside)))
+def main_text(html: str, overruled: frozenset[int] = frozenset()) -> str:
+    """The blocks of a page whose branches all matter, one a line. Without ``overruled`` nodes, markup alone decides."""
+    return "\n".join(text for inside, text in Page(html).blocks if inside is not None and all(x.aside == (x.name in overruled) for x in inside))
 
 
 def extract_text(pages: DataFrame, folder: str) -> DataFrame:
     """Main text of every page: page_id, url, text and n_chars.
 
     White space within a block is one space; blocks are joined by line feeds. Null or
-    empty html gives an empty text; pages without a host share one tree. ``folder`` holds the
-    style trees, one row a node of a site.
+    empty html gives an empty text; pages without a host share one tree; repeated rows
+    give a row each. ``folder`` holds the sites' overruled nodes.
     """
-    pages = pages.select("page_id", "url", "html", host(F.col("url")).alias("host"))
-    tree = style_tree(pages.select("host", "html"))
-    entry = F.struct("path", "role", "importance")
-    trees = saved(tree.groupBy("host").agg(F.collect_list(entry).alias("tree")), f"{folder}/trees")
+    pages = pages.select(F.col("page_id").cast("long"), "url", "html", host(F.col("url")).alias("host"))
+    sites = saved(overruled(style_tree(pages.select("host", "html"))), f"{folder}/overruled")
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known: dict[str, dict[tuple[str, str], float]] = {}
         for batch in batches:
-            texts = []
-            for site, tree, html in zip(batch.column("host").to_pylist(), batch.column("tree"), batch.column("html")):
-                if site not in known:
-                    known = known if len(known) < 1000 else {}
-                    known[site] = {(x["path"], x["role"]): x["importance"] for x in tree.as_py() or ()}
-                texts.append(main_text(Page(html.as_py() or "").blocks, known[site]))
+            texts = [main_text(html.as_py() or "", frozenset(own.as_py() or ())) for html, own in zip(batch.column("html"), batch.column("overruled"))]
             yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(map(len, texts), pa.int64())], ["page_id", "url", "text", "n_chars"])
 
-    joined = pages.join(trees, "host", "left").select("page_id", "url", "html", "host", "tree")
-    return joined.select(F.col("page_id").cast("long"), "url", "html", "host", "tree").mapInArrow(extract, "page_id long, url string, text string, n_chars long")
+    joined = pages.join(sites, "host", "left").select("page_id", "url", "html", "overruled")
+    return joined.mapInArrow(extract, "page_id long, url string, text string, n_chars long")

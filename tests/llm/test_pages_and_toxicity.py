@@ -4,9 +4,13 @@ from __future__ import annotations
 
 import hashlib
 import html as markup
+import math
 import os
 import random
 import re
+from collections import Counter
+
+from pyspark.sql import functions
 
 from planalytics.llm import jobs, site_style, toxicity, warc_archive
 from planalytics.llm.storage import read_table
@@ -98,6 +102,37 @@ def test_words_in_classes_do_not_cut_an_article(spark, folder):
     assert texts(spark, f"{folder}/many", [undeclared.format(i) for i in range(60)]) == [f"Story {i}" for i in range(60)]
 
 
+def test_names_that_only_contain_a_telling_word(spark, folder):
+    """On a single page such a branch stays; on many pages of a site its importance decides."""
+    page = "<article><h1>Title</h1><div {}><p>Story</div><div class='ad-banner'>Buy</div><div id='comment-list'>Yum</div></article><div class='site-footer'>f</div>"
+    names = ["class='entry-content no-sidebar'", "class='post ad-free'", "id='search-algorithms'", "class='social-story'"]
+    assert texts(spark, f"{folder}/few", [page.format(x) for x in names]) == ["Title\nStory"] * len(names)
+    page = "<article><div class='social-story'><p>Story {0}</div><div class='social-links'><p>Share</div></article>"
+    pages = [page.format(i) for i in range(40)]
+    assert texts(spark, f"{folder}/many", pages) == [f"Story {i}" for i in range(40)]
+    assert site_style.main_text(pages[7]) == "Story 7\nShare"
+
+
+def test_importance_against_a_plain_computation(spark):
+    pages = [f"<div class='a'>Home {i % 3}</div><div class='b'><p>{'x' * i}</p>{'<ul></ul>' * (i % 2)}</div><nav>Menu {i % 5}</nav>" for i in range(1, 31)]
+    rows = [(i, f"http://site.example/{i}", x) for i, x in enumerate([*pages, pages[3], pages[3]])]
+    shown = spark.createDataFrame(rows, PAGES).select("html", site_style.host(functions.col("url")).alias("host"))
+    got = {x["node"]: x["importance"] for x in site_style.style_tree(shown).collect()}
+
+    def importance(content: list, style: list, assumed: int) -> float:
+        parts = [-sum(n / 30 * math.log(n / 30) for n in Counter(x).values()) / math.log(30) for x in (content, style)]
+        return (30 * (0.9 * parts[0] + 0.1 * parts[1]) + assumed) / 38
+
+    numbers, same = range(1, 31), [0] * 30
+    want = {
+        site_style.node("/div.a", "").name: importance([i % 3 for i in numbers], same, 8),
+        site_style.node("/div.b", "").name: importance(list(numbers), [i % 2 for i in numbers], 8),
+        site_style.node("/div.b/p", "").name: importance(list(numbers), same, 8),
+        site_style.node("/nav", "aside").name: importance([i % 5 for i in numbers], same, 0),
+    }
+    assert got.keys() == want.keys() and all(math.isclose(got[x], want[x], abs_tol=1e-9) for x in want)
+
+
 def auc(rows: list[tuple[float, int]]) -> float:
     good, bad = [s for s, y in rows if y], [s for s, y in rows if not y]
     return sum((a > b) + 0.5 * (a == b) for a in good for b in bad) / (len(good) * len(bad))
