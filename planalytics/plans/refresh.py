@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,10 +45,13 @@ def refresh_plan(tables: PlanTables, root: str, year: str) -> DataFrame:
     keeps maxima, so the same deliveries leave the same plan in any order.
     """
     run, subs = new_run_id(), tables.submissions
-    parsed = P.with_group_figures(P.parse_deliveries(tables.payloads))
-    _merged(P.quarantine(parsed), f"{root}/quarantine", run, lambda rows: rows.dropDuplicates(["delivery_id"]))
-    accepted = parsed.where(F.col("reason").isNull())
-    kept = _merged(accepted, f"{root}/deliveries", run, lambda rows: P.keep_latest(rows).withColumn("reason", F.lit(None).cast("string")))
+    parsed = P.with_group_figures(P.parse_deliveries(tables.payloads)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        _merged(P.quarantine(parsed), f"{root}/quarantine", run, lambda rows: rows.dropDuplicates(["delivery_id"]))
+        accepted = parsed.where(F.col("reason").isNull())
+        kept = _merged(accepted, f"{root}/deliveries", run, lambda rows: P.keep_latest(rows).withColumn("reason", F.lit(None).cast("string")))
+    finally:
+        parsed.unpersist()
 
     winners = merge_state(submission_versions(subs), payload_versions(kept)).select("chain_uuid", "source", "_id")
     of_year = F.col("ano_subactividade") == year

@@ -16,6 +16,7 @@ deliveries of one ``_id`` the latest ``received_at``, then the largest
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -104,10 +105,16 @@ def _strip_uuid(c: Column) -> Column:
     return F.regexp_replace(c, "^uuid:", "")
 
 
-def _object(payload: str) -> Column:
-    """The text's one JSON object as named values; null for anything else."""
-    whole = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
-    return F.when(F.size(whole) == 1, F.try_element_at(whole, F.lit(1)))
+def read_objects(payloads: DataFrame) -> DataFrame:
+    """Deliveries with ``__m``, their text's one JSON object as named values, in place of the text; null for anything else.
+
+    A generator of one row parses the text: filters on parsed fields can't move below it
+    and take a copy of the parse along, so each text is parsed once.
+    """
+    whole = F.from_json(F.concat(F.lit("["), F.col("payload"), F.lit("]")), PAYLOAD_SCHEMA, STRICT_JSON)
+    rows = payloads.select("delivery_id", "received_at", "form_uid", F.explode(F.array(whole)).alias("__whole"))
+    only = F.when(F.size("__whole") == 1, F.try_element_at("__whole", F.lit(1)))
+    return rows.select("delivery_id", "received_at", "form_uid", only.alias("__m"))
 
 
 def parse_deliveries(payloads: DataFrame) -> DataFrame:
@@ -118,8 +125,7 @@ def parse_deliveries(payloads: DataFrame) -> DataFrame:
     the flat fields, and each repeat group as an array. Copies of a delivery stay:
     they cannot change which delivery of an ``_id`` is the latest.
     """
-    parsed = payloads.withColumn("__m", _object("payload"))
-    parsed = parsed.withColumn("__g", _grouped(F.col("__m")))
+    parsed = read_objects(payloads).withColumn("__g", _grouped(F.col("__m")))
     m, g = F.col("__m"), F.col("__g")
     idv = F.try_element_at(m, F.lit("_id"))
     is_int = F.coalesce(F.schema_of_variant(idv).rlike(_INTEGER_TYPES), F.lit(False))
@@ -198,7 +204,7 @@ def field_report(payloads: DataFrame, known: list[str]) -> DataFrame:
     ``known`` are the field names the plan's tables have. Copies of a delivery count once.
     Each delivery also gives one row without a key, which counts the form's deliveries.
     """
-    read = payloads.select("delivery_id", "form_uid", "received_at", _object("payload").alias("m")).where(F.col("m").isNotNull())
+    read = read_objects(payloads).withColumnRenamed("__m", "m").where(F.col("m").isNotNull())
     kinds = F.transform(
         F.map_entries("m"), lambda x: F.struct(x["key"].alias("campo"), F.coalesce(F.schema_of_variant(x["value"]), F.lit("VOID")).alias("kind"))
     )
@@ -223,16 +229,19 @@ def field_report(payloads: DataFrame, known: list[str]) -> DataFrame:
     )
 
 
+def _elements(group: str) -> Column:
+    """The group's elements with its name and their places; empty without the group."""
+    placed = F.transform(f"__{group}", lambda e, i: F.struct(F.lit(group).alias("grp"), i.alias("position"), e.alias("__e")))
+    return F.coalesce(placed, F.array())
+
+
 def child_rows(kept: DataFrame) -> DataFrame:
     """One row per element of the repeat-group arrays of kept deliveries.
 
     ``grp`` names the array, ``position`` is the element's 0-based place.
     Fields of other groups, absent fields and non-object elements are null.
     """
-    parts = [kept.select("_id", F.lit(group).alias("grp"), F.posexplode(f"__{group}").alias("position", "__e")) for group, _ in GROUPS]
-    rows = parts[0]
-    for p in parts[1:]:
-        rows = rows.unionByName(p)
+    rows = kept.select("_id", F.inline(F.concat(*[_elements(group) for group, _ in GROUPS])))
     e = F.col("__e")
     field, day, amount = (lambda name, read=read: read(e, name) for read in (_element_text, _element_day, _element_amount))
 
@@ -255,7 +264,11 @@ def child_rows(kept: DataFrame) -> DataFrame:
 
 def ingest(payloads: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
     """(accepted flat submissions, child rows, quarantine) of a set of deliveries."""
-    parsed = parse_deliveries(payloads)
+    return split_parsed(parse_deliveries(payloads))
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """(accepted flat submissions, child rows, quarantine) of parsed deliveries."""
     return keep_latest(flat_fields(parsed)), child_rows(keep_latest(group_fields(parsed))), quarantine(parsed)
 
 
@@ -264,11 +277,16 @@ def write_ingest(payloads: DataFrame, out: str) -> str:
     ``_id``, group and position) and the quarantine under ``out`` as new
     versions of ``submissions``, ``children`` and ``quarantine``; returns the
     run id. Readers take each table's latest committed version, so a rerun
-    over the same deliveries replaces the tables with identical ones."""
+    over the same deliveries replaces the tables with identical ones. The
+    parsed deliveries are kept while the three tables are written from them."""
     from ..session import new_run_id
     from ..sources.store import write_version
 
     run = new_run_id()
-    for name, table in zip(("submissions", "children", "quarantine"), ingest(payloads)):
-        write_version(table, f"{out}/{name}", run)
+    parsed = parse_deliveries(payloads).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        for name, table in zip(("submissions", "children", "quarantine"), split_parsed(parsed)):
+            write_version(table, f"{out}/{name}", run)
+    finally:
+        parsed.unpersist()
     return run

@@ -44,3 +44,12 @@ def test_plan_shape(spark, tiny, name):
         if "Exchange SinglePartition" in line and name not in FIXED_SIZE_INPUT:
             below = next((lines[j] for j in range(i + 1, len(lines)) if lines[j].strip(" :+-*()0123456789")), "")
             assert any(a in below for a in AGGREGATES), f"{name}: one-task exchange above {below.strip()[:80]}"
+
+
+@pytest.mark.parametrize("name", ["payload_quarantine", "payload_child_rows", "late_payload_deliveries", "payload_field_report"])
+def test_each_delivery_is_parsed_once(spark, tiny, name):
+    df = getattr(jobs, name)(spark, tiny)
+    optimized = df._jdf.queryExecution().optimizedPlan()
+    parses = re.findall("from_json", optimized.toString())
+    scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan")
+    assert len(parses) == scans == 1
