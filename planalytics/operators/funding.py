@@ -98,6 +98,17 @@ def expense_columns() -> list[str]:
     return [f"{stem}_{suffix}" for stem, _, _ in EXPENSE_RULES for suffix, _ in EXPENSE_CLASSES]
 
 
+def external_contributions(funding: DataFrame) -> DataFrame:
+    """Positive amounts of the repeat-group rows, keyed by their parent's ``_index``."""
+    return funding.select(
+        F.col("_parent_index").alias("_index"),
+        F.col("_index").alias("source_index"),
+        F.lit("Outro").alias("financiador"),
+        ledger_funder_name("financiamento_outro_especificacao").alias("financiador_detalhe"),
+        clean("financiamento_outro").alias("valor"),
+    ).where(F.col("valor") > 0)
+
+
 def funding_ledger(plan: DataFrame, funding: DataFrame) -> DataFrame:
     """One row per positive contribution to a plan row.
 
@@ -117,14 +128,7 @@ def funding_ledger(plan: DataFrame, funding: DataFrame) -> DataFrame:
             )
         ).alias("__c"),
     ).select(*dims, F.lit(None).cast("bigint").alias("source_index"), "__c.*")
-    kids = funding.select(
-        F.col("_parent_index").alias("_index"),
-        F.col("_index").alias("source_index"),
-        F.lit("Outro").alias("financiador"),
-        ledger_funder_name("financiamento_outro_especificacao").alias("financiador_detalhe"),
-        clean("financiamento_outro").alias("valor"),
-    ).where(F.col("valor") > 0)
-    external = kids.join(plan.select(*dims), "_index")
+    external = external_contributions(funding).join(plan.select(*dims), "_index")
     return own.where(F.col("valor") > 0).unionByName(external.select(own.columns))
 
 

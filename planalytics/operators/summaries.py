@@ -1,4 +1,4 @@
-"""Grouped summaries with a trailing total row, and picking leaders from them."""
+"""Grouped summaries with a trailing total row."""
 
 from __future__ import annotations
 
@@ -68,22 +68,3 @@ def funder_summary(ledger: DataFrame) -> DataFrame:
     )
     order = [F.col("financiamento").desc(), F.col("financiador_detalhe").asc_nulls_last()]
     return append_total(summary, "financiador_detalhe", ["n"], ["financiamento"], order)
-
-
-def detail_rows(summary: DataFrame, key: str) -> DataFrame:
-    """The group rows of a summary: not the total row, group not null."""
-    return summary.where(~F.col("is_total") & F.col(key).isNotNull())
-
-
-def leaders(summary: DataFrame, key: str, measure: str, prefix: str, by_count: bool = True, by_measure: bool = True) -> DataFrame:
-    """One row: the leader by ``n`` (ties to the smaller position) and the leader
-    by position 1, with their values. Null when there are no detail rows."""
-    rows = detail_rows(summary, key)
-    aggs = []
-    if by_count:
-        best = F.min_by(F.struct(F.col(key).alias("k"), F.col("n").alias("v")), F.struct((-F.col("n")).alias("a"), F.col("position").alias("b")))
-        aggs += [best["k"].alias(f"{prefix}_n"), best["v"].alias(f"{prefix}_n_valor")]
-    if by_measure:
-        first = F.min_by(F.struct(F.col(key).alias("k"), F.col(measure).alias("v")), F.col("position"))
-        aggs += [first["k"].alias(f"{prefix}_custo"), first["v"].alias(f"{prefix}_custo_valor")]
-    return rows.agg(*aggs)

@@ -53,3 +53,8 @@ def test_each_delivery_is_parsed_once(spark, tiny, name):
     parses = re.findall("from_json", optimized.toString())
     scans = df._jdf.queryExecution().executedPlan().toString().count("FileScan")
     assert len(parses) == scans == 1
+
+
+def test_headline_figures_scan_few_tables(spark, tiny):
+    plan = jobs.headline_figures(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("FileScan") <= 6
