@@ -22,7 +22,8 @@ from ..operators import versions as V
 from ..operators.calendar import spread_cells
 from ..session import new_run_id, run_folder
 from ..sources import payloads as P
-from ..sources.snapshots import snapshot_rows, write_snapshot
+from ..sources.commits import commit
+from ..sources.snapshots import prepare_snapshot, snapshot_rows, write_snapshot
 from ..sources.store import read_latest, write_version
 from ..sources.tables import PlanTables
 from ..streaming import ingest as S
@@ -350,7 +351,7 @@ def monthly_plan_year(spark: SparkSession, folder: str, year: int = int(YEAR)) -
 
 def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5), year: str = YEAR, root: str | None = None) -> DataFrame:
     """Publish the day's annual, training and expense tables under ``YYYY-MM-DD``
-    and the monthly plan under ``YYYY-MM``; return the rows written per table.
+    and the monthly plan under ``YYYY-MM``, all at once; return the rows written per table.
 
     The annual plan and the expense table start from the same coded base rows,
     which are persisted once for both writes."""
@@ -360,7 +361,7 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5
     day, month = as_of.isoformat(), as_of.strftime("%Y-%m")
     base = annual.annual_base(t, year, PREFIX).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        write_snapshot(
+        versions = prepare_snapshot(
             {
                 "annual_plan": spread_cells(annual.annual_plan(t, year, PREFIX, base), int(year)),
                 "training_plan": spread_cells(annual.training_plan(t, year), int(year)),
@@ -371,7 +372,8 @@ def publish_snapshot(spark: SparkSession, folder: str, as_of=_dt.date(2026, 3, 5
         )
     finally:
         base.unpersist()
-    write_snapshot({"monthly_plan": monthly.monthly_plan(t, as_of, None, PREFIX)}, root, month)
+    versions |= prepare_snapshot({"monthly_plan": monthly.monthly_plan(t, as_of, None, PREFIX)}, root, month)
+    commit(spark, root, versions)
     return snapshot_rows(
         spark, root, {"annual_plan": day, "training_plan": day, "expense_table": day, "monthly_plan": month}
     )

@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import clean, sum_skipping
 from ..operators.intervals import END, START, valid_intervals
-from ..session import new_run_id
 from ..sources import payloads as P
-from ..sources.store import list_versions, read_latest, write_version
+from ..sources.commits import merge_committed
 from ..sources.tables import PlanTables
 from .state import merge_state, payload_versions, submission_versions
 
@@ -20,13 +19,9 @@ VALUES = ("ano_subactividade", "responsavel_programa", "subactividade_titulo", "
 GROUP_FIGURES = ("inicio", "fim", "n_lugares", "financiamento_externo")
 
 
-def _merged(df: DataFrame, folder: str, run: str, merge) -> DataFrame:
-    """Merge ``df`` into the table stored in ``folder``; returns its new version."""
-    spark = df.sparkSession
-    if list_versions(spark, folder):
-        df = read_latest(spark, folder).unionByName(df)
-    write_version(merge(df), folder, run)
-    return read_latest(spark, folder)
+def _merged(df: DataFrame, root: str, table: str, merge) -> DataFrame:
+    """Merge ``df`` into the ``table`` stored under ``root``; returns its new rows."""
+    return merge_committed(df.sparkSession, root, table, lambda stored: merge(df if stored is None else stored.unionByName(df)))
 
 
 def submission_figures(tables: PlanTables) -> DataFrame:
@@ -44,12 +39,12 @@ def refresh_plan(tables: PlanTables, root: str, year: str) -> DataFrame:
     (rejected ones with a reason) and ``plan``. Every run writes new versions, and a merge
     keeps maxima, so the same deliveries leave the same plan in any order.
     """
-    run, subs = new_run_id(), tables.submissions
+    subs = tables.submissions
     parsed = P.with_group_figures(P.parse_deliveries(tables.payloads)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        _merged(P.quarantine(parsed), f"{root}/quarantine", run, lambda rows: rows.dropDuplicates(["delivery_id"]))
+        _merged(P.quarantine(parsed), root, "quarantine", lambda rows: rows.dropDuplicates(["delivery_id"]))
         accepted = parsed.where(F.col("reason").isNull())
-        kept = _merged(accepted, f"{root}/deliveries", run, lambda rows: P.keep_latest(rows).withColumn("reason", F.lit(None).cast("string")))
+        kept = _merged(accepted, root, "deliveries", lambda rows: P.keep_latest(rows).withColumn("reason", F.lit(None).cast("string")))
     finally:
         parsed.unpersist()
 
@@ -70,5 +65,4 @@ def refresh_plan(tables: PlanTables, root: str, year: str) -> DataFrame:
         F.coalesce("n_lugares", F.lit(0)).cast("bigint").alias("n_lugares"),
         F.coalesce("financiamento_externo", F.lit(0.0)).alias("financiamento_externo"),
     )
-    write_version(plan, f"{root}/plan", run)
-    return read_latest(tables.spark, f"{root}/plan")
+    return merge_committed(tables.spark, root, "plan", lambda _: plan)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from ..functions.numeric import clean, sum_skipping
 from ..operators.versions import chain_keys, plan_as_of
-from ..sources.snapshots import read_snapshot, write_snapshot
+from ..sources.commits import commit
+from ..sources.snapshots import prepare_snapshot, read_snapshot
 from ..sources.tables import PlanTables
 
 CHILD_TABLES = ("datas_impl", "geografia_impl", "financiamento_outro")
@@ -29,10 +30,12 @@ def publish_release(tables: PlanTables, root: str, day: _dt.date, year: str, cha
     spark, stamp = tables.spark, day.isoformat()
     current = plan_as_of(tables.submissions, day_end(day), chains).select("chain_uuid", "_index")
     rows = current.join(tables.submissions.where(F.col("ano_subactividade") == year), "_index")
-    write_snapshot({PLAN_TABLE: rows}, root, stamp)
-    parents = read_snapshot(spark, root, PLAN_TABLE, stamp).select("chain_uuid", F.col("_index").alias("_parent_index"))
+    versions = prepare_snapshot({PLAN_TABLE: rows}, root, stamp)
+    [(plan, version)] = versions.items()
+    parents = spark.read.parquet(f"{root}/{plan}/version={version}").select("chain_uuid", F.col("_index").alias("_parent_index"))
     children = {"datas_impl": tables.datas, "geografia_impl": tables.geography, "financiamento_outro": tables.funding}
-    write_snapshot({name: children[name].join(parents, "_parent_index") for name in CHILD_TABLES}, root, stamp)
+    versions |= prepare_snapshot({name: children[name].join(parents, "_parent_index") for name in CHILD_TABLES}, root, stamp)
+    commit(spark, root, versions)
 
 
 def differing_children(spark: SparkSession, root: str, table: str, stamps: tuple[str, str]) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.versions import chain_keys
+from ..sources.commits import merge_committed
 
 STATE_SCHEMA = T.StructType(
     [
@@ -83,15 +84,9 @@ def merge_state(*parts: DataFrame) -> DataFrame:
 
 
 def upsert(spark, state_dir: str, *versions: DataFrame) -> DataFrame:
-    """Merge ``versions`` into the latest committed state under ``state_dir``
-    and write the result as a new version; returns the current version per chain.
-
-    A write that dies midway leaves the previous version in force, and
-    merging the same versions again gives the same rows, so a stopped run is
-    simply run again."""
-    from ..session import new_run_id
-    from ..sources.store import read_latest, write_version
-
-    merged = latest_versions(read_latest(spark, state_dir, STATE_SCHEMA), *versions)
-    write_version(merged, state_dir, new_run_id())
-    return merge_state(read_latest(spark, state_dir, STATE_SCHEMA))
+    """Merge ``versions`` into the state stored under ``state_dir``; returns the current version per chain.
+
+    A merge that dies midway changes nothing, and merging the same versions again
+    gives the same rows, so a stopped run is simply run again. Merges that run at the
+    same time all take effect."""
+    return merge_state(merge_committed(spark, state_dir, "versions", lambda stored: latest_versions(*([] if stored is None else [stored]), *versions)))

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def _fs(spark: SparkSession, path: str):
+def file_system(spark: SparkSession, path: str):
+    """``path`` as a Hadoop path, and its file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -20,7 +21,7 @@ def _fs(spark: SparkSession, path: str):
 
 def list_versions(spark: SparkSession, folder: str, prefix: str = "version=") -> list[str]:
     """Committed version names under ``folder``, in increasing order."""
-    p, fs = _fs(spark, folder)
+    p, fs = file_system(spark, folder)
     if not fs.exists(p):
         return []
     names = []
