@@ -89,4 +89,5 @@ def upsert(spark, state_dir: str, *versions: DataFrame) -> DataFrame:
     A merge that dies midway changes nothing, and merging the same versions again
     gives the same rows, so a stopped run is simply run again. Merges that run at the
     same time all take effect."""
-    return merge_state(merge_committed(spark, state_dir, "versions", lambda stored: latest_versions(*([] if stored is None else [stored]), *versions)))
+    root, table = state_dir.rstrip("/").rsplit("/", 1)
+    return merge_state(merge_committed(spark, root, table, lambda stored: latest_versions(*([] if stored is None else [stored]), *versions)))
