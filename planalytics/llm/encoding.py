@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import re
+from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, repeat
 
 import numpy as np
+import pyarrow as pa
 
 #: A piece ends where a space and then a character that isn't white space begin.
 #: Vocabularies that split at white space never join ids across that point.
@@ -157,3 +160,116 @@ class Encoder:
         at = self.places(text) if text else np.zeros(0, np.int64)
         self.again[at[at < known]] = True
         return np.append(self.joined(at), np.uint32(end_id))
+
+
+#: Kinds of bytes. Vocabularies that split at white space encode runs of letters, marks and digits apart from each other.
+SPACE, LETTER, MARK, DIGIT, OTHER, BREAK, UNSURE = range(7)
+
+
+def kinds_of_bytes(special: str) -> np.ndarray:
+    """The kind of each byte of UTF-8; around the characters of ``special`` words nothing is cut."""
+    kinds = np.full(256, OTHER, np.uint8)
+    kinds[:33] = kinds[127] = UNSURE
+    kinds[[0xC2, 0xE1, 0xE2, 0xE3]] = UNSURE  # white space beyond ASCII begins with these
+    kinds[33:127] = [LETTER if chr(i).isalpha() else DIGIT if chr(i).isdigit() else MARK for i in range(33, 127)]
+    kinds[ord("'")] = OTHER
+    kinds[[ord(x) for x in special if x.isascii() and not x.isalpha()]] = UNSURE
+    kinds[ord(" ")], kinds[[9, 10, 13]] = SPACE, BREAK
+    return kinds
+
+
+class ColumnEncoder:
+    """Encodes columns of texts with a vocabulary file of the tokenizers library.
+
+    Texts are cut into words, punctuation and white space where the vocabulary never
+    joins ids, for many texts at once. Each distinct piece is encoded once and its ids
+    are kept, until there are more than ``most_pieces``. ``group_bytes`` of text are
+    worked on at a time, or one longer text.
+    """
+
+    def __init__(self, path: str, most_pieces: int = 500_000, group_bytes: int = 8 << 20):
+        words = Encoder(path, 0)
+        self.tokenizer, self.merge, self.most_pieces, self.group_bytes = words.tokenizer, words.merge, most_pieces, group_bytes
+        self.spelling = words.spelling | {ord(" "): words.space}
+        self.kinds = kinds_of_bytes("".join(x.content for x in self.tokenizer.get_added_tokens_decoder().values()))
+        self.merged: dict[str, bytes] = {}  # ids of words and punctuation, as the merges see them
+        self.whole: dict[str, bytes] = {}  # ids of all other pieces
+
+    def kinds_in(self, data: np.ndarray) -> np.ndarray:
+        kinds = self.kinds[data]
+        latin = np.flatnonzero(data[:-1] == 0xC3)  # U+00C0 to U+00FF: letters but for the signs of times and division
+        latin = latin[(data[latin + 1] != 0x97) & (data[latin + 1] != 0xB7)]
+        kinds[latin] = kinds[latin + 1] = LETTER
+        return kinds
+
+    def cuts(self, data: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Where pieces begin; ``ends`` are the ends of the texts, none of them empty."""
+        kind = self.kinds_in(data)
+        blank, run = (kind == SPACE) | (kind == BREAK), (kind >= LETTER) & (kind <= DIGIT)
+        solid = (kind >= LETTER) & (kind <= OTHER)
+        before_solid = np.append(solid[1:], False)
+        before_solid[ends - 1] = False
+        cut = blank & before_solid  # the last white space before a word
+        cut[1:] |= run[:-1] & (blank[1:] | (run[1:] & (kind[1:] != kind[:-1])))
+        cut[1:] |= (kind[:-1] == BREAK) & solid[1:]
+        cut[0] = True
+        cut[ends[:-1]] = True
+        return np.flatnonzero(cut)
+
+    def learn(self, pieces: pa.Array) -> list[bytes]:
+        """The ids of distinct pieces, each as the bytes of unsigned 32-bit integers."""
+        if len(self.merged) + len(self.whole) > self.most_pieces:
+            self.merged, self.whole = {}, {}
+        begin = np.frombuffer(pieces.buffers()[1], np.int32, len(pieces) + 1)
+        kind = np.maximum.reduceat(self.kinds_in(np.frombuffer(pieces.buffers()[2], np.uint8, begin[-1])), begin[:-1])
+        direct = (kind == LETTER) | (kind == MARK)
+        spelled = "\n".join(pieces.filter(pa.array(direct)).to_pylist()).translate(self.spelling).split("\n") if direct.any() else []
+        for piece in spelled:
+            if piece not in self.merged:
+                self.merged[piece] = array("I", [x.id for x in self.merge(piece)]).tobytes()
+        found = np.empty(len(pieces), object)
+        found[direct] = [self.merged[x] for x in spelled]
+        found[~direct] = [self.learn_whole(x) for x in pieces.filter(pa.array(~direct)).to_pylist()]
+        return found.tolist()
+
+    def learn_whole(self, piece: str) -> bytes:
+        """The ids of any piece; long ones, such as lines without spaces, seldom come again and aren't kept."""
+        ids = self.whole.get(piece)
+        if ids is None:
+            ids = array("I", self.tokenizer.encode(piece, add_special_tokens=False).ids).tobytes()
+            if len(piece) <= 100:
+                self.whole[piece] = ids
+        return ids
+
+    def encode_group(self, data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of non-empty texts one after the other, and where each text's ids end."""
+        cuts = self.cuts(data, ends)
+        offsets = np.append(cuts, len(data)).astype(np.int32)
+        pieces = pa.StringArray.from_buffers(len(cuts), pa.py_buffer(offsets), pa.py_buffer(data)).dictionary_encode()
+        at, found = pieces.indices.to_numpy(), self.learn(pieces.dictionary)
+        sizes = np.fromiter(map(len, found), np.int64, len(found)) // 4
+        begin = np.cumsum(sizes) - sizes
+        each = sizes[at]
+        total = np.cumsum(each)
+        ids = np.frombuffer(b"".join(found), np.uint32)[np.arange(total[-1]) + np.repeat(begin[at] - total + each, each)]
+        return ids, total[np.searchsorted(cuts, ends) - 1]
+
+    def encode(self, texts: pa.Array, end_id: int) -> Iterator[np.ndarray]:
+        """For each text (null: empty) its ids and then ``end_id``, as unsigned 32-bit integers."""
+        texts = pa.concat_arrays([texts.cast(pa.large_string()).fill_null("")])
+        offsets = np.frombuffer(texts.buffers()[1], np.int64)[texts.offset : texts.offset + len(texts) + 1]
+        first = 0
+        while first < len(texts):
+            last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + self.group_bytes, "right")) - 1)
+            part = offsets[first : last + 1] - offsets[first]
+            ids, ends = np.zeros(0, np.uint32), np.zeros(last - first, np.int64)
+            if part[-1]:
+                filled = np.diff(part) > 0
+                data = np.frombuffer(texts.buffers()[2], np.uint8, part[-1], offsets[first])
+                ids, found = self.encode_group(data, part[1:][filled])
+                ends = np.append(0, found)[np.cumsum(filled)]
+            begin = 0
+            for end in ends.tolist():
+                yield np.append(ids[begin:end], np.uint32(end_id))
+                begin = end
+            first = last

@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from planalytics.llm.encoding import Encoder
+from planalytics.llm.encoding import ColumnEncoder
 from planalytics.llm.storage import new_file, open_input, open_output, saved, spread
 
 MAGIC = b"IDPLANES"
@@ -140,13 +140,13 @@ def write_token_files(
     """
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, part, writer = Encoder(vocabulary), TaskContext.get().partitionId(), None
+        encoder, part, writer = ColumnEncoder(vocabulary), TaskContext.get().partitionId(), None
         for batch in batches:
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
+            for doc_id, ids in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"), end_id)):
                 if writer is None:
                     path = new_file(folder, f"ids-{part:06d}", ".planes")
                     writer = PlaneWriter(path, planes, block_ids, level)
-                writer.add(doc_id, ids.encode(text.as_py(), end_id))
+                writer.add(doc_id, ids)
         if writer is not None:
             writer.close()
             yield pa.RecordBatch.from_pylist([{"part": part, "path": path, "n_tokens": sum(writer.sizes), "n_docs": len(writer.sizes)}])

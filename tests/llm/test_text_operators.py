@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from planalytics.llm import decontaminate, jobs, packing, personal_data, radix_dedup, token_planes
-from planalytics.llm.encoding import Encoder
+from planalytics.llm.encoding import ColumnEncoder, Encoder
 from planalytics.llm.storage import read_table
 
 from .helpers import ODD_TEXTS, by_id, documents, words
@@ -46,6 +48,29 @@ def test_forgotten_words_are_encoded_alike(vocabulary, most_words):
         assert remembering.encode(text, 1).tolist() == plain.encode(text, add_special_tokens=False).ids + [1]
 
 
+@pytest.mark.parametrize("vocabulary", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+@pytest.mark.parametrize("limits", [(500_000, 8 << 20), (20, 300)])
+def test_columns_are_encoded_like_single_texts(vocabulary, limits):
+    # Made-up texts: parts that are hard to tell apart, in random order.
+    parts = ["word", "Élan", "×", "'s", "n't", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u3000", "\x1c", "2024", "½", "\u0301", "\u0338", "="]
+    parts += ["<|endoftext|>", "<", "|", "_", "...", "(", "“", "漢字", "Привет", "İ", "ΑΣ", "º", "🙂", "\u1112", "\u1161", "\x00", "long" * 40 + "'"]
+    mixed = random.Random(5)
+    texts = ["".join(mixed.choices(parts, k=mixed.randint(0, 12))) for _ in range(3000)] + [None, "", *(text for _, text in ODD_TEXTS), None]
+    plain = Tokenizer.from_file(jobs.vocabulary(vocabulary))
+    want = [x.ids + [1] for x in plain.encode_batch([x or "" for x in texts], add_special_tokens=False)]
+    column = pa.array(["not asked for", *texts])[1:]
+    assert [x.tolist() for x in ColumnEncoder(jobs.vocabulary(vocabulary), *limits).encode(column, 1)] == want
+
+
+def test_a_word_is_merged_once_whatever_surrounds_it():
+    encoder, merged = ColumnEncoder(jobs.vocabulary("word_bpe_49k.json")), []
+    merge = encoder.merge
+    encoder.merge = lambda x: merged.append(x) or merge(x)
+    for _ in range(2):
+        list(encoder.encode(pa.array(["Harvest, harvest. (harvest)\nHarvest!", "harvest-harvest, HARVEST"]), 1))
+    assert len(merged) == len(set(merged)) and sum("harvest" in x for x in merged) == 1
+
+
 def test_planes_restore_every_id():
     found = np.array([0, 1, 255, 256, 65535, 65536, 2**32 - 1, 7, 9], np.uint32)
     for kind in ("byte", "bit"):
