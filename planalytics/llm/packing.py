@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from planalytics.llm.encoding import Encoder
+from planalytics.llm.encoding import ColumnEncoder
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
 
@@ -126,6 +126,35 @@ class Packer:
         self.sizes, self.sequence = self.sizes[alive], self.sequence + 1
 
 
+def pack_texts(batches: Iterator[pa.RecordBatch], encoder: ColumnEncoder, end_id: int, packer: Packer, base: int) -> Iterator[pa.RecordBatch]:
+    """Rows of ``PIECES`` for batches of doc_id and text; sequences are numbered from ``base``."""
+    held: dict[int, list] = {}  # documents with ids left to place: doc_id, ids, number left
+    count = 0
+
+    def rows(pieces: Iterator[Placed]) -> Iterator[tuple]:
+        for x in pieces:
+            doc = held[x.item]
+            crc = zlib.crc32(doc[1][x.start : x.start + x.length].astype("<u4").tobytes())
+            yield doc[0], x.start, x.length, crc, len(doc[1]), base + x.sequence, x.offset
+            doc[2] -= x.length
+            if not doc[2]:
+                del held[x.item]
+
+    def table(found: list[tuple]) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], [x.split()[0] for x in PIECES.split(", ")])
+
+    for batch in batches:
+        found = []
+        for doc_id, tokens in zip(batch.column("doc_id").to_pylist(), encoder.encode(batch.column("text"), end_id)):
+            held[count] = [doc_id, tokens, len(tokens)]
+            found += rows(packer.add(count, len(tokens), len(tokens)))
+            count += 1
+        if found:
+            yield table(found)
+    if found := list(rows(packer.finish())):
+        yield table(found)
+
+
 def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, limits: Limits = Limits()) -> DataFrame:
     """Encode whole texts and pack all their ids into sequences, one row per piece.
 
@@ -136,34 +165,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, limits: Li
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, packer = Encoder(vocabulary), Packer(limits)
-        base = TaskContext.get().partitionId() << 33
-        held: dict[int, list] = {}  # documents with ids left to place: doc_id, ids, number left
-        count = 0
-
-        def rows(pieces: Iterator[Placed]) -> Iterator[tuple]:
-            for x in pieces:
-                doc = held[x.item]
-                crc = zlib.crc32(doc[1][x.start : x.start + x.length].astype("<u4").tobytes())
-                yield doc[0], x.start, x.length, crc, len(doc[1]), base + x.sequence, x.offset
-                doc[2] -= x.length
-                if not doc[2]:
-                    del held[x.item]
-
-        def table(found: list[tuple]) -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], [x.split()[0] for x in PIECES.split(", ")])
-
-        for batch in batches:
-            found = []
-            for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text")):
-                tokens = ids.encode(text.as_py(), end_id)
-                held[count] = [doc_id, tokens, len(tokens)]
-                found += rows(packer.add(count, len(tokens), len(tokens)))
-                count += 1
-            if found:
-                yield table(found)
-        if found := list(rows(packer.finish())):
-            yield table(found)
+        return pack_texts(batches, ColumnEncoder(vocabulary), end_id, Packer(limits), TaskContext.get().partitionId() << 33)
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 

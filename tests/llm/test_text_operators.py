@@ -6,6 +6,7 @@ import hashlib
 import random
 import re
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -71,6 +72,22 @@ def test_a_word_is_merged_once_whatever_surrounds_it():
     assert len(merged) == len(set(merged)) and sum("harvest" in x for x in merged) == 1
 
 
+def test_packing_encodes_a_word_once_whatever_surrounds_it():
+    encoder, asked = ColumnEncoder(jobs.vocabulary("byte_bpe_50k.json")), []
+    merge, whole = encoder.merge, encoder.tokenizer
+    encoder.merge = lambda x: asked.append(x) or merge(x)
+    encoder.tokenizer = SimpleNamespace(encode=lambda x, **options: asked.append(x) or whole.encode(x, **options))
+    texts = ["Harvest, (harvest) harvest.", "harvest-harvest; HARVEST", None, "(harvest)\nharvest!"]
+    batches = [pa.RecordBatch.from_pydict({"doc_id": [7 + i], "text": pa.array([x], pa.string())}) for i, x in enumerate(texts)]
+    packed = packing.pack_texts(iter(batches), encoder, 1, packing.Packer(packing.Limits()), 50)
+    rows = sorted((x for batch in packed for x in batch.to_pylist()), key=lambda x: (x["doc_id"], x["start"]))
+    assert sum("harvest" in x for x in asked) == 2  # with a space before it and without
+    for i, text in enumerate(texts):
+        want, own = ids("byte_bpe_50k.json", text), [x for x in rows if x["doc_id"] == 7 + i]
+        assert sum(x["length"] for x in own) == len(want) and all(x["sequence_id"] >= 50 for x in own)
+        assert [x["ids_crc32"] for x in own] == [crc(want[x["start"] : x["start"] + x["length"]]) for x in own]
+
+
 def test_planes_restore_every_id():
     found = np.array([0, 1, 255, 256, 65535, 65536, 2**32 - 1, 7, 9], np.uint32)
     for kind in ("byte", "bit"):
