@@ -165,7 +165,8 @@ def pack_documents(docs: DataFrame, vocabulary: str, end_id: int = 1, limits: Li
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return pack_texts(batches, ColumnEncoder(vocabulary), end_id, Packer(limits), TaskContext.get().partitionId() << 33)
+        encoder = ColumnEncoder(vocabulary, most_pieces=50_000, group_bytes=4 << 20)  # small, as each core has one
+        return pack_texts(batches, encoder, end_id, Packer(limits), TaskContext.get().partitionId() << 33)
 
     return docs.select("doc_id", "text").mapInArrow(pack, PIECES)
 
